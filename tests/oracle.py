@@ -1,0 +1,93 @@
+"""Compare a Spark result with SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+import re
+
+import duckdb
+import pandas as pd
+
+
+def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for f in os.listdir(data_dir):
+        if f.endswith(".parquet"):
+            name = f[: -len(".parquet")]
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, f)}')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return v
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, pd.Timestamp):
+        return v.tz_localize(None) if v.tzinfo else v
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            return _norm(v.item())
+        except (ValueError, AttributeError):
+            pass
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v
+
+
+def _rows(df: pd.DataFrame) -> list[tuple]:
+    rows = [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
+    return sorted(rows, key=lambda r: repr(tuple(_sortable(x) for x in r)))
+
+
+def _sortable(x):
+    if isinstance(x, float):
+        return round(x, 6)
+    return x
+
+
+def _close(a, b, rel=1e-9, abs_=1e-6) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    if hasattr(a, "to_pydatetime"):
+        a = a.to_pydatetime()
+    if hasattr(b, "to_pydatetime"):
+        b = b.to_pydatetime()
+    if hasattr(a, "tzinfo") and hasattr(b, "tzinfo"):
+        a = a.replace(tzinfo=None)
+        b = b.replace(tzinfo=None)
+    return a == b
+
+
+def assert_same_rows(spark_df, expected: pd.DataFrame, rel=1e-9, abs_=1e-6):
+    got = spark_df.toPandas()
+    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
+    g, e = _rows(got), _rows(expected)
+    assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
+    for i, (a, b) in enumerate(zip(g, e)):
+        assert _close(a, b, rel, abs_), f"row {i}: {a} != {b}"
+
+
+def assert_matches_sql(spark_df, sql: str, data_dir: str, **tol):
+    assert_same_rows(spark_df, duckdb_result(sql, data_dir), **tol)
+
+
+def sql_name(text: str) -> str:
+    return re.sub(r"\s+", " ", text.strip())[:60]
