@@ -22,28 +22,32 @@ def box_stats(df: DataFrame, column: str) -> DataFrame:
     """n, q1, median, q3 (linear interpolation), whiskers at 1.5 IQR and the outlier count.
 
     Three passes: exact quartiles, the whiskers (the furthest values inside the
-    fences) and the counts.  Each later pass sees the earlier results as
-    scalar literals.
+    fences) and the counts.  Each later pass sees the earlier results as a
+    scalar subquery attached to every row by a projection.
     """
     vals = df.select(F.lit(column).alias("__g"), F.col(column).cast("double").alias("__v"))
     qs = exact_quantiles(vals, "__g", "__v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     # An empty column gives no quantile row; the scalar is then null.
-    q = qs.select(F.struct("q1", "median", "q3")).scalar()
-    q1, med, q3 = q.getField("q1"), q.getField("median"), q.getField("q3")
+    with_q = df.select(F.col(column).alias("__x"), qs.select(F.struct("q1", "median", "q3")).scalar().alias("__q"))
+    x, q1, q3 = F.col("__x"), F.col("__q.q1"), F.col("__q.q3")
     iqr = q3 - q1
-    x = F.col(column)
-    whiskers = df.agg(
+    whiskers = with_q.agg(
         F.struct(
             F.min(F.when(x >= q1 - F.lit(1.5) * iqr, x)).alias("lo"),
             F.max(F.when(x <= q3 + F.lit(1.5) * iqr, x)).alias("hi"),
         )
     ).scalar()
-    lw, uw = whiskers.getField("lo"), whiskers.getField("hi")
-    return df.agg(
+    with_w = with_q.withColumn("__w", whiskers)
+    lw, uw = F.col("__w.lo"), F.col("__w.hi")
+    return with_w.agg(
         F.count(x).alias("n"),
+        F.first(F.col("__q.q1")).alias("q1"),
+        F.first(F.col("__q.median")).alias("median"),
+        F.first(F.col("__q.q3")).alias("q3"),
+        F.first(lw).alias("lower_whisker"),
+        F.first(uw).alias("upper_whisker"),
         F.count(F.when((x < lw) | (x > uw), F.lit(1))).alias("n_outliers"),
-    ).select("n", q1.alias("q1"), med.alias("median"), q3.alias("q3"),
-             lw.alias("lower_whisker"), uw.alias("upper_whisker"), "n_outliers")
+    )
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:

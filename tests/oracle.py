@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import re
@@ -27,6 +28,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -66,13 +69,9 @@ def _close(a, b, rel=1e-9, abs_=1e-6) -> bool:
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
-    if hasattr(a, "to_pydatetime"):
-        a = a.to_pydatetime()
-    if hasattr(b, "to_pydatetime"):
-        b = b.to_pydatetime()
-    if hasattr(a, "tzinfo") and hasattr(b, "tzinfo"):
-        a = a.replace(tzinfo=None)
-        b = b.replace(tzinfo=None)
+    if isinstance(a, (datetime.date, pd.Timestamp)) and isinstance(b, (datetime.date, pd.Timestamp)):
+        ta, tb = pd.Timestamp(a), pd.Timestamp(b)
+        return (ta.tz_localize(None) if ta.tzinfo else ta) == (tb.tz_localize(None) if tb.tzinfo else tb)
     return a == b
 
 
