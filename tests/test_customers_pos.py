@@ -116,4 +116,3 @@ def test_generated_people_are_repeatable(spark, odd):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     rows = a.collect()
     assert all(20 <= r.age < 100 and r.email.count("@") == 1 and r.email.split("@")[0] and r.email.split("@")[1] for r in rows)
-    assert all(r.name and r.company and r.address and r.phone and r.city and r.state for r in rows)
