@@ -75,26 +75,25 @@ def read_columns(
 ) -> DataFrame:
     """Selected columns read in parallel ranges of a numeric key.
 
-    The key's bounds are fetched with one small query; each of the
-    ``num_partitions`` tasks then reads its own range, so the scan spreads
-    over the executors instead of one connection.
+    The key's bounds come from one MIN / MAX query pushed to the database;
+    each of the ``num_partitions`` tasks then reads its own key range, and
+    only the selected columns are fetched (Spark prunes the column list).
     """
-    bounds_q = f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b"
-    b = spark.read.jdbc(url, bounds_q, properties=dict(props)).first()
-    lo, hi = (b[0], b[1]) if b is not None else (None, None)
-    cols = ", ".join(columns)
-    sub = f"(SELECT {cols} FROM {table}) t"
-    if lo is None:
-        return spark.read.jdbc(url, sub, properties=dict(props))
+    pushed = {**props, "pushDownAggregate": "true"}
+    bounds = spark.read.jdbc(url, table, properties=pushed).agg(
+        F.min(partition_column).alias("lo"), F.max(partition_column).alias("hi")
+    ).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.read.jdbc(url, table, properties=dict(props)).select(*columns)
     return spark.read.jdbc(
         url,
-        sub,
+        table,
         column=partition_column,
-        lowerBound=int(lo),
-        upperBound=int(hi) + 1,
+        lowerBound=int(bounds["lo"]),
+        upperBound=int(bounds["hi"]) + 1,
         numPartitions=num_partitions,
         properties=dict(props),
-    )
+    ).select(*columns)
 
 
 def restore_types(df: DataFrame, like: DataFrame) -> DataFrame:
