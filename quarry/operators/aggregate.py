@@ -152,13 +152,16 @@ def exact_quantiles(
         (F.floor("__pos") + 1).alias("__r0"),
         (F.ceil("__pos") + 1).alias("__r1"),
     )
-    at = ranked.select(group, F.col("__rank"), F.col(value).alias("__v"))
-    lo = at.withColumnsRenamed({"__rank": "__r0", "__v": "__v0"})
-    hi = at.withColumnsRenamed({"__rank": "__r1", "__v": "__v1"})
-    both = wanted.join(lo, on=[group, "__r0"]).join(hi, on=[group, "__r1"])
+    # One equi-join fetches both order statistics of every wanted position.
+    needed = wanted.select(group, "__q", "__pos", "__r0", "__r1", F.explode(F.array("__r0", "__r1")).alias("__rank"))
+    hits = needed.join(ranked.select(group, "__rank", F.col(value).alias("__v")), on=[group, "__rank"])
+    picked = hits.groupBy(group, "__q", "__pos").agg(
+        F.max(F.when(F.col("__rank") == F.col("__r0"), F.col("__v"))).alias("__v0"),
+        F.max(F.when(F.col("__rank") == F.col("__r1"), F.col("__v"))).alias("__v1"),
+    )
     frac = F.col("__pos") - F.floor("__pos")
     interp = F.col("__v0") + (F.col("__v1") - F.col("__v0")) * frac
-    both = both.select(group, "__q", interp.alias("__v"))
+    both = picked.select(group, "__q", interp.alias("__v"))
     return both.groupBy(group).pivot("__q", list(names)).agg(F.first("__v"))
 
 

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.workspace import cut_lineage
+
 _PID = "__pid"
 _IDX = "__idx"
 _TIE = "__tie"
@@ -44,7 +46,10 @@ def with_position(
     """Number rows ``start, start + 1, ...`` in ``order``, restarting for each ``by`` group.
 
     Rows that tie on every order expression receive consecutive numbers in an
-    unspecified order among themselves.
+    unspecified order among themselves.  The per-partition counts and the
+    numbered rows must come from the same range shuffle: Spark reuses the
+    exchange for both branches, and when exchange reuse is switched off the
+    ranged rows are checkpointed to the shared folder first.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,6 +64,8 @@ def with_position(
         # Ids are assigned after the sort, in sorted order, inside each partition.
         .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
     )
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        ranged = cut_lineage(ranged)
     stats = ranged.groupBy(_PID, *by).agg(
         F.min(_IDX).alias("__first"), F.count(F.lit(1)).alias("__n")
     )

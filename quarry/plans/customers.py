@@ -76,6 +76,13 @@ def customer_greeting_template(spark: SparkSession, data_dir: str, template: str
     return src.select("customer_id", S.render_template(template, values).alias("message"))
 
 
+CUSTOMER_GREETING_TEMPLATE_SQL = """
+SELECT customer_id, 'Dear ' || coalesce(given_name, '') || ' ' || coalesce(surname, '') || ', your '
+       || coalesce(segment, '') || ' balance is ' || coalesce(CAST(balance AS VARCHAR), '') || '.' AS message
+FROM customer_accounts
+"""
+
+
 def customer_age_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of age: quartiles, whiskers and outlier count."""
     return charts.box_stats(customers(spark, data_dir), "age")
@@ -112,6 +119,23 @@ def customer_numeric_histogram(spark: SparkSession, data_dir: str, bins: int = 1
     return charts.histogram(customers(spark, data_dir), ["age", "is_active_member", "balance"], bins)
 
 
+CUSTOMER_NUMERIC_HISTOGRAM_SQL = """
+WITH long AS (SELECT 'age' AS c, CAST(age AS DOUBLE) AS v FROM customer_accounts
+              UNION ALL SELECT 'is_active_member', CAST(is_active_member AS DOUBLE) FROM customer_accounts
+              UNION ALL SELECT 'balance', balance FROM customer_accounts),
+r AS (SELECT c, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+      FROM long WHERE v IS NOT NULL GROUP BY c),
+b AS (SELECT c, lo, hi, (hi - lo) / 10 AS w, unnest(range(1, 11)) AS bin FROM r),
+e AS (SELECT c, bin, hi, lo + (bin - 1) * w AS lower_edge, lo + bin * w AS upper_edge FROM b)
+SELECT e.c AS column_name, CAST(e.bin AS INTEGER) AS bin, e.lower_edge,
+       CASE WHEN e.bin = 10 THEN e.hi ELSE e.upper_edge END AS upper_edge, count(l.v) AS count
+FROM e LEFT JOIN long l ON l.c = e.c AND l.v >= e.lower_edge
+     AND (l.v < e.upper_edge OR (e.bin = 10 AND l.v <= e.hi))
+GROUP BY e.c, e.bin, e.lower_edge, e.upper_edge, e.hi
+"""
+
+
 def clean_active_customers(df: DataFrame) -> DataFrame:
     """Upper-case surnames, drop incomplete and repeated rows, keep active members."""
     upper = df.withColumn("surname", S.full_upper(F.col("surname")))

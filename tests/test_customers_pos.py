@@ -19,6 +19,8 @@ SQL_CHECKED = [
     (c.customer_age_box, c.CUSTOMER_AGE_BOX_SQL),
     (c.customer_age_series, c.CUSTOMER_AGE_SERIES_SQL),
     (c.customer_active_export, c.CUSTOMER_ACTIVE_EXPORT_SQL),
+    (c.customer_greeting_template, c.CUSTOMER_GREETING_TEMPLATE_SQL),
+    (c.customer_numeric_histogram, c.CUSTOMER_NUMERIC_HISTOGRAM_SQL),
     (p.item_rank_in_group, p.ITEM_RANK_IN_GROUP_SQL),
     (p.document_tag_arrays, p.DOCUMENT_TAG_ARRAYS_SQL),
     (p.document_tag_sets, p.DOCUMENT_TAG_SETS_SQL),
@@ -116,3 +118,16 @@ def test_generated_people_are_repeatable(spark, odd):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     rows = a.collect()
     assert all(20 <= r.age < 100 and r.email.count("@") == 1 and r.email.split("@")[0] and r.email.split("@")[1] for r in rows)
+
+
+def test_positions_without_exchange_reuse(spark):
+    rows = [("hot", i % 50) for i in range(2000)] + [("cold", 3)]
+    df = spark.createDataFrame(rows, "item string, t int").repartition(4)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = with_position(df, [F.col("t")], by=["item"], num_partitions=5).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert sorted(r.position for r in got if r.item == "hot") == list(range(1, 2001))
+    ordered = sorted((r.position, r.t) for r in got if r.item == "hot")
+    assert [t for _, t in ordered] == sorted(t for _, t in ordered)
