@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarry.workspace import ship_package
+
 _TERM = re.compile(r"[^\W]{2,}", re.UNICODE)
 
 
@@ -82,6 +84,8 @@ def make_encoder(model_name: str | None = None, dim: int = 64):
 def encode_texts(text: Column, model_name: str | None = None, dim: int = 64) -> Column:
     """One dense vector per text (null for null text), encoded in Arrow batches."""
 
+    ship_package()
+
     @F.pandas_udf("array<double>")
     def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = make_encoder(model_name, dim)

@@ -14,9 +14,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.workspace import ship_package
+
 
 def vectorised(func: Callable[[pd.Series], pd.Series], return_type: str) -> Callable[[Column], Column]:
     """Wrap a Series -> Series function as a typed, Arrow-batched column function."""
+    ship_package()
     return F.pandas_udf(func, return_type)
 
 
@@ -44,4 +47,5 @@ def flat_map(df: DataFrame, func: Callable, schema: str, columns: list[str]) ->
             names = [f.split()[0].strip("`") for f in schema.split(",")]
             yield pd.DataFrame(out, columns=names)
 
+    ship_package(df.sparkSession)
     return df.select(*columns).mapInPandas(run, schema)

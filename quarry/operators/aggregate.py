@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.order import with_position
+from quarry.workspace import ship_package
 
 
 def total_and_average(df: DataFrame, column: str) -> DataFrame:
@@ -227,44 +228,35 @@ def keyed_reduce(
 ) -> DataFrame:
     """Fold each key's values with a caller's associative, commutative binary function.
 
-    The fold runs in two steps like a built-in aggregate: each input partition
+    The fold runs in two steps like a built-in aggregate: every input partition
     folds its own rows per key (``mapInPandas``), so only one partial value per
-    key and partition crosses the shuffle, and ``applyInPandas`` folds the
-    partials.  A key holding a third of all rows is therefore reduced in every
-    partition before it reaches a single task.
+    key and partition crosses the shuffle; after a hash repartition on the key
+    the same fold combines the partials, each key's partials now sitting in
+    one partition.  A key holding a third of all rows is therefore reduced in
+    every partition before it is shuffled.  Missing values are skipped; a key
+    with only missing values reduces to null.
     """
-    schema = f"`{key}` string, `{name}` {result_type}"
+    key_type = dict(df.dtypes)[key]
+    schema = f"`{key}` {key_type}, `{name}` {result_type}"
 
-    def _fold(values):
-        acc = None
-        for v in values:
-            if v is None:
-                continue
-            acc = v if acc is None else func(acc, v)
-        return acc
-
-    def _partial(batches):
+    def fold(batches, value_col):
         import pandas as pd
 
         acc: dict = {}
         for pdf in batches:
-            for k, v in zip(pdf[key].tolist(), pdf[column].tolist()):
+            for k, v in zip(pdf[key].tolist(), pdf[value_col].tolist()):
                 if v is None or (isinstance(v, float) and v != v):
                     acc.setdefault(k, None)
                     continue
                 cur = acc.get(k)
                 acc[k] = v if cur is None else func(cur, v)
         if acc:
-            yield pd.DataFrame({key: list(acc.keys()), name: list(acc.values())})
-
-    def _final(pdf):
-        import pandas as pd
-
-        vals = [v for v in pdf[name].tolist() if v is not None and not (isinstance(v, float) and v != v)]
-        return pd.DataFrame({key: [pdf[key].iloc[0]], name: [_fold(vals)]})
+            out = pd.DataFrame({key: list(acc.keys()), name: list(acc.values())})
+            yield out.astype({name: "object"})
 
-    partial = df.select(key, column).mapInPandas(_partial, schema)
-    return partial.groupBy(key).applyInPandas(_final, schema)
+    ship_package(df.sparkSession)
+    partial = df.select(key, F.col(column).alias(name)).mapInPandas(lambda it: fold(it, name), schema)
+    return partial.repartition(key).mapInPandas(lambda it: fold(it, name), schema)
 
 
 def union_all_frames(frames: Sequence[DataFrame]) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.arrays import as_doubles
 from quarry.operators.order import with_position
+from quarry.workspace import ship_package
 
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -156,6 +157,7 @@ def nearest_neighbours(
     x = items.filter(valid_vectors(item_vec, dim)).select(
         F.col(item_key).cast("long").alias("__i"), as_doubles(F.col(item_vec)).alias("__xv")
     )
+    ship_package(spark)
     n_items = x.count()
     item_bytes = n_items * (dim * 8 + 16)
     qtype = dict(queries.dtypes)[query_key]

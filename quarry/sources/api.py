@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.workspace import ship_package
+
 EMPLOYEE_SCHEMA = "array<struct<id:bigint,name:string,dept:string,salary:double,manager_id:bigint>>"
 QUOTE_SCHEMA = "struct<currency:string,asof:string,prices:map<string,double>>"
 
@@ -46,6 +48,7 @@ def fetch_and_store(urls: DataFrame, fetcher: Fetcher, out_dir: str) -> DataFram
                 times.append(datetime.datetime.now(datetime.timezone.utc))
             yield pd.DataFrame({"url": pdf["url"], "status": statuses, "body": bodies, "fetched_at": times})
 
+    ship_package(urls.sparkSession)
     schema = "url string, status int, body string, fetched_at timestamp"
     urls.select("url").mapInPandas(fetch, schema).write.mode("overwrite").parquet(out_dir)
     return urls.sparkSession.read.parquet(out_dir)

@@ -14,6 +14,8 @@ from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
 
+from quarry.workspace import ship_package
+
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
@@ -153,6 +155,7 @@ def tables(html: str) -> list[tuple]:
 
 def extract_cards(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
     """One row per card: key, card_no, theme, url, img, lines, author."""
+    ship_package(pages.sparkSession)
     key_type = dict(pages.dtypes)[key]
     schema = f"{key} {key_type}, card_no int, theme string, url string, img string, lines string, author string"
 
@@ -169,6 +172,7 @@ def extract_cards(pages: DataFrame, key: str = "page_id", html: str = "html") ->
 
 def extract_tables(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
     """One row per data cell: key, table_no, row_no, column, value."""
+    ship_package(pages.sparkSession)
     key_type = dict(pages.dtypes)[key]
     schema = f"{key} {key_type}, table_no int, row_no int, column string, value string"
 

@@ -74,3 +74,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in executor Python workers (once per application).
+
+    Functions that run inside tasks (pandas UDFs, ``mapInPandas``) refer to
+    this package by module name; executors that were not installed with it
+    receive a zip of it through ``addPyFile``.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = _strip_scheme(scratch_dir(spark, "pyfiles"))
+    archive = os.path.join(folder, "quarry.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -86,3 +86,14 @@ def test_preview_rows_come_from_the_table(spark, odd):
     assert len(got) == 20
     ids = {r.row_id for r in got}
     assert spark.read.parquet(f"{odd}/store_orders.parquet").filter(F.col("row_id").isin(list(ids))).count() >= 20
+
+
+def test_keyed_reduce_hot_key_and_missing_values(spark):
+    from quarry.operators.aggregate import keyed_reduce
+
+    rows = [("hot", i) for i in range(5000)] + [("hot", None), ("cold", None), ("mid", 4), ("mid", 9)]
+    df = spark.createDataFrame(rows, "k string, q int").repartition(6)
+    got = {r.k: r.reduced for r in keyed_reduce(df, "k", "q", max, "int").collect()}
+    assert got == {"hot": 4999, "cold": None, "mid": 9}
+    total = {r.k: r.reduced for r in keyed_reduce(df, "k", "q", lambda a, b: a + b, "bigint").collect()}
+    assert total == {"hot": sum(range(5000)), "cold": None, "mid": 13}
