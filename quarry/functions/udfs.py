@@ -49,3 +49,32 @@ def flat_map(df: DataFrame, func: Callable, schema: str, columns: list[str]) ->
 
     ship_package(df.sparkSession)
     return df.select(*columns).mapInPandas(run, schema)
+
+
+def register_python_function(spark: SparkSession, name: str, func: Callable, return_type: str):
+    """Register a Python function for SQL; its rows are passed in Arrow batches."""
+    ship_package(spark)
+    return spark.udf.register(name, F.udf(func, return_type, useArrow=True))
+
+
+def words_table_function():
+    """A table function ``words(text)`` giving ``(position, word)`` per white-space-separated word.
+
+    Use from SQL with ``LATERAL``: ``SELECT t.id, w.* FROM t, LATERAL words(t.text) w``.
+    """
+    from pyspark.sql.functions import udtf
+
+    @udtf(returnType="position int, word string")
+    class Words:
+        def eval(self, text: str | None):
+            if text is None:
+                return
+            for i, w in enumerate(text.split()):
+                yield i, w
+
+    return Words
+
+
+def register_words_function(spark: SparkSession, name: str = "words") -> None:
+    ship_package(spark)
+    spark.udtf.register(name, words_table_function())
