@@ -37,26 +37,36 @@ def connection(spark: SparkSession) -> tuple[str, dict[str, str]]:
     return f"jdbc:derby:{path}/db;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
-def _props(props: Mapping[str, str], batch_size: int | None = None) -> dict[str, str]:
+def _props(props: Mapping[str, str], batch_size: int | None = None, connections: int | None = None) -> dict[str, str]:
+    """Writer properties: rows per insert batch and the most parallel connections.
+
+    Each write task holds one connection, so ``connections`` caps the load a
+    large frame puts on the database (Spark coalesces to that many tasks).
+    """
     out = dict(props)
     if batch_size:
         out["batchsize"] = str(batch_size)
+    if connections:
+        out["numPartitions"] = str(connections)
     return out
 
 
-def create_table(df: DataFrame, url: str, table: str, props: Mapping[str, str], batch_size: int = 10000) -> None:
+def create_table(df: DataFrame, url: str, table: str, props: Mapping[str, str], batch_size: int = 10000,
+                 connections: int | None = 32) -> None:
     """Create and load ``table``; raises if it already exists (the table is left unchanged)."""
-    df.write.jdbc(url, table, mode="errorifexists", properties=_props(props, batch_size))
+    df.write.jdbc(url, table, mode="errorifexists", properties=_props(props, batch_size, connections))
 
 
-def append_rows(df: DataFrame, url: str, table: str, props: Mapping[str, str], batch_size: int = 10000) -> None:
+def append_rows(df: DataFrame, url: str, table: str, props: Mapping[str, str], batch_size: int = 10000,
+                connections: int | None = 32) -> None:
     """Append every row; running it again appends the rows again."""
-    df.write.jdbc(url, table, mode="append", properties=_props(props, batch_size))
+    df.write.jdbc(url, table, mode="append", properties=_props(props, batch_size, connections))
 
 
-def replace_table(df: DataFrame, url: str, table: str, props: Mapping[str, str], batch_size: int = 10000) -> None:
+def replace_table(df: DataFrame, url: str, table: str, props: Mapping[str, str], batch_size: int = 10000,
+                  connections: int | None = 32) -> None:
     """Replace ``table`` with the frame's rows and columns."""
-    df.write.jdbc(url, table, mode="overwrite", properties=_props(props, batch_size))
+    df.write.jdbc(url, table, mode="overwrite", properties=_props(props, batch_size, connections))
 
 
 def read_table(spark: SparkSession, url: str, table: str, props: Mapping[str, str]) -> DataFrame:

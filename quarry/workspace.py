@@ -95,8 +95,9 @@ def ship_package(spark: SparkSession | None = None) -> None:
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = _strip_scheme(scratch_dir(spark, "pyfiles"))
-    archive = os.path.join(folder, "quarry.zip")
+    # The archive is code, not data: Spark serves it from the driver to every
+    # executor, so a driver-side folder is enough.
+    archive = os.path.join(tempfile.mkdtemp(prefix="quarry-pyfiles-"), "quarry.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, names in os.walk(package_dir):
             for name in names:
