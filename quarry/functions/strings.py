@@ -50,11 +50,6 @@ def plain_decimal(c: Column, scale: int = 10) -> Column:
 _PLACEHOLDER = re.compile(r"\{\{\s*([A-Za-z_][A-Za-z0-9_.]*)\s*\}\}")
 
 
-def template_fields(template: str) -> list[str]:
-    """The placeholder names of a ``{{ name }}`` / ``{{ record.field }}`` template, in order."""
-    return _PLACEHOLDER.findall(template)
-
-
 def render_template(template: str, values: Mapping[str, Column]) -> Column:
     """Fill ``{{ name }}`` and dotted ``{{ record.field }}`` placeholders from columns.
 

@@ -9,7 +9,6 @@ ranks in the sorted counts, which never holds a column's values in one task.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -257,13 +256,3 @@ def keyed_reduce(
     ship_package(df.sparkSession)
     partial = df.select(key, F.col(column).alias(name)).mapInPandas(lambda it: fold(it, name), schema)
     return partial.repartition(key).mapInPandas(lambda it: fold(it, name), schema)
-
-
-def union_all_frames(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast the named columns, keeping the column order."""
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])

@@ -140,7 +140,9 @@ def build_product_vectors(products: DataFrame, terms_per_text: int = 2) -> DataF
     joined = price.join(name_w.withColumnRenamed("weights", "__n"), "product_id").join(
         desc_w.withColumnRenamed("weights", "__d"), "product_id"
     )
-    vec = V.assemble(F.col("__n"), F.col("__d"), F.array(F.col("__price")))
+    # A text column with fewer distinct terms than asked for still fills its slots, with zeros.
+    vec = V.assemble(V.pad_to(F.col("__n"), terms_per_text), V.pad_to(F.col("__d"), terms_per_text),
+                     F.array(F.col("__price")))
     return joined.select("product_id", vec.alias("vector"))
 
 

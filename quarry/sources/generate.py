@@ -48,11 +48,6 @@ def hash_int(seed: int, column: str, id_col: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 
-def hash_unit(seed: int, column: str, id_col: Column) -> Column:
-    """A double in [0, 1) derived from the hash."""
-    return hash_int(seed, column, id_col) / F.lit(float(2**32))
-
-
 def pick(values: Sequence[str], seed: int, column: str, id_col: Column) -> Column:
     """One element of a literal list, chosen by the hash."""
     arr = F.array(*[F.lit(v) for v in values])

@@ -123,3 +123,15 @@ def test_table_function_matches_flat_map(spark):
                       "id long, position int, word string", ["id", "name"]).collect()
     expect = [(1, 0, "Desk"), (1, 1, "Lamp"), (1, 2, "pro")]
     assert sorted(map(tuple, sql_rows)) == expect and sorted(map(tuple, mapped)) == expect
+
+
+def test_short_vocabulary_is_padded(spark):
+    products = spark.createDataFrame([(1, "lamp", None, 5), (2, "lamp", None, 5)],
+                                     "product_id long, product_name string, product_description string, product_price int")
+    got = [r.vector for r in build_product_vectors(products).collect()]
+    assert got == [[1.0, 0.0, 0.0, 0.0, 0.0]] * 2
+
+
+def test_positional_rename(spark):
+    df = spark.createDataFrame([(1, "a")], "x int, y string")
+    assert clean.rename_positional(df, ["id", "name"]).columns == ["id", "name"]
