@@ -49,8 +49,8 @@ def elementwise(a: Column, b: Column, op) -> Column:
 
 
 def array_total(c: Column) -> Column:
-    """Sum of the elements as double (0 for an empty array, null for null)."""
-    return F.aggregate(c, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double"))
+    """Sum of the non-null elements as double (0 for an empty array, null for a null array)."""
+    return F.aggregate(c, F.lit(0.0).cast("double"), lambda acc, x: acc + F.coalesce(x.cast("double"), F.lit(0.0)))
 
 
 def euclidean(a: Column, b: Column) -> Column:
