@@ -35,6 +35,21 @@ def sort_key(column: str, ascending: bool = True) -> Column:
     return c.asc_nulls_last() if ascending else c.desc_nulls_last()
 
 
+ROWS_PER_RANGE = 2_000_000
+
+
+def range_partitions(df: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> int:
+    """How many sorted ranges to cut ``df`` into: at least the shuffle partition count, and
+    enough that each range holds about ``rows_per_range`` rows.
+
+    A fixed range count cannot be split later by adaptive execution, so it is
+    sized from the data: one count, which Parquet answers from file metadata
+    when ``df`` is a plain scan.
+    """
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(base, -(-df.count() // rows_per_range))
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -52,7 +67,7 @@ def with_position(
     ranged rows are checkpointed to the shared folder first.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or range_partitions(df)
     # A unique tie-breaker lets the range partitioner split even a run of
     # identical rows (one hot value holding a third of the table).
     df = df.withColumn(_TIE, F.monotonically_increasing_id())

@@ -131,3 +131,19 @@ def test_positions_without_exchange_reuse(spark):
     assert sorted(r.position for r in got if r.item == "hot") == list(range(1, 2001))
     ordered = sorted((r.position, r.t) for r in got if r.item == "hot")
     assert [t for _, t in ordered] == sorted(t for _, t in ordered)
+
+
+def test_positions_with_many_ranges(spark):
+    rows = [("hot", i % 97) for i in range(3000)] + [(None, 1), ("cold", 2)]
+    df = spark.createDataFrame(rows, "item string, t int")
+    got = with_position(df, [F.col("t")], by=["item"], num_partitions=37).collect()
+    assert sorted(r.position for r in got if r.item == "hot") == list(range(1, 3001))
+    assert [r.position for r in got if r.item is None] == [1]
+
+
+def test_scale_settings_size_the_shuffle():
+    from quarry.session import scale_settings
+
+    s = scale_settings(100 * 2**40)
+    assert int(s["spark.sql.shuffle.partitions"]) == 409600 and s["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert scale_settings(1)["spark.sql.shuffle.partitions"] == "200"
