@@ -109,27 +109,44 @@ def number_after(df: DataFrame, key: str, start_after: Column, name: str) -> Dat
 
 # -- exact k-nearest search -----------------------------------------------------------------------
 
-def _top_k_kernel(q_ids, q_vecs, q_ks, x_ids, x_mat, chunk: int = 64):
-    """Exact top-k per query by Euclidean distance, ties by item id."""
+def _top_k_kernel(q_ids, q_vecs, q_ks, x_ids, x_mat, budget_bytes: int = 64 << 20):
+    """Exact top-k per query by Euclidean distance, ties by item id.
+
+    Squared distances for a chunk of queries come from one matrix product
+    (``|q|^2 + |x|^2 - 2 q.x``), with the chunk sized so the distance matrix
+    stays within ``budget_bytes``.  Every item within a small tolerance of the
+    k-th such distance is then measured exactly, so rounding in the product
+    can never change which items are returned or in what order.
+    """
     import numpy as np
 
     out_q, out_i, out_d, out_k = [], [], [], []
-    if len(x_ids) == 0 or len(q_ids) == 0:
+    m = len(x_ids)
+    if m == 0 or len(q_ids) == 0:
         return out_q, out_i, out_d, out_k
     order_ids = np.asarray(x_ids)
+    xn = np.einsum("ij,ij->i", x_mat, x_mat)
+    chunk = max(1, budget_bytes // (8 * m))
     for s in range(0, len(q_ids), chunk):
         qm = np.stack(q_vecs[s : s + chunk])
-        diff = qm[:, None, :] - x_mat[None, :, :]
-        dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        for r in range(dist.shape[0]):
-            k = int(q_ks[s + r])
+        qn = np.einsum("ij,ij->i", qm, qm)
+        approx = qn[:, None] + xn[None, :] - 2.0 * (qm @ x_mat.T)
+        for r in range(qm.shape[0]):
+            k = min(int(q_ks[s + r]), m)
             if k <= 0:
                 continue
-            idx = np.lexsort((order_ids, dist[r]))[:k]
-            out_q.extend([q_ids[s + r]] * len(idx))
-            out_i.extend(order_ids[idx].tolist())
-            out_d.extend(dist[r][idx].tolist())
-            out_k.extend([k] * len(idx))
+            row = approx[r]
+            kth = np.partition(row, k - 1)[k - 1]
+            tol = 1e-9 * (qn[r] + xn.max() + 1.0)
+            cand = np.nonzero(row <= kth + tol)[0]
+            diff = x_mat[cand] - qm[r]
+            exact = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+            ranked = np.lexsort((order_ids[cand], exact))[:k]
+            pick, best = cand[ranked], exact[ranked]
+            out_q.extend([q_ids[s + r]] * len(pick))
+            out_i.extend(order_ids[pick].tolist())
+            out_d.extend(best.tolist())
+            out_k.extend([int(q_ks[s + r])] * len(pick))
     return out_q, out_i, out_d, out_k
 
 
