@@ -197,9 +197,12 @@ def nearest_neighbours(
 def _broadcast_search(spark, q: DataFrame, x: DataFrame, schema: str) -> DataFrame:
     import numpy as np
 
-    rows = x.collect()
-    ids = np.array([r["__i"] for r in rows], dtype="int64")
-    mat = np.array([r["__xv"] for r in rows], dtype="float64").reshape(len(rows), -1) if rows else np.zeros((0, 0))
+    # The size was checked by the caller; Arrow keeps the driver copy compact.
+    table = x.toArrow()
+    ids = table.column("__i").to_numpy()
+    vec = table.column("__xv").combine_chunks()
+    dim = len(vec[0]) if len(vec) else 0
+    mat = vec.flatten().to_numpy(zero_copy_only=False).reshape(len(vec), dim) if len(vec) else np.zeros((0, 0))
     bc = spark.sparkContext.broadcast((ids, mat))
 
     def search(batches):
