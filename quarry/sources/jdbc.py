@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.workspace import scratch_dir
 
 _PREFIX = "spark.quarry.jdbc."
+_LOCAL_DATABASES: dict[str, str] = {}
 
 
 def connection(spark: SparkSession) -> tuple[str, dict[str, str]]:
