@@ -93,7 +93,7 @@ def apply_product_changes(catalog: DataFrame, judged: DataFrame, key: str = "pro
         F.lit(None).cast("long").alias(key),
         get("name").alias("product_name"),
         get("description").alias("product_description"),
-        get("price").try_cast("double").cast("int").alias("product_price"),
+        get("price").try_cast("double").try_cast("int").alias("product_price"),
     )
     return kept.unionByName(inserts)
 

@@ -14,12 +14,21 @@ from quarry.workspace import table_path
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A Parquet table file of a data folder read as a stream (the folder is watched for that name)."""
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """A Parquet table of a data folder read as a stream.
+
+    A table stored as a folder of part files is watched as that folder; a
+    table stored as one file is picked out of the data folder by name.
+    """
+    path = table_path(data_dir, table)
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType | str, max_files_per_trigger: int | None = 1) -> DataFrame:

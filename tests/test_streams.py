@@ -93,3 +93,11 @@ def test_text_stream_source(spark, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     runner.run_available(stream, ck, sink="text", path=out)
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["", "x y", "z"]
+
+
+def test_table_stored_as_a_folder(spark, odd, tmp_path):
+    data_dir = str(tmp_path / "data")
+    feed = spark.read.parquet(f"{odd}/supplier_feed.parquet")
+    feed.repartition(3).write.parquet(f"{data_dir}/supplier_feed.parquet")
+    got = st.supplier_stream_to_parquet(spark, data_dir)
+    assert got.count() == feed.count() and got.exceptAll(feed).count() == 0
