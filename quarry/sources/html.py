@@ -13,7 +13,9 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quarry.functions.strings import split_part
 from quarry.workspace import ship_package
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -101,7 +103,7 @@ def parse(html: str) -> Element:
 
 
 def cards(html: str) -> list[tuple]:
-    """(card_no, theme, url, img, lines, author) for each card of the first ``div#cards``."""
+    """(card_no, theme, url, img, alt) for each card of the first ``div#cards``."""
     root = parse(html)
     box = root.find("div", id="cards")
     if box is None:
@@ -109,16 +111,13 @@ def cards(html: str) -> list[tuple]:
     out = []
     for i, card in enumerate(box.find_all("div", class_="card")):
         h5, a, img = card.find("h5"), card.find("a"), card.find("img")
-        alt = img.attrs.get("alt") if img is not None else None
-        pieces = alt.split(" #") if alt is not None else None
         out.append(
             (
                 i,
                 h5.text() if h5 is not None else None,
                 a.attrs.get("href") if a is not None else None,
                 img.attrs.get("src") if img is not None else None,
-                pieces[0] if pieces is not None else None,
-                pieces[1] if pieces is not None and len(pieces) > 1 else None,
+                img.attrs.get("alt") if img is not None else None,
             )
         )
     return out
@@ -154,20 +153,30 @@ def tables(html: str) -> list[tuple]:
 
 
 def extract_cards(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
-    """One row per card: key, card_no, theme, url, img, lines, author."""
+    """One row per card: key, card_no, theme, url, img, lines, author.
+
+    The image's alt text (``'N lines #Author'``) is split by Spark: lines is
+    the part before the first ``' #'``, author the part after it (null when
+    there is none).
+    """
     ship_package(pages.sparkSession)
     key_type = dict(pages.dtypes)[key]
-    schema = f"{key} {key_type}, card_no int, theme string, url string, img string, lines string, author string"
+    schema = f"{key} {key_type}, card_no int, theme string, url string, img string, alt string"
 
     def run(batches):
         import pandas as pd
 
-        cols = [key, "card_no", "theme", "url", "img", "lines", "author"]
+        cols = [key, "card_no", "theme", "url", "img", "alt"]
         for pdf in batches:
             rows = [(k, *c) for k, h in zip(pdf[key].tolist(), pdf[html].tolist()) for c in cards(h)]
             yield pd.DataFrame(rows, columns=cols)
 
-    return pages.select(key, html).mapInPandas(run, schema)
+    raw = pages.select(key, html).mapInPandas(run, schema)
+    alt = F.col("alt")
+    return raw.select(
+        key, "card_no", "theme", "url", "img",
+        split_part(alt, " #", 0).alias("lines"), split_part(alt, " #", 1).alias("author"),
+    )
 
 
 def extract_tables(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:

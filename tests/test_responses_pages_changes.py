@@ -150,12 +150,18 @@ PAGE = """<html><head><script>var x = "<div class='card'><h5>fake</h5></div>";</
 </body></html>"""
 
 
-def test_cards_from_a_messy_page():
-    got = html.cards(PAGE)
+def test_cards_from_a_messy_page(spark):
+    assert html.cards(PAGE) == [
+        (0, "First & best", "/p/1", "/a.jpg", "12 lines #Ann & Bo"),
+        (1, "Second", "/p/2", "/b.jpg", "cover"),
+        (2, "Third", None, None, None),
+    ]
+    pages = spark.createDataFrame([(7, PAGE), (8, "<p>none</p>")], "page_id long, html string")
+    got = sorted(tuple(r) for r in html.extract_cards(pages).collect())
     assert got == [
-        (0, "First & best", "/p/1", "/a.jpg", "12 lines", "Ann & Bo"),
-        (1, "Second", "/p/2", "/b.jpg", "cover", None),
-        (2, "Third", None, None, None, None),
+        (7, 0, "First & best", "/p/1", "/a.jpg", "12 lines", "Ann & Bo"),
+        (7, 1, "Second", "/p/2", "/b.jpg", "cover", None),
+        (7, 2, "Third", None, None, None, None),
     ]
 
 
