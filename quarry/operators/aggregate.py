@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.order import with_position
+from quarry.operators.order import ROWS_PER_RANGE, with_position
 from quarry.workspace import ship_package
 
 
@@ -122,7 +122,12 @@ def to_long(df: DataFrame, columns: Sequence[str], key_cols: Sequence[str] = ())
 
 
 def exact_quantiles(
-    long_df: DataFrame, group: str, value: str, probs: Sequence[float], names: Sequence[str]
+    long_df: DataFrame,
+    group: str,
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Linear-interpolation quantiles (position p * (n - 1) from 0) per group, exactly.
 
@@ -132,7 +137,7 @@ def exact_quantiles(
     task ever holds a whole group's values.
     """
     vals = long_df.select(group, value).filter(F.col(value).isNotNull())
-    ranked = with_position(vals, [F.col(value).asc()], name="__rank", by=[group])
+    ranked = with_position(vals, [F.col(value).asc()], name="__rank", by=[group], num_partitions=num_partitions)
     totals = vals.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
     wanted = totals.select(
         group,
@@ -186,7 +191,10 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    qs = exact_quantiles(long_df, "column_name", "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    # The unpivoted rows number at most rows x columns; the source count is a metadata read.
+    ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                 -(-df.count() * len(columns) // ROWS_PER_RANGE))
+    qs = exact_quantiles(long_df, "column_name", "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], ranges)
     out = stats.join(qs, on="column_name", how="left")
     std = F.when(F.col("count") >= 2, F.col("std"))
     return out.select(
