@@ -5,7 +5,7 @@ running change requests one at a time in arrival order, without running them
 one at a time: inserts never take an existing key and updates never remove
 one, so the only order effect is that a key stops existing after its first
 delete.  One aggregate finds each key's first delete; every change is then
-judged by comparing its position with that delete.  The aggregate is
+assessed by comparing its position with that delete.  The aggregate is
 partial-then-final, so a key with a third of all changes is reduced before
 its shuffle.
 
@@ -42,13 +42,13 @@ def product_change_status(
         .agg(F.min(order).alias("__first_delete"))
     )
     known = catalog_keys.select(F.col(key), F.lit(True).alias("__known"))
-    judged = changes.join(first_delete, key, "left").join(known, key, "left")
+    assessed = changes.join(first_delete, key, "left").join(known, key, "left")
     exists_now = (
         F.col(key).isNotNull()
         & F.coalesce(F.col("__known"), F.lit(False))
         & (F.col("__first_delete").isNull() | (order <= F.col("__first_delete")))
     )
-    # A delete is judged against the table before itself, so "<=" lets the
+    # A delete is assessed against the table before itself, so "<=" lets the
     # first delete of a key apply; every later change finds the key gone.
     is_delete = F.col("op") == "delete"
     status = (
@@ -60,17 +60,17 @@ def product_change_status(
         .when(is_delete, F.when(exists_now, F.lit("applied")).otherwise(F.lit("not found")))
         .otherwise(F.lit("invalid"))
     )
-    return judged.select("change_id", "op", key, "received_at", "body", status.alias("status"))
+    return assessed.select("change_id", "op", key, "received_at", "body", status.alias("status"))
 
 
-def apply_product_changes(catalog: DataFrame, judged: DataFrame, key: str = "product_id") -> DataFrame:
+def apply_product_changes(catalog: DataFrame, assessed: DataFrame, key: str = "product_id") -> DataFrame:
     """The catalogue after the applied changes: deletes removed, names updated, inserts added.
 
     An update sets ``product_name`` to the body's ``name`` (null included) when
     the key is present; the last applied such update of a key wins.  Inserts
     get a null key and take name, description and price from their body.
     """
-    applied = judged.filter(F.col("status") == "applied")
+    applied = assessed.filter(F.col("status") == "applied")
     order = _order("received_at", "change_id")
     deleted = applied.filter(F.col("op") == "delete").select(key)
     fields = F.from_json(F.col("body"), "map<string,string>")

@@ -164,9 +164,9 @@ def load_vectors(candidates: DataFrame, table_dir: str, rejects_dir: str, dim: i
     """
     spark = candidates.sparkSession
     reason = V.vector_rejects_reason(F.col("has_product"), F.col("product_name"), F.col("vector"), dim)
-    judged = candidates.withColumn("reason", reason)
-    judged.filter(F.col("reason").isNotNull()).select("product_id", "reason").write.mode("append").parquet(rejects_dir)
-    accepted = judged.filter(F.col("reason").isNull()).select(
+    assessed = candidates.withColumn("reason", reason)
+    assessed.filter(F.col("reason").isNotNull()).select("product_id", "reason").write.mode("append").parquet(rejects_dir)
+    accepted = assessed.filter(F.col("reason").isNull()).select(
         "product_id", "product_name", A.as_doubles(F.col("vector")).alias("vector")
     )
     try:
