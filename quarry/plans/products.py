@@ -74,6 +74,14 @@ def catalog_rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CATALOG_ROWS_TO_JSON_SQL = """
+SELECT product_id,
+       CAST(json_object('name', product_name, 'description', product_description, 'price', product_price) AS VARCHAR)
+       AS json
+FROM product_catalog
+"""
+
+
 # -- user functions and words ---------------------------------------------------------------------
 
 def product_price_udf_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +245,15 @@ def embedding_elementwise(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EMBEDDING_ELEMENTWISE_SQL = """
+WITH v AS (SELECT product_id, CAST(vector AS DOUBLE[]) AS v FROM product_embeddings WHERE len(vector) = 16),
+b AS (SELECT v AS b FROM v ORDER BY product_id LIMIT 1)
+SELECT product_id, list_transform(range(16), lambda i: v[i + 1] + i) AS shifted,
+       list_transform(range(16), lambda i: CASE WHEN b[i + 1] = 0 THEN NULL ELSE v[i + 1] / b[i + 1] END) AS ratio
+FROM v, b
+"""
+
+
 def embedding_axis_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums of the vector matrix per row (product), per element position and overall."""
     vecs = embeddings(spark, data_dir).filter(F.col("vector").isNotNull()).select("product_id", "vector")

@@ -25,6 +25,8 @@ SQL_CHECKED = [
     (p.product_nearest_search, p.PRODUCT_NEAREST_SEARCH_SQL),
     (p.embedding_axis_sums, p.EMBEDDING_AXIS_SUMS_SQL),
     (p.embedding_heatmap_cells, p.EMBEDDING_HEATMAP_CELLS_SQL),
+    (p.embedding_elementwise, p.EMBEDDING_ELEMENTWISE_SQL),
+    (p.catalog_rows_to_json, p.CATALOG_ROWS_TO_JSON_SQL),
 ]
 
 
