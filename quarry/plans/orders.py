@@ -105,6 +105,23 @@ def order_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.table_profile(orders(spark, data_dir))
 
 
+# Column names and Spark types of the order table, in table order.
+ORDER_COLUMNS = [
+    ("row_id", "bigint"), ("order_id", "string"), ("line_no", "int"), ("order_ts", "timestamp"),
+    ("ship_mode", "string"), ("customer_id", "string"), ("segment", "string"), ("region", "string"),
+    ("state", "string"), ("city", "string"), ("product_id", "bigint"), ("category", "string"),
+    ("sub_category", "string"), ("quantity", "int"), ("discount", "double"), ("sales", "double"),
+    ("profit", "double"), ("loaded_at", "timestamp"),
+]
+
+ORDER_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS ordinal, '{name}' AS column_name, '{dtype}' AS data_type, "
+    f"count({name}) AS non_null, count(*) AS n_rows, CAST({len(ORDER_COLUMNS)} AS INTEGER) AS n_columns "
+    f"FROM store_orders"
+    for i, (name, dtype) in enumerate(ORDER_COLUMNS)
+)
+
+
 def order_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample deviation, min, quartiles and max of each numeric order column."""
     return agg.describe_numeric(orders(spark, data_dir), NUMERIC_ORDER_COLUMNS)

@@ -29,6 +29,7 @@ SQL_CHECKED = [
     (q.segment_fill_missing, q.SEGMENT_FILL_MISSING_SQL),
     (q.order_distinct_rows, q.ORDER_DISTINCT_ROWS_SQL),
     (q.lookup_table_from_rows, q.LOOKUP_TABLE_FROM_ROWS_SQL),
+    (q.order_table_profile, q.ORDER_TABLE_PROFILE_SQL),
 ]
 
 
