@@ -71,6 +71,21 @@ def quote_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUOTE_PRICE_LOOKUP_SQL = """
+WITH r AS (SELECT response_id, TRY_CAST(body AS JSON) AS j FROM api_responses
+           WHERE status = 200 AND contains(url, '/quotes')),
+o AS (SELECT response_id, j->'prices' AS p FROM r WHERE json_type(j) = 'OBJECT'),
+k AS (SELECT response_id, p, CASE WHEN p IS NULL THEN NULL ELSE json_keys(p) END AS ks FROM o)
+SELECT response_id, CAST(p->>'NVK' AS DOUBLE) AS nvk,
+       CASE WHEN list_contains(ks, 'ALT') THEN CAST(p->>'ALT' AS DOUBLE) ELSE 0.0 END AS alt_or_zero,
+       list_sort(ks) AS symbols,
+       map_from_entries(list_append(
+           list_transform(list_filter(ks, lambda x: x <> 'NVK'), lambda x: (x, CAST(p->>x AS DOUBLE))),
+           ('NVK', CAST(1.0 AS DOUBLE)))) AS with_override
+FROM k
+"""
+
+
 def order_amount_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's name-to-amount object summed, with the total as a JSON object."""
     src = responses(spark, data_dir).filter(

@@ -18,6 +18,7 @@ SQL_CHECKED = [
     (r.api_employee_records_ingest, r.API_EMPLOYEE_RECORDS_INGEST_SQL),
     (r.api_price_quote_ingest, r.API_PRICE_QUOTE_INGEST_SQL),
     (r.order_amount_total, r.ORDER_AMOUNT_TOTAL_SQL),
+    (r.quote_price_lookup, r.QUOTE_PRICE_LOOKUP_SQL),
     (c.product_change_status, c.PRODUCT_CHANGE_STATUS_SQL),
     (c.change_body_validate, c.CHANGE_BODY_VALIDATE_SQL),
     (c.task_sheet_complete_rule, c.TASK_SHEET_COMPLETE_RULE_SQL),
