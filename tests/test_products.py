@@ -142,3 +142,38 @@ def test_semantic_search_returns_k_per_query(spark, odd):
     got = p.description_semantic_search(spark, odd, k=3, dim=32)
     counts = got.groupBy("query_text").count().collect()
     assert counts and all(c["count"] == 3 for c in counts)
+
+
+def _python_tfidf(texts: dict, k: int) -> dict:
+    import re
+    from collections import Counter
+
+    term = re.compile(r"[^\W]{2,}")
+    counts = {key: Counter(term.findall(t.lower())) if t is not None else Counter() for key, t in texts.items()}
+    total, df = Counter(), Counter()
+    for c in counts.values():
+        total.update(c)
+        df.update(set(c))
+    vocab = sorted(sorted(total, key=lambda t: (-total[t], t))[:k])
+    n = len(texts)
+    out = {}
+    for key, c in counts.items():
+        w = np.array([c[t] * (math.log((1 + n) / (1 + df[t])) + 1) for t in vocab] + [0.0] * (k - len(vocab)))
+        norm = np.linalg.norm(w)
+        out[key] = (w / norm if norm > 0 else w).tolist()
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_product_vectors_equal_a_python_version(spark, data_root, folder):
+    src = spark.read.parquet(f"{data_root}/{folder}/product_catalog.parquet").toPandas()
+    names = _python_tfidf(dict(zip(src.product_id, src.product_name)), 2)
+    descs = _python_tfidf(dict(zip(src.product_id, [None if pd.isna(d) else d for d in src.product_description])), 2)
+    prices = src.product_price.dropna()
+    lo, hi = prices.min(), prices.max()
+    got = {r.product_id: r.vector for r in p.build_product_vectors(spark.read.parquet(
+        f"{data_root}/{folder}/product_catalog.parquet")).collect()}
+    assert len(got) == len(src)
+    for pid, price in zip(src.product_id, src.product_price):
+        scaled = 0.0 if pd.isna(price) or hi == lo else (price - lo) / (hi - lo)
+        assert np.allclose(got[pid], names[pid] + descs[pid] + [scaled], atol=1e-9)
