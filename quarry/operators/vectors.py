@@ -175,14 +175,17 @@ def nearest_neighbours(
         F.col(item_key).cast("long").alias("__i"), as_doubles(F.col(item_vec)).alias("__xv")
     )
     ship_package(spark)
-    n_items = x.count()
-    item_bytes = n_items * (dim * 8 + 16)
     qtype = dict(queries.dtypes)[query_key]
     cand_schema = f"__q {qtype}, __i long, __d double, __k int"
-    if item_bytes <= max_broadcast_bytes:
-        cands = _broadcast_search(spark, q, x, cand_schema)
+    # Fetch at most one row past the byte budget: the same pass proves the
+    # size bound and, when it holds, yields the vectors to broadcast.
+    max_rows = max_broadcast_bytes // (dim * 8 + 16)
+    head = x.limit(max_rows + 1).toArrow()
+    if head.num_rows <= max_rows:
+        cands = _broadcast_search(spark, q, head, cand_schema)
     else:
-        cands = _blocked_search(q, x, cand_schema, n_blocks=math.ceil(item_bytes / block_bytes))
+        n_items = x.count()
+        cands = _blocked_search(q, x, cand_schema, n_blocks=math.ceil(n_items * (dim * 8 + 16) / block_bytes))
     w = Window.partitionBy("__q").orderBy(F.col("__d").asc(), F.col("__i").asc())
     # At most k candidates per query and block reach this window.
     ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("__k"))
@@ -194,11 +197,10 @@ def nearest_neighbours(
     )
 
 
-def _broadcast_search(spark, q: DataFrame, x: DataFrame, schema: str) -> DataFrame:
+def _broadcast_search(spark, q: DataFrame, table, schema: str) -> DataFrame:
+    """Compare every query batch with the whole (size-checked) Arrow table of vectors."""
     import numpy as np
 
-    # The size was checked by the caller; Arrow keeps the driver copy compact.
-    table = x.toArrow()
     ids = table.column("__i").to_numpy()
     vec = table.column("__xv").combine_chunks()
     dim = len(vec[0]) if len(vec) else 0
