@@ -33,9 +33,13 @@ def connection(spark: SparkSession) -> tuple[str, dict[str, str]]:
         return url, props
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {_PREFIX}url (and user, password, driver) to the warehouse database")
-    folder = scratch_dir(spark, "derby")
-    path = folder[len("file:"):] if folder.startswith("file:") else folder
-    return f"jdbc:derby:{path}/db;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_DATABASES:
+        # One embedded database per application: booting one costs about a second.
+        folder = scratch_dir(spark, "derby")
+        path = folder[len("file:"):] if folder.startswith("file:") else folder
+        _LOCAL_DATABASES[app] = f"jdbc:derby:{path}/db;create=true"
+    return _LOCAL_DATABASES[app], {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
 def _props(props: Mapping[str, str], batch_size: int | None = None, connections: int | None = None) -> dict[str, str]:

@@ -51,3 +51,20 @@ def test_null_member_is_its_own_group(spark):
     assert got[("all", None)] == (3, 2, 3.0)
     assert got[("category", None)] == (1, 1, 2.0) and got[("segment", None)] == (1, 1, 1.0)
     assert got[("segment", "s")] == (2, 1, 2.0)
+
+
+def test_publish_from_csv(spark, tmp_path):
+    csv = tmp_path / "sales.csv"
+    # Made-up order lines for the test, including a missing sales value and a missing segment.
+    csv.write_text("category,segment,region,sales\nFurniture,Consumer,West,10.5\nFurniture,,East,\n"
+                   "Technology,Consumer,West,4.5\n", encoding="utf-8")
+    url, props = jdbc.connection(spark)
+    tables = sales.publish_from_csv(spark, str(csv), "category STRING, segment STRING, region STRING, sales DOUBLE")
+    rows = {}
+    for dim, table in tables.items():
+        for r in jdbc.read_table(spark, url, table, props).collect():
+            d = r.asDict()
+            rows[(d.get("dimension") or d.get("DIMENSION"), d.get("member") or d.get("MEMBER"))] = d
+    assert rows[("all", None)]["n_lines"] == 3 and rows[("all", None)]["total_sales"] == 15.0
+    assert rows[("segment", None)]["n_sales"] == 0 and rows[("segment", None)]["total_sales"] is None
+    assert rows[("category", "Furniture")]["average_sales"] == 10.5
