@@ -135,3 +135,13 @@ def test_short_vocabulary_is_padded(spark):
 def test_positional_rename(spark):
     df = spark.createDataFrame([(1, "a")], "x int, y string")
     assert clean.rename_positional(df, ["id", "name"]).columns == ["id", "name"]
+
+
+def test_command_line_runs_a_job(spark, odd, tmp_path):
+    from quarry.__main__ import main, resolve
+    from quarry.plans import orders
+
+    assert resolve("plans.orders.customer_sales_sum") is orders.customer_sales_sum
+    out = str(tmp_path / "sums")
+    main(["plans.orders.customer_sales_sum", odd, "--out", out])
+    assert spark.read.parquet(out).count() == orders.customer_sales_sum(spark, odd).count()
