@@ -24,7 +24,9 @@ from quarry.workspace import read_table, scratch_dir
 CATALOG = "product_catalog"
 EMBEDDINGS = "product_embeddings"
 VECTOR_DIM = 16
-WORD_PATTERN = r"(?U)\S+"
+# Runs of characters that are not white space: Unicode white space (no-break space included)
+# and the four information separators U+001C-U+001F, as str.split() treats them.
+WORD_PATTERN = r"(?U)[^\s\x1c-\x1f]+"
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

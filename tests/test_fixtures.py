@@ -145,3 +145,12 @@ def test_command_line_runs_a_job(spark, odd, tmp_path):
     out = str(tmp_path / "sums")
     main(["plans.orders.customer_sales_sum", odd, "--out", out])
     assert spark.read.parquet(out).count() == orders.customer_sales_sum(spark, odd).count()
+
+
+def test_words_split_like_python(spark):
+    from quarry.plans.products import words
+
+    texts = ["a b", " lead  trail ", "x\x1cy", "tab\tand\nnewline", "", None, "zero​width"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.w for r in df.select(words(F.col("t")).alias("w")).collect()]
+    assert got == [t.split() if t is not None else [] for t in texts]
