@@ -64,7 +64,7 @@ def words_table_function():
     """
     from pyspark.sql.functions import udtf
 
-    @udtf(returnType="position int, word string")
+    @udtf(returnType="position int, word string", useArrow=True)
     class Words:
         def eval(self, text: str | None):
             if text is None:
