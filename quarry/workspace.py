@@ -14,26 +14,26 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; set one only in local mode when unset."""
-    root = spark.conf.get(_CONF_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder; a temporary one only in local mode when none is set.
+
+    ``spark.checkpoint.dir`` is fixed when the session starts, so an unset
+    folder is given to the running context with ``setCheckpointDir``.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(_CONF_KEY, None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{_CONF_KEY} is not set; point it at a folder shared by all executors"
-            )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{_CONF_KEY} is not set; point it at a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-        spark.conf.set(_CONF_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
@@ -73,7 +73,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     unlike a cached or locally checkpointed frame.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Keep the rows while they are written, so the checkpoint does not compute them twice.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 _SHIPPED: set[str] = set()
