@@ -132,6 +132,7 @@ def exact_quantiles(
     final_size: int = 2_000_000,
     max_rounds: int = 5,
     sort_below: int = 50_000_000,
+    max_group_size: int | None = None,
 ) -> DataFrame:
     """Linear-interpolation quantiles (position p * (n - 1) from 0) per group, exactly.
 
@@ -151,7 +152,10 @@ def exact_quantiles(
     vals = long_df.select(F.col(group).alias("__g"), F.col(value).cast("double").alias("__v")).filter(
         F.col("__v").isNotNull()
     )
-    largest = vals.groupBy("__g").agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
+    # A caller that knows an upper bound on group sizes (a table's row count) saves this pass.
+    largest = max_group_size
+    if largest is None:
+        largest = vals.groupBy("__g").agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
     if largest is None or largest <= sort_below:
         return exact_quantiles_by_sort(long_df, group, value, probs, names, num_partitions)
     wanted = vals.groupBy("__g").agg(F.count(F.lit(1)).alias("__n")).select(
@@ -343,9 +347,11 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("max"),
     )
     # The unpivoted rows number at most rows x columns; the source count is a metadata read.
+    rows = df.count()
     ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                 -(-df.count() * len(columns) // ROWS_PER_RANGE))
-    qs = exact_quantiles(long_df, "column_name", "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], ranges)
+                 -(-rows * len(columns) // ROWS_PER_RANGE))
+    qs = exact_quantiles(long_df, "column_name", "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], ranges,
+                         max_group_size=rows)
     out = stats.join(qs, on="column_name", how="left")
     std = F.when(F.col("count") >= 2, F.col("std"))
     return out.select(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregate import exact_quantiles, to_long
-from quarry.operators.order import range_partitions, with_position
+from quarry.operators.order import ROWS_PER_RANGE, with_position
 
 
 def box_stats(df: DataFrame, column: str) -> DataFrame:
@@ -26,7 +26,9 @@ def box_stats(df: DataFrame, column: str) -> DataFrame:
     scalar subquery attached to every row by a projection.
     """
     vals = df.select(F.lit(column).alias("__g"), F.col(column).cast("double").alias("__v"))
-    qs = exact_quantiles(vals, "__g", "__v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], range_partitions(df))
+    rows = df.count()
+    ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_RANGE))
+    qs = exact_quantiles(vals, "__g", "__v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], ranges, max_group_size=rows)
     # An empty column gives no quantile row; the scalar is then null.
     with_q = df.select(F.col(column).alias("__x"), qs.select(F.struct("q1", "median", "q3")).scalar().alias("__q"))
     x, q1, q3 = F.col("__x"), F.col("__q.q1"), F.col("__q.q3")
