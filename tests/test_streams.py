@@ -101,3 +101,71 @@ def test_table_stored_as_a_folder(spark, odd, tmp_path):
     feed.repartition(3).write.parquet(f"{data_dir}/supplier_feed.parquet")
     got = st.supplier_stream_to_parquet(spark, data_dir)
     assert got.count() == feed.count() and got.exceptAll(feed).count() == 0
+
+
+def test_revenue_restart_counts_each_document_once(spark, odd, tmp_path):
+    from quarry.plans.pos import revenue_by_item
+
+    docs = spark.read.parquet(f"{odd}/pos_documents.parquet")
+    folder, ck, out = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out")
+    first = docs.filter(F.col("sold_at") < "2024-01-01")
+    _write_parts(first, folder, 2, "doc_id")
+
+    def run():
+        stream = sources.parquet_stream(spark, folder, docs.schema)
+        runner.run_available(revenue_by_item(stream), ck, sink="foreachBatch", output_mode="complete",
+                             foreach_batch=runner.overwrite_each_batch(out))
+
+    run()
+    run()
+    _write_parts(docs.filter(F.col("sold_at") >= "2024-01-01"), folder, 3, "doc_id")
+    run()
+    assert_same_rows(spark.read.parquet(out), revenue_by_item(docs).toPandas())
+
+
+def test_clean_lines_restart_writes_each_line_once(spark, odd, tmp_path):
+    lines = spark.read.parquet(f"{odd}/rating_lines.parquet").select("line_id", "value")
+    folder, ck = str(tmp_path / "in"), str(tmp_path / "ck")
+    text, records = str(tmp_path / "text"), str(tmp_path / "records")
+    _write_parts(lines.filter(F.col("line_id") % 2 == 0), folder, 2, "line_id")
+
+    def run():
+        stream = sources.parquet_stream(spark, folder, lines.schema)
+        runner.run_available(stream, ck, sink="foreachBatch", foreach_batch=st.clean_lines_to_text(stream, text, records))
+
+    run()
+    _write_parts(lines.filter(F.col("line_id") % 2 == 1), folder, 2, "line_id")
+    run()
+    run()
+    got = spark.read.parquet(records).select("line_id", "value")
+    assert got.count() == lines.count()
+    assert got.exceptAll(Q.plus_to_space(lines)).count() == 0
+    assert spark.read.text(text).count() == lines.count()
+
+
+def test_csv_dividends_one_file_per_batch_with_restart(spark, odd, tmp_path):
+    feed = spark.read.parquet(f"{odd}/supplier_feed.parquet")
+    folder, ck, out = str(tmp_path / "csv"), str(tmp_path / "ck"), str(tmp_path / "out")
+    opts = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    names = sorted(r[0] for r in feed.select("file_name").distinct().collect())
+
+    def deliver(batch):
+        for name in batch:
+            feed.filter(F.col("file_name") == name).coalesce(1).write.mode("append").options(**opts).csv(folder)
+
+    def run():
+        stream = sources.csv_stream(spark, folder, feed.schema, header=True, max_files_per_trigger=1)
+        q = runner.run_available(Q.supplier_dividends(stream, "feed_for_dividends"), ck, sink="parquet", path=out)
+        return q
+
+    deliver(names[: max(1, len(names) // 2)])
+    run()
+    deliver(names[max(1, len(names) // 2):])
+    q = run()
+    got = spark.read.parquet(out)
+    assert got.count() == feed.count()
+    assert got.select("feed_row_id").distinct().count() == feed.count()
+    assert all(p["numInputRows"] <= 500 for p in q.recentProgress)
+    ratio = got.join(feed, "feed_row_id").filter(F.col("share_price").isNotNull()).select(
+        (F.col("dividend") - F.col("share_price").cast("double") * 0.2).alias("d")).agg(F.max(F.abs("d"))).first()[0]
+    assert ratio is None or ratio < 1e-9
