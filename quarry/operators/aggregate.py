@@ -121,6 +121,9 @@ def to_long(df: DataFrame, columns: Sequence[str], key_cols: Sequence[str] = ())
     ).select(*key_cols, "__cell.column_name", "__cell.value")
 
 
+MAX_BRACKETS = 1_000_000
+
+
 def exact_quantiles(
     long_df: DataFrame,
     group: str,
@@ -138,10 +141,11 @@ def exact_quantiles(
 
     Groups of up to ``sort_below`` values are ranked by a distributed sort
     (``exact_quantiles_by_sort``).  Beyond that, shuffling every value costs
-    more than a few scans, and the order statistics are found by narrowing.  Each round is one scan with partial aggregates: for every group
-    and wanted quantile it counts exactly how many values lie below the
-    current bracket and inside it, and takes an approximate percentile grid
-    of the values inside.  The next bracket is cut from that grid around the
+    more than a few scans, and the order statistics are found by narrowing.
+    Each round is one scan with partial aggregates: for every group and
+    wanted quantile it counts exactly how many values lie below the current
+    bracket and inside it, and takes an approximate percentile grid of the
+    values inside.  The next bracket is cut from that grid around the
     wanted rank, so it shrinks about ``grid / 4`` times per round.  Once every
     bracket holds at most ``final_size`` values, the distinct values inside
     are counted and the exact ranks read off their running counts.  Hot
@@ -168,7 +172,10 @@ def exact_quantiles(
     ).select("__g", "__n", "__q", "__pos", F.floor("__pos").alias("__r0"), F.ceil("__pos").alias("__r1"))
     # One row per group and quantile, kept so later rounds do not recount.
     wanted = cut_lineage(wanted)
-    sizes = wanted.agg(F.max("__n")).first()
+    sizes = wanted.agg(F.max("__n"), F.count(F.lit(1))).first()
+    if sizes is not None and sizes[1] > MAX_BRACKETS:
+        # The bracket table is broadcast each round; past this size it has no proven bound.
+        return exact_quantiles_by_sort(long_df, group, value, probs, names, num_partitions)
     if sizes is None or sizes[0] is None:
         # No group has a value: no rows, as when there is nothing to rank.
         return _pivot_quantiles(wanted.select("__g", "__q", F.lit(None).cast("double").alias("__val")), group, names)
@@ -183,7 +190,7 @@ def exact_quantiles(
         inside = (F.col("__lo").isNull() | (F.col("__v") >= F.col("__lo"))) & (
             F.col("__hi").isNull() | (F.col("__v") <= F.col("__hi"))
         )
-        # One row per group and quantile: small enough to broadcast whenever groups are few.
+        # One row per group and quantile, at most MAX_BRACKETS rows.
         joined = vals.join(F.broadcast(brackets), "__g")
         stats = joined.groupBy("__g", "__q", "__pos", "__r0", "__r1", "__lo", "__hi").agg(
             F.count(F.when(F.col("__lo").isNotNull() & (F.col("__v") < F.col("__lo")), F.lit(1))).alias("__below"),
@@ -217,7 +224,7 @@ def exact_quantiles(
 
 
 def _resolve_whole_groups(vals: DataFrame, wanted: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
-    """Exact order statistics when every group holds at most a few hundred thousand values.
+    """Exact order statistics when every group holds few enough values to count them all.
 
     Each group's distinct values are counted (hot values collapse to one pair),
     running counts give the ranks each value covers, and one aggregate per
