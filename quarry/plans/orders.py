@@ -386,3 +386,44 @@ def lookup_table_from_rows(
 LOOKUP_TABLE_FROM_ROWS_SQL = """
 SELECT DISTINCT region, CAST(NULL AS VARCHAR) AS manager FROM store_orders
 """
+
+
+# -- load quality ---------------------------------------------------------------------------------
+
+def order_late_arrivals(spark: SparkSession, data_dir: str, min_delay_hours: float = 24.0) -> DataFrame:
+    """Order lines loaded at least ``min_delay_hours`` after they were ordered, with the delay.
+
+    Late lines are why file order is not order time; this lists them for the
+    loading team.  The delay is in hours; rows loaded twice appear twice.
+    """
+    src = orders(spark, data_dir).select("row_id", "order_ts", "loaded_at")
+    delay = (F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("order_ts"))) / F.lit(3_600_000_000.0)
+    return src.select("row_id", "order_ts", "loaded_at", delay.alias("delay_hours")).filter(
+        F.col("delay_hours") >= min_delay_hours
+    )
+
+
+ORDER_LATE_ARRIVALS_SQL = """
+SELECT row_id, order_ts, loaded_at, (epoch_us(loaded_at) - epoch_us(order_ts)) / 3600000000.0 AS delay_hours
+FROM store_orders WHERE (epoch_us(loaded_at) - epoch_us(order_ts)) / 3600000000.0 >= 24
+"""
+
+
+def segment_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines per segment after trimming and case-folding, with how many spellings each had.
+
+    The raw segment column carries case and space variants ("consumer",
+    " Home Office"); this shows what cleaning them merges.  Missing segments
+    form their own row.
+    """
+    src = orders(spark, data_dir).select("segment")
+    cleaned = F.lower(F.trim(F.col("segment")))
+    return src.groupBy(cleaned.alias("segment_clean")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct(F.col("segment")).alias("n_spellings")
+    )
+
+
+SEGMENT_VARIANT_COUNTS_SQL = """
+SELECT lower(trim(segment)) AS segment_clean, count(*) AS n_lines, count(DISTINCT segment) AS n_spellings
+FROM store_orders GROUP BY lower(trim(segment))
+"""

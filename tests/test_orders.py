@@ -30,6 +30,8 @@ SQL_CHECKED = [
     (q.order_distinct_rows, q.ORDER_DISTINCT_ROWS_SQL),
     (q.lookup_table_from_rows, q.LOOKUP_TABLE_FROM_ROWS_SQL),
     (q.order_table_profile, q.ORDER_TABLE_PROFILE_SQL),
+    (q.order_late_arrivals, q.ORDER_LATE_ARRIVALS_SQL),
+    (q.segment_variant_counts, q.SEGMENT_VARIANT_COUNTS_SQL),
 ]
 
 
