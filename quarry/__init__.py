@@ -11,6 +11,10 @@ The package is organised the way a data team reads it:
 * ``streaming`` - Structured Streaming sources, stateful queries and a runner.
 * ``plans``     - the named jobs, each a function of ``(spark, data_dir)`` that
                   reads the tables it needs and returns a DataFrame.
+* ``workspace`` - fresh scratch folders under the cluster's checkpoint folder.
+* ``session``   - suggested session settings for large inputs.
+
+``python -m quarry <module>.<job> <data_dir>`` runs one job from a shell.
 
 Everything is expressed with Spark's own operators so that Catalyst plans it and
 the work spreads over the cluster; Python runs inside tasks only where a parser

@@ -25,6 +25,7 @@ def resolve(path: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="quarry", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module path of the job under quarry, e.g. plans.sales.sales_summary_publish")
     parser.add_argument("data_dir", help="folder holding one Parquet table per name")

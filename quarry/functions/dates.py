@@ -14,10 +14,12 @@ def parse_local_datetime(text: Column) -> Column:
 
 
 def day_text(ts: Column) -> Column:
+    """The date as day/month/year text."""
     return F.date_format(ts, "dd/MM/yyyy")
 
 
 def time_text(ts: Column) -> Column:
+    """The time of day as 24-hour text."""
     return F.date_format(ts, "HH:mm:ss")
 
 

@@ -17,6 +17,7 @@ def lookup_or(m: Column, key: str, default) -> Column:
 
 
 def sorted_keys(m: Column) -> Column:
+    """The map's keys in ascending order."""
     return F.array_sort(F.map_keys(m))
 
 

@@ -12,14 +12,17 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 
 def square(c: Column) -> Column:
+    """The value times itself, as a 64-bit integer."""
     return c.cast("long") * c.cast("long")
 
 
 def power(c: Column, p: float) -> Column:
+    """The value to the power ``p``, as double."""
     return F.pow(c.cast("double"), F.lit(p))
 
 
 def round_half_even(c: Column, scale: int) -> Column:
+    """Rounded to ``scale`` decimals, ties to the even digit."""
     return F.bround(c, scale)
 
 

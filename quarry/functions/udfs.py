@@ -76,5 +76,6 @@ def words_table_function():
 
 
 def register_words_function(spark: SparkSession, name: str = "words") -> None:
+    """Register the words table function for SQL under ``name``."""
     ship_package(spark)
     spark.udtf.register(name, words_table_function())

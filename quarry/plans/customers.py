@@ -14,6 +14,7 @@ CUSTOMERS = "customer_accounts"
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer accounts table."""
     return read_table(spark, data_dir, CUSTOMERS)
 
 

@@ -24,6 +24,7 @@ NUMERIC_ORDER_COLUMNS = ("row_id", "line_no", "product_id", "quantity", "discoun
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines table."""
     return read_table(spark, data_dir, ORDERS)
 
 

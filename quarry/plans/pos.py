@@ -19,6 +19,7 @@ DAY_2024_04_04 = (datetime(2024, 4, 4, tzinfo=timezone.utc), datetime(2024, 4, 5
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The point-of-sale documents table."""
     return read_table(spark, data_dir, DOCS)
 
 

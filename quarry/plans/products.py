@@ -30,10 +30,12 @@ WORD_PATTERN = r"(?U)[^\s\x1c-\x1f]+"
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalogue table."""
     return read_table(spark, data_dir, CATALOG)
 
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored product vectors."""
     return read_table(spark, data_dir, EMBEDDINGS)
 
 

@@ -13,6 +13,7 @@ LINES = "rating_lines"
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating log lines."""
     return read_table(spark, data_dir, LINES)
 
 

@@ -14,6 +14,7 @@ RESPONSES = "api_responses"
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored API responses."""
     return read_table(spark, data_dir, RESPONSES)
 
 
@@ -38,6 +39,7 @@ FROM e
 
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful price-quote responses."""
     src = responses(spark, data_dir)
     return src.filter((F.col("status") == 200) & F.col("url").contains("/quotes"))
 

@@ -15,6 +15,7 @@ SUPPLIER_QUERY = "select SUPPLIER_CONTACT, company, Email from supplier where sh
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplier feed table."""
     return read_table(spark, data_dir, FEED)
 
 

@@ -33,5 +33,6 @@ def scale_settings(input_bytes: int, target_partition_bytes: int = TARGET_PARTIT
 
 
 def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set each setting on the running session (only runtime-changeable SQL settings)."""
     for k, v in settings.items():
         spark.conf.set(k, v)

@@ -60,6 +60,7 @@ def url_path(url: Column) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
+    """The text parses as a JSON object."""
     return F.json_object_keys(body).isNotNull()
 
 

@@ -22,6 +22,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 
 
 class Element:
+    """A parsed HTML element: tag, attributes, and children (elements and text)."""
+
     __slots__ = ("tag", "attrs", "children", "parent")
 
     def __init__(self, tag: str, attrs: dict[str, str | None], parent: Element | None):
@@ -96,6 +98,7 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(html: str) -> Element:
+    """The element tree of one page (an empty tree for empty text)."""
     builder = _TreeBuilder()
     builder.feed(html or "")
     builder.close()
