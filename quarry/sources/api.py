@@ -24,6 +24,29 @@ QUOTE_SCHEMA = "struct<currency:string,asof:string,prices:map<string,double>>"
 Fetcher = Callable[[str], tuple[int, str]]
 
 
+def http_fetcher(headers: dict[str, str] | None = None, timeout_s: float = 30.0) -> Fetcher:
+    """A fetcher for ``fetch_and_store`` built on the standard library: GET with optional headers.
+
+    An HTTP error status comes back as ``(status, body)`` like any answer, so
+    404s and 500s are stored and reported rather than failing the task.
+    """
+    sent = dict(headers or {})
+
+    def fetch(url: str) -> tuple[int, str]:
+        import urllib.error
+        import urllib.request
+
+        request = urllib.request.Request(url, headers=sent, method="GET")
+        try:
+            with urllib.request.urlopen(request, timeout=timeout_s) as response:
+                status = getattr(response, "status", None) or 200
+                return int(status), response.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as err:
+            return int(err.code), err.read().decode("utf-8", errors="replace")
+
+    return fetch
+
+
 def fetch_and_store(urls: DataFrame, fetcher: Fetcher, out_dir: str) -> DataFrame:
     """Call ``fetcher(url) -> (status, body)`` for every url and store the responses.
 

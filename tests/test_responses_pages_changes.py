@@ -178,3 +178,17 @@ def test_page_jobs_run_on_the_tables(spark, odd):
     cells = pg.web_table_extract(spark, odd)
     assert cells.count() > 0
     assert cells.select("page_id", "table_no", "row_no", "column").distinct().count() == cells.count()
+
+
+def test_standard_fetcher_stores_bodies(spark, tmp_path):
+    # A made-up employee list served from a local file for the test.
+    body = json.dumps([{"id": 7, "name": "Ana", "dept": "Ops", "salary": 10.5, "manager_id": None}])
+    page = tmp_path / "employees"
+    page.write_text(body, encoding="utf-8")
+    urls = spark.createDataFrame([(page.as_uri(),), ((tmp_path / "absent").as_uri(),)], "url string")
+    stored = api.fetch_and_store(urls, api.http_fetcher({"Accept": "application/json"}), str(tmp_path / "bodies"))
+    rows = {r.url: r for r in stored.collect()}
+    assert rows[page.as_uri()].status == 200 and json.loads(rows[page.as_uri()].body)[0]["id"] == 7
+    assert rows[(tmp_path / "absent").as_uri()].status == 0
+    records, _ = api.employee_records(stored.withColumn("response_id", F.monotonically_increasing_id()))
+    assert [(r.id, r.name, r.manager_id) for r in records.collect()] == [(7, "Ana", None)]
