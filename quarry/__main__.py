@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quarry", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module path of the job under quarry, e.g. plans.sales.sales_summary_publish")
     parser.add_argument("data_dir", help="folder holding one Parquet table per name")
-    parser.add_argument("--out", help="write the result here (overwrite)")
+    parser.add_argument("--out", help="write the result to this folder, which must not exist yet")
     parser.add_argument("--format", default="parquet", help="output format for --out (parquet, csv, json)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"quarry {args.job}").getOrCreate()
     result = resolve(args.job)(spark, args.data_dir)
     if args.out:
-        writer = result.write.mode("overwrite").format(args.format)
+        writer = result.write.mode("errorifexists").format(args.format)
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.save(args.out)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions import strings as S
 from quarry.operators import charts, clean
 from quarry.sources import files, generate
-from quarry.workspace import read_table, scratch_dir
+from quarry.workspace import output_mode, read_table, scratch_dir
 
 CUSTOMERS = "customer_accounts"
 
@@ -148,7 +148,7 @@ def customer_active_export(spark: SparkSession, data_dir: str, out_dir: str | No
     """Clean the customer export, write it as CSV with a header, and return the file read back."""
     src = customers(spark, data_dir)
     out = out_dir or scratch_dir(spark, "active-customers")
-    files.write_csv(clean_active_customers(src), out)
+    files.write_csv(clean_active_customers(src), out, mode=output_mode(out_dir is not None))
     return files.read_csv_declared(spark, out, src.schema)
 
 

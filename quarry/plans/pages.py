@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources import files, html
-from quarry.workspace import read_table, scratch_dir
+from quarry.workspace import output_mode, read_table, scratch_dir
 
 PAGES = "web_pages"
 CARD_CSV_COLUMNS = ["theme", "url", "img", "lines", "author"]
@@ -18,7 +18,8 @@ def web_card_extract(spark: SparkSession, data_dir: str, csv_dir: str | None = N
     # Parse once: stage the records, then write the CSV and return from the stage.
     html.extract_cards(pages).write.mode("overwrite").parquet(stage)
     records = spark.read.parquet(stage)
-    files.write_csv(records.select(*CARD_CSV_COLUMNS), csv_dir or scratch_dir(spark, "web-cards-csv"))
+    files.write_csv(records.select(*CARD_CSV_COLUMNS), csv_dir or scratch_dir(spark, "web-cards-csv"),
+                    mode=output_mode(csv_dir is not None))
     return records
 
 

@@ -19,7 +19,7 @@ from quarry.functions.udfs import square_as_double, vectorised
 from quarry.operators import charts, order
 from quarry.operators import vectors as V
 from quarry.sources import files, generate
-from quarry.workspace import read_table, scratch_dir
+from quarry.workspace import output_mode, read_table, scratch_dir
 
 CATALOG = "product_catalog"
 EMBEDDINGS = "product_embeddings"
@@ -128,7 +128,8 @@ def description_word_count(spark: SparkSession, data_dir: str, out_dir: str | No
     texts = catalog(spark, data_dir).select("product_description").filter(F.col("product_description").isNotNull())
     counts = word_counts(texts, "product_description")
     out = out_dir or scratch_dir(spark, "description-words")
-    files.write_text_lines(counts.select(F.concat_ws("\t", "word", F.col("count").cast("string"))), out)
+    files.write_text_lines(counts.select(F.concat_ws("\t", "word", F.col("count").cast("string"))), out,
+                           mode=output_mode(out_dir is not None))
     back = files.read_text_lines(spark, out)
     pieces = F.split(F.col("value"), "\t")
     return back.select(pieces[0].alias("word"), pieces[1].cast("long").alias("count"))
@@ -162,7 +163,7 @@ def product_vector_build(spark: SparkSession, data_dir: str, table_dir: str | No
     """Five-element product vectors written to the vector table folder and read back."""
     vecs = build_product_vectors(catalog(spark, data_dir))
     target = table_dir or scratch_dir(spark, "product-vectors")
-    vecs.write.mode("overwrite").parquet(target)
+    vecs.write.mode(output_mode(table_dir is not None)).parquet(target)
     return spark.read.parquet(target)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions import maps as M
 from quarry.functions.json_text import number_object_total, total_json
 from quarry.sources import api
-from quarry.workspace import read_table, scratch_dir
+from quarry.workspace import output_mode, read_table, scratch_dir
 
 RESPONSES = "api_responses"
 
@@ -22,7 +22,7 @@ def api_employee_records_ingest(spark: SparkSession, data_dir: str, rejects_dir:
     """Employee records from successful list responses; failed or unreadable ones go to a side table."""
     src = responses(spark, data_dir).filter(api.url_path(F.col("url")).endswith("/employees"))
     records, rejects = api.employee_records(src)
-    rejects.write.mode("overwrite").parquet(rejects_dir or scratch_dir(spark, "employee-rejects"))
+    rejects.write.mode(output_mode(rejects_dir is not None)).parquet(rejects_dir or scratch_dir(spark, "employee-rejects"))
     return records
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import celsius_to_fahrenheit
 from quarry.operators.aggregate import value_counts
 from quarry.sources import files, generate
-from quarry.workspace import read_table, scratch_dir
+from quarry.workspace import output_mode, read_table, scratch_dir
 
 FEED = "supplier_feed"
 SUPPLIER_QUERY = "select SUPPLIER_CONTACT, company, Email from supplier where share_price > 5000"
@@ -70,5 +70,5 @@ def generate_suppliers(spark: SparkSession, data_dir: str, n: int = 500, seed: i
     companies = feed(spark, data_dir).select("company").filter(F.col("company").isNotNull())
     table = generate.generate_suppliers(spark, n, companies, seed)
     target = out_dir or scratch_dir(spark, "generated-suppliers")
-    files.write_csv(table, target)
+    files.write_csv(table, target, mode=output_mode(out_dir is not None))
     return files.read_csv_declared(spark, target, table.schema)

@@ -73,7 +73,8 @@ def fetch_and_store(urls: DataFrame, fetcher: Fetcher, out_dir: str) -> DataFram
 
     ship_package(urls.sparkSession)
     schema = "url string, status int, body string, fetched_at timestamp"
-    urls.select("url").mapInPandas(fetch, schema).write.mode("overwrite").parquet(out_dir)
+    # Bodies go to a folder that must not exist yet: stored responses are never replaced.
+    urls.select("url").mapInPandas(fetch, schema).write.mode("errorifexists").parquet(out_dir)
     return urls.sparkSession.read.parquet(out_dir)
 
 

@@ -51,6 +51,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def output_mode(path_from_caller: bool) -> str:
+    """Write mode for an output folder: a folder the caller named is never replaced.
+
+    Folders this run made itself (fresh scratch folders) may be overwritten;
+    a caller's folder is written only if it does not exist yet.
+    """
+    return "errorifexists" if path_from_caller else "overwrite"
+
+
 def scratch_name(purpose: str) -> str:
     """A fresh identifier for a table or view that no other run uses."""
     return f"{purpose}_{uuid.uuid4().hex[:10]}"

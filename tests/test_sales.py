@@ -37,8 +37,8 @@ def test_summary_ignores_row_order(spark, odd):
 def test_rerun_replaces_published_tables(spark, odd, tmp_path):
     url, props = jdbc.connection(spark)
     summary = sales.summarise(spark, odd)
-    first = sales.publish_summary(summary, url, props, "rerun_check", str(tmp_path / "s1"))
-    second = sales.publish_summary(summary, url, props, "rerun_check", str(tmp_path / "s2"))
+    first = sales.publish_summary(summary, url, props, "rerun_check")
+    second = sales.publish_summary(summary, url, props, "rerun_check")
     assert first == second
     total = sum(jdbc.read_table(spark, url, t, props).count() for t in second.values())
     assert total == summary.count()
