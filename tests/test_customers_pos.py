@@ -11,7 +11,7 @@ from quarry.operators import charts
 from quarry.operators.order import with_position
 from quarry.plans import customers as c
 from quarry.plans import pos as p
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 SQL_CHECKED = [
     (c.customer_age_band, c.CUSTOMER_AGE_BAND_SQL),

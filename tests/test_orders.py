@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import orders as q
-from tests.oracle import assert_matches_sql, duckdb_result
+from tests.sql_check import assert_matches_sql, duckdb_result
 
 SQL_CHECKED = [
     (q.order_total_and_average, q.ORDER_TOTAL_AND_AVERAGE_SQL),

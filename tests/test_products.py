@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.encoders import HashingEncoder
 from quarry.operators import vectors as V
 from quarry.plans import products as p
-from tests.oracle import assert_matches_sql, duckdb_result
+from tests.sql_check import assert_matches_sql, duckdb_result
 
 SQL_CHECKED = [
     (p.product_sort_rows, p.PRODUCT_SORT_ROWS_SQL),

@@ -12,7 +12,7 @@ from quarry.plans import changes as c
 from quarry.plans import pages as pg
 from quarry.plans import responses as r
 from quarry.sources import api, html
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 SQL_CHECKED = [
     (r.api_employee_records_ingest, r.API_EMPLOYEE_RECORDS_INGEST_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.aggregate import sales_summary
 from quarry.plans import sales
 from quarry.sources import jdbc
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

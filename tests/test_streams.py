@@ -10,7 +10,7 @@ from quarry.plans import sales
 from quarry.plans import streams as st
 from quarry.streaming import queries as Q
 from quarry.streaming import runner, sources
-from tests.oracle import assert_matches_sql, assert_same_rows
+from tests.sql_check import assert_matches_sql, assert_same_rows
 
 SQL_CHECKED = [
     (st.sales_summary_stream, sales.SALES_SUMMARY_SQL),

@@ -7,7 +7,7 @@ import pytest
 from quarry.plans import databases as db
 from quarry.plans import ratings as r
 from quarry.plans import suppliers as s
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 SQL_CHECKED = [
     (s.supplier_company_value_counts, s.SUPPLIER_COMPANY_VALUE_COUNTS_SQL),
