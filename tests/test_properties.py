@@ -151,3 +151,35 @@ def test_sort_based_quantiles(spark, xs):
         return
     assert abs(got[0]["a"] - _linear_quantile(present, 0.25)) < 1e-9
     assert abs(got[0]["b"] - _linear_quantile(present, 0.5)) < 1e-9
+
+
+@SETTINGS
+@given(xs=st.lists(st.one_of(st.none(), st.sampled_from(["b", "a", "B", "a ", "Z", "é"])), max_size=60),
+       parts=st.integers(1, 5))
+def test_value_counts_order_and_positions(spark, xs, parts):
+    from collections import Counter
+
+    df = spark.createDataFrame([(x,) for x in xs] or [(None,)], "c string").repartition(parts)
+    got = sorted((r.position, r.c, r.n) for r in aggregate.value_counts(df, "c").collect())
+    counts = Counter(x for x in xs if x is not None)
+    expect = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+    assert got == [(i + 1, k, n) for i, (k, n) in enumerate(expect)]
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.sampled_from(["s", "t", None]),
+                               st.sampled_from(["r1", "r2"]), st.one_of(st.none(), st.integers(-50, 50))),
+                     max_size=60))
+def test_sales_summary_equals_python(spark, rows):
+    df = spark.createDataFrame(rows or [("x", "s", "r1", None)],
+                               "category string, segment string, region string, sales int")
+    rows = rows or [("x", "s", "r1", None)]
+    got = {(r.dimension, r.member): (r.n_lines, r.n_sales, r.total_sales) for r in aggregate.sales_summary(df).collect()}
+    expect = {}
+    for dim, idx in [("all", None), ("category", 0), ("segment", 1), ("region", 2)]:
+        for row in rows:
+            key = (dim, None if idx is None else row[idx])
+            n, ns, tot = expect.get(key, (0, 0, None))
+            s = row[3]
+            expect[key] = (n + 1, ns + (s is not None), tot if s is None else (s if tot is None else tot + s))
+    assert got == expect
