@@ -183,3 +183,41 @@ def test_sales_summary_equals_python(spark, rows):
             s = row[3]
             expect[key] = (n + 1, ns + (s is not None), tot if s is None else (s if tot is None else tot + s))
     assert got == expect
+
+
+BODIES = ['{"name": "N1"}', '{}', '{"name": null}', '{"price": 5}', '{"name": "N2", "brand": "x"}', '{"name": "N3"',
+          None, '[1]', '{"name": "Lamp", "description": "d", "price": 12}']
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(ops=st.lists(st.tuples(st.sampled_from(["insert", "update", "delete", "update"]),
+                              st.one_of(st.none(), st.integers(1, 6)), st.sampled_from(BODIES), st.integers(0, 5)),
+                    min_size=1, max_size=30))
+def test_change_requests_equal_sequential_replay(spark, ops):
+    import datetime
+
+    import pandas as pd
+
+    from quarry.operators import changes as C
+    from tests.test_responses_pages_changes import _replay
+
+    # Made-up catalogue and change requests for the test; some ids are unknown (5, 6).
+    catalog_rows = [(1, "a", "x", 1), (2, "b", None, 2), (3, None, "z", None), (4, "d", "w", 4)]
+    columns = ["product_id", "product_name", "product_description", "product_price"]
+    catalog = pd.DataFrame(catalog_rows, columns=columns, dtype=object)
+    base = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
+    rows = [(i, base + datetime.timedelta(hours=t), op, pid if op != "insert" else None, body if op != "delete" else None)
+            for i, (op, pid, body, t) in enumerate(ops)]
+    changes = spark.createDataFrame(rows, "change_id long, received_at timestamp, op string, product_id long, body string")
+    cat = spark.createDataFrame(catalog_rows,
+                                "product_id long, product_name string, product_description string, product_price int")
+    assessed = C.product_change_status(changes, cat.select("product_id"))
+    status, final = _replay(changes.toPandas(), catalog)
+    assert {r.change_id: r.status for r in assessed.collect()} == status
+    got = [tuple(r) for r in C.apply_product_changes(cat, assessed).collect()]
+
+    def norm(rs):
+        return [((None if k is None else int(k)), n, d, None if p is None or p != p else int(p)) for k, n, d, p in rs]
+
+    key = lambda t: tuple((x is None, str(x)) for x in t)
+    assert sorted(norm(got), key=key) == sorted(norm(final), key=key)
