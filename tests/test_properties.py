@@ -221,3 +221,29 @@ def test_change_requests_equal_sequential_replay(spark, ops):
 
     key = lambda t: tuple((x is None, str(x)) for x in t)
     assert sorted(norm(got), key=key) == sorted(norm(final), key=key)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.integers(0, 50), st.one_of(st.none(), st.integers(0, 9)),
+                               st.sampled_from(["a", "b", "c", None])), min_size=1, max_size=25),
+       cut=st.integers(0, 9), move=st.booleans())
+def test_table_delete_and_update_equal_python(spark, rows, cut, move):
+    from quarry.operators import tables as T
+    from quarry.workspace import scratch_name
+
+    rows = [(i, p, c) for i, (_, p, c) in enumerate(rows)]
+    schema = "id int, price int, cat string"
+    name = scratch_name("prop")
+    T.replace_partitioned(spark.createDataFrame(rows, schema), name, ["cat"])
+    T.delete_where(spark, name, F.col("price") > cut)
+    kept = [r for r in rows if not (r[1] is not None and r[1] > cut)]
+    assert sorted(tuple(r) for r in spark.table(name).select("id", "price", "cat").collect()) == \
+        sorted(kept, key=lambda r: r[0])
+    sets = {"price": F.col("price") + 100, **({"cat": F.lit("z")} if move else {})}
+    T.update_where(spark, name, sets, F.col("price") <= cut)
+    updated = [(i, p + 100, "z" if move else c) if p is not None and p <= cut else (i, p, c) for i, p, c in kept]
+    assert sorted(tuple(r) for r in spark.table(name).select("id", "price", "cat").collect()) == \
+        sorted(updated, key=lambda r: r[0])
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    want = {f"cat={c if c is not None else '__HIVE_DEFAULT_PARTITION__'}" for _, _, c in updated}
+    assert parts == want
