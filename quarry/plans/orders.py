@@ -94,6 +94,26 @@ def order_sales_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def order_sales_exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sales quartiles and 95th percentile per category (linear interpolation), with exact n.
+
+    The exact twin of the approximate job: ranks come from a distributed
+    sort, or from scan-based narrowing for categories too large to sort.
+    """
+    lines = orders(spark, data_dir).select("category", "sales")
+    probs, names = [0.25, 0.5, 0.75, 0.95], ["p25", "p50", "p75", "p95"]
+    qs = agg.exact_quantiles(lines, "category", "sales", probs, names)
+    counts = lines.filter(F.col("sales").isNotNull()).groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(qs, "category").select("category", "n", *names)
+
+
+ORDER_SALES_EXACT_QUANTILES_SQL = """
+SELECT category, count(sales) AS n, quantile_cont(sales, 0.25) AS p25, quantile_cont(sales, 0.5) AS p50,
+       quantile_cont(sales, 0.75) AS p75, quantile_cont(sales, 0.95) AS p95
+FROM store_orders WHERE sales IS NOT NULL GROUP BY category
+"""
+
+
 def region_distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct ordering customers per region, with exact line counts."""
     return agg.approx_distinct(orders(spark, data_dir), "region", "customer_id")

@@ -32,6 +32,7 @@ SQL_CHECKED = [
     (q.order_table_profile, q.ORDER_TABLE_PROFILE_SQL),
     (q.order_late_arrivals, q.ORDER_LATE_ARRIVALS_SQL),
     (q.segment_variant_counts, q.SEGMENT_VARIANT_COUNTS_SQL),
+    (q.order_sales_exact_quantiles, q.ORDER_SALES_EXACT_QUANTILES_SQL),
 ]
 
 
