@@ -1,9 +1,10 @@
 """Streaming jobs: running summaries and counts, pass-through copies, cleaning and counters.
 
-Each job reads its table as a file stream, runs until everything available is
-processed (``availableNow``), and returns what its sink holds.  The same
-function keeps running unchanged when new files keep arriving and the trigger
-is a processing-time interval instead.
+Most jobs read their table as a file stream, run until everything available is
+processed (``availableNow``), and return what their sink holds; the counter
+and the batch-callback run use a fixed processing-time trigger instead.  The
+same queries keep running unchanged when new files keep arriving and the
+trigger is an interval.
 """
 
 from __future__ import annotations
