@@ -120,6 +120,20 @@ def _stars(nodes: DataFrame) -> DataFrame:
     return posted.join(hubs, "pair").where("node <> hub").select("hub", "node").distinct()
 
 
+def _likely_among(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows whose ``column`` may be in the one-column table ``ids``; drops nearly all others without a shuffle.
+
+    The bitmap of id hashes has ``256 * 32768`` bits (1 MB) however many ids there are.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(256 * 32768))
+    bits = ids.select(slot(F.col(ids.columns[0])).alias("slot")).groupBy(F.floor(F.col("slot") / 32768).alias("bucket"))
+    bits = bits.agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
+    at = slot(F.col(column)) % 32768
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    joined = rows.join(F.broadcast(bits), F.floor(slot(F.col(column)) / 32768) == F.col("bucket"))
+    return joined.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(rows.columns)
+
+
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -143,7 +157,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     matches = F.size(F.filter(F.arrays_zip("signature", "hub_signature"), lambda x: x["signature"] == x["hub_signature"]))
     near = stars.join(nodes.select("node", "signature"), "node").join(hub, "hub").where(matches >= MATCHES).select("hub", "node")
     named = stars.select("node").union(stars.select("hub")).distinct()
-    sets = stored(texts.join(named, texts.doc_id == named.node).select("node", "text").mapInArrow(_sets, "node long, shingles array<long>"), "sets")
+    sets = stored(_likely_among(texts, "doc_id", named).join(named, F.col("doc_id") == F.col("node")).select("node", "text").mapInArrow(_sets, "node long, shingles array<long>"), "sets")
     hub_sets = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
     both = F.size(F.array_intersect("shingles", "hub_shingles"))
     confirmed = 100 * both >= SIMILARITY * (F.size("shingles") + F.size("hub_shingles") - both)

@@ -1,8 +1,8 @@
 """Toxicity by compression: which of two dictionaries shortens a passage more?
 
-Both Zstandard dictionaries end with the same common words.  One also holds the
-words that mark toxic text, the other the words that mark ordinary text, as
-counted over labelled documents.  Each window of ``WORDS`` words is compressed
+One Zstandard dictionary is trained on ordinary text and holds its most common
+words.  The other is trained on toxic text: it has the same common words, so that
+these cancel out, and before them the words that mark toxic documents.  Each window of ``WORDS`` words is compressed
 with both; where the toxic dictionary saves bytes, the window resembles toxic
 text.  A logistic curve over a document's most suspicious windows, fitted to
 labelled documents, turns the savings into a score from 0 to 1.
@@ -29,7 +29,7 @@ WORDS = 8
 #: Labelled documents that the dictionaries and the curve are fitted to, at most.
 TRAINING_ROWS = 20_000
 
-#: Words in each dictionary: those typical of a class, and those that both share.
+#: Words that mark toxic text, and common words, in the dictionaries.
 TYPICAL, SHARED = 60, 300
 
 #: A typical word occurs in so many of its class's documents at least.
@@ -70,12 +70,11 @@ def train_dictionaries(labelled: DataFrame) -> Dictionaries | None:
     counts = counts.withColumn("surplus", surplus).persist()
     top = lambda frame, order, n: [r.word.encode() for r in frame.orderBy(order, "word").limit(n).collect()]
     bad = top(counts.where((F.col("bad") >= LEAST_DOCUMENTS) & (F.col("surplus") > 5)), F.desc("surplus"), TYPICAL)
-    good = top(counts.where((F.col("good") >= LEAST_DOCUMENTS) & (F.col("surplus") < 0)), F.asc("surplus"), TYPICAL)
-    shared = top(counts, F.desc(F.col("bad") + F.col("good")), SHARED)
+    common = top(counts.where("good > 0"), F.desc("good"), SHARED)
     counts.unpersist()
     # The most telling words stand last, where references to them are shortest.
     text = lambda found: b" " + b" ".join(found[::-1]) + b" "
-    return Dictionaries(text(bad) + text(shared), text(good) + text(shared))
+    return Dictionaries(text(bad) + text(common), text(common))
 
 
 def window_features(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
