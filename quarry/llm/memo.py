@@ -11,7 +11,7 @@ from collections.abc import Callable
 import numpy as np
 
 #: Spans and encoded values kept; beyond either, the memory starts anew, which bounds it and changes no result.
-SPANS, VALUES = 1_500_000, 20_000_000
+SPANS, VALUES = 1_000_000, 12_000_000
 
 
 def ragged(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -136,6 +136,16 @@ def unpack_block(block: bytes, table: Frequencies, symbols: np.ndarray, first: i
     return np.cumsum(both[:docs]), both[docs:], ids
 
 
+def squeeze_ids(ids: np.ndarray) -> bytes:
+    """A document's ids with equal bytes of all ids side by side, compressed."""
+    return zlib.compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unsqueeze_ids(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int32)
+
+
 #: Signs after a letter: the tokenizer never joins them with the word before.
 _TAIL = re.compile(rb"(?<=[a-zA-Z])[!-&(-/:-@\[-`{-~]+$")
 
@@ -171,7 +181,7 @@ class WordTokens:
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Groups of texts: the number of the first, the number of ids of each, and the ids."""
         raw, at = string_buffer(column)
-        for lo, hi in text_groups(at, 8 << 20):
+        for lo, hi in text_groups(at, 4 << 20):
             own = raw[at[lo] : at[hi]]
             text, starts, ends = find_words(own, at[lo : hi + 1] - at[lo])
             # Special tokens, written <|name|>, are the only text whose case counts.
@@ -184,7 +194,7 @@ _WORKER: dict[str, WordTokens] = {}
 
 
 def tokenize(docs: DataFrame, definition: str, end_id: int, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Ids of every text with ``end_id`` after them, as columns ``doc_id`` and ``ids``.
+    """Ids of every text with ``end_id`` after them, as columns ``doc_id`` and ``ids`` (squeezed).
 
     ``counts`` holds how often each id occurs in a group of rows, on the group's first row.
     """
@@ -199,12 +209,11 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, id_column: str = "do
         for batch in batches:
             for lo, counts, ids in _WORKER[name].encode(batch["text"]):
                 ids = np.insert(ids, np.cumsum(counts), end_id)
-                bounds = np.concatenate([[0], np.cumsum(counts + 1)])
-                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+                lists = pa.array(map(squeeze_ids, np.split(ids, np.cumsum(counts + 1)[:-1])), pa.binary())
                 seen = [np.bincount(ids).astype("<i8").tobytes(), *[None] * (len(counts) - 1)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(lo, len(counts)), lists, pa.array(seen, pa.binary())], ["doc_id", "ids", "counts"])
 
-    return docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text].alias("text")).mapInArrow(run, "doc_id long, ids array<int>, counts binary")
+    return docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text].alias("text")).mapInArrow(run, "doc_id long, ids binary, counts binary")
 
 
 def count_ids(tokens: DataFrame) -> np.ndarray:
@@ -255,23 +264,18 @@ def write_blocks(tokens: DataFrame, table: Frequencies, folder: str) -> DataFram
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Documents regrouped to about ``BLOCK_IDS`` ids."""
-    held, size = [], 0
+    """Document ids, lengths and ids of whole documents, about ``BLOCK_IDS`` ids at a time."""
+    doc_ids, lists, size = [], [], 0
     for batch in batches:
-        counts = np.diff(batch["ids"].offsets.to_numpy()).astype(np.int64)
-        ends, lo = np.cumsum(counts), 0
-        while lo < len(counts):
-            done = ends[lo - 1] if lo else 0
-            hi = min(len(counts), max(lo + 1, int(np.searchsorted(ends, done + BLOCK_IDS - size, "right"))))
-            own = batch["ids"].slice(lo, hi - lo)
-            held.append((batch["doc_id"].slice(lo, hi - lo).to_numpy(), counts[lo:hi], own.flatten().to_numpy()))
-            size += int(counts[lo:hi].sum())
-            lo = hi
-            if size >= BLOCK_IDS or lo < len(counts):
-                yield tuple(np.concatenate(x) for x in zip(*held))
-                held, size = [], 0
-    if held:
-        yield tuple(np.concatenate(x) for x in zip(*held))
+        for doc_id, squeezed in zip(batch["doc_id"].to_pylist(), batch["ids"]):
+            doc_ids.append(doc_id)
+            lists.append(unsqueeze_ids(squeezed.as_py()))
+            size += len(lists[-1])
+            if size >= BLOCK_IDS:
+                yield np.array(doc_ids), np.fromiter(map(len, lists), np.int64), np.concatenate(lists)
+                doc_ids, lists, size = [], [], 0
+    if lists:
+        yield np.array(doc_ids), np.fromiter(map(len, lists), np.int64), np.concatenate(lists)
 
 
 def read_blocks(blocks: DataFrame, table: Frequencies, folder: str) -> DataFrame:
