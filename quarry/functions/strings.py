@@ -35,16 +35,21 @@ def split_pieces(c: Column, delimiter: str) -> Column:
     return F.split(c, re.escape(delimiter), -1)
 
 
-def plain_decimal(c: Column, scale: int = 10) -> Column:
-    """Number text without exponent: shortest digits up to ``scale`` decimals, at least one decimal.
+def plain_decimal(c: Column) -> Column:
+    """Number text with the shortest exact digits and no exponent, at least one decimal.
 
-    ``1635.3`` gives ``'1635.3'``, ``5.0`` gives ``'5.0'``, ``1.2e7`` gives ``'12000000.0'``.
+    ``1635.3`` gives ``'1635.3'``, ``5.0`` gives ``'5.0'``, ``1.2e7`` gives
+    ``'12000000.0'`` and ``1e-12`` gives ``'0.000000000001'``.
     """
-    fixed = F.format_string(f"%.{scale}f", c.cast("double"))
-    trimmed = F.regexp_replace(fixed, r"0+$", "")
-    return F.when(c.isNull(), F.lit(None)).otherwise(
-        F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    )
+    text = c.cast("double").cast("string")
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    power = part(4).try_cast("int")
+    digits = F.concat(part(2), F.regexp_replace(part(3), "0+$", ""))
+    long = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    after = F.substr(long, power + 2)
+    large = F.concat(F.left(long, power + 1), F.lit("."), F.when(after == "", "0").otherwise(after))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(part(1), F.when(power > 0, large).otherwise(small)))
 
 
 _PLACEHOLDER = re.compile(r"\{\{\s*([A-Za-z_][A-Za-z0-9_.]*)\s*\}\}")

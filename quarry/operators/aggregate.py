@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quarry.operators.order import ROWS_PER_RANGE, with_position
 from quarry.workspace import cut_lineage, ship_package
@@ -400,7 +403,7 @@ def keyed_reduce(
     """Fold each key's values with a caller's associative, commutative binary function.
 
     The fold runs in two steps like a built-in aggregate: every input partition
-    folds its own rows per key (``mapInPandas``), so only one partial value per
+    folds its own rows per key (``mapInArrow``), so only one partial value per
     key and partition crosses the shuffle; after a hash repartition on the key
     the same fold combines the partials, each key's partials now sitting in
     one partition.  A key holding a third of all rows is therefore reduced in
@@ -410,21 +413,21 @@ def keyed_reduce(
     key_type = dict(df.dtypes)[key]
     schema = f"`{key}` {key_type}, `{name}` {result_type}"
 
-    def fold(batches, value_col):
-        import pandas as pd
+    arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
 
+    def fold(batches):
         acc: dict = {}
-        for pdf in batches:
-            for k, v in zip(pdf[key].tolist(), pdf[value_col].tolist()):
-                if v is None or (isinstance(v, float) and v != v):
+        for batch in batches:
+            for k, v in zip(batch[key].to_pylist(), batch[name].to_pylist()):
+                if v is None or v != v:
                     acc.setdefault(k, None)
                     continue
                 cur = acc.get(k)
                 acc[k] = v if cur is None else func(cur, v)
         if acc:
-            out = pd.DataFrame({key: list(acc.keys()), name: list(acc.values())})
-            yield out.astype({name: "object"})
+            columns = [pa.array(x, f.type) for x, f in zip((acc.keys(), acc.values()), arrow_schema)]
+            yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     ship_package(df.sparkSession)
-    partial = df.select(key, F.col(column).alias(name)).mapInPandas(lambda it: fold(it, name), schema)
-    return partial.repartition(key).mapInPandas(lambda it: fold(it, name), schema)
+    partial = df.select(key, F.col(column).alias(name)).mapInArrow(fold, schema)
+    return partial.repartition(key).mapInArrow(fold, schema)

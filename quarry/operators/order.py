@@ -61,12 +61,10 @@ def with_position(
     """Number rows ``start, start + 1, ...`` in ``order``, restarting for each ``by`` group.
 
     Rows that tie on every order expression receive consecutive numbers in an
-    unspecified order among themselves.  The per-partition counts and the
-    numbered rows must come from the same range shuffle: Spark reuses the
-    exchange for both branches, and when exchange reuse is switched off the
-    ranged rows are checkpointed to the shared folder first.
+    unspecified order among themselves.  The ranged rows are stored once, so
+    that the per-partition counts and the numbered rows always come from the
+    same range shuffle.
     """
-    spark = df.sparkSession
     n = num_partitions or range_partitions(df)
     # A unique tie-breaker lets the range partitioner split even a run of
     # identical rows (one hot value holding a third of the table).
@@ -79,8 +77,7 @@ def with_position(
         # Ids are assigned after the sort, in sorted order, inside each partition.
         .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
     )
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        ranged = cut_lineage(ranged)
+    ranged = cut_lineage(ranged)
     stats = ranged.groupBy(_PID, *by).agg(
         F.min(_IDX).alias("__first"), F.count(F.lit(1)).alias("__n")
     )

@@ -91,7 +91,7 @@ FROM k
 def order_amount_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's name-to-amount object summed, with the total as a JSON object."""
     src = responses(spark, data_dir).filter(
-        (F.col("status") == 200) & api.url_path(F.col("url")).endswith("/amounts") & api.is_json_object(F.col("body"))
+        (F.col("status") == 200) & F.col("url").endswith("/amounts") & api.is_json_object(F.col("body"))
     )
     totals = src.select("response_id", number_object_total(F.col("body")).alias("total")).filter(
         F.col("total").isNotNull()
@@ -101,7 +101,7 @@ def order_amount_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_AMOUNT_TOTAL_SQL = """
 WITH r AS (SELECT response_id, TRY_CAST(body AS JSON) AS j FROM api_responses
-           WHERE status = 200 AND regexp_extract(url, '^[a-z]+://[^/?#]*([^?#]*)', 1) LIKE '%/amounts'),
+           WHERE status = 200 AND url LIKE '%/amounts'),
 o AS (SELECT response_id, j FROM r WHERE json_type(j) = 'OBJECT'),
 v AS (SELECT response_id, unnest(json_keys(j)) AS k, j FROM o)
 SELECT response_id, sum(CAST(j->>k AS DOUBLE)) AS total,

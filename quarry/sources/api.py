@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions import json_text
 from quarry.workspace import ship_package
 
 EMPLOYEE_SCHEMA = "array<struct<id:bigint,name:string,dept:string,salary:double,manager_id:bigint>>"
@@ -85,7 +86,7 @@ def url_path(url: Column) -> Column:
 
 def is_json_object(body: Column) -> Column:
     """The text parses as a JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    return json_text.is_object(body)
 
 
 def employee_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -96,7 +97,8 @@ def employee_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     other response becomes a reject with its url, status and reason.
     """
     parsed = responses.withColumn("__arr", F.from_json(F.col("body"), EMPLOYEE_SCHEMA))
-    ok = (F.col("status") == 200) & F.col("__arr").isNotNull()
+    # A single object would parse as an array of one record.
+    ok = (F.col("status") == 200) & F.col("__arr").isNotNull() & F.col("body").rlike(r"^\s*\[")
     reason = F.when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string"))).otherwise(
         F.lit("body is not a JSON array of objects")
     )

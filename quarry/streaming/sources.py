@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from quarry.workspace import table_path
 
 
-def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table of a data folder read as a stream.
 
     A table stored as a folder of part files is watched as that folder; a
@@ -31,7 +31,7 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_t
     return reader.parquet(path)
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType | str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType | str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in a folder."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -44,7 +44,7 @@ def csv_stream(
     folder: str,
     schema: T.StructType | str,
     header: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """CSV files arriving in a folder, read with a declared schema; each file's header line is skipped."""
     reader = spark.readStream.schema(schema).option("header", str(header).lower())

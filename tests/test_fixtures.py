@@ -1,4 +1,4 @@
-"""Small hand-built tables in the shapes of the classic examples these jobs grew from."""
+"""Small hand-built tables whose results can be worked out by hand."""
 
 from __future__ import annotations
 
@@ -19,39 +19,33 @@ from quarry.plans.products import build_product_vectors
 from quarry.streaming.queries import running_word_count
 
 
-def test_cars_union_update_and_drop(spark):
-    a = spark.createDataFrame([("Honda", 1000), ("BMW", 2000), ("Benz", 3000)], "cars string, cost long")
-    b = spark.createDataFrame([("BMW", 2000), ("Benz", 3000), ("Audi", 4000)], "cars string, cost long")
-    assert clean.union_all(a, b).count() == 6 and clean.union_distinct(a, b).count() == 4
-    lower = clean.union_distinct(a, b).withColumn("cars", F.lower("cars"))
-    lower = clean.filter_sql(lower, "cars IN (:keep)", {"keep": ["honda", "bmw", "benz", "audi"]})
-    updated = clean.update_where(lower, "cost", F.col("cost") > 1000, F.col("cost") + 500)
-    kept = clean.drop_where(updated, F.col("cars") == "audi")
-    assert sorted(map(tuple, kept.collect())) == [("benz", 3500), ("bmw", 2500), ("honda", 1000)]
+def test_union_update_and_drop(spark):
+    a = spark.createDataFrame([("Stapler", 12), ("Binder", 4)], "item string, cost long")
+    b = spark.createDataFrame([("Binder", 4), ("Shredder", 90), ("Label", 1)], "item string, cost long")
+    assert clean.union_all(a, b).count() == 5 and clean.union_distinct(a, b).count() == 4
+    lower = clean.union_distinct(a, b).withColumn("item", F.lower("item"))
+    lower = clean.filter_sql(lower, "item IN (:keep)", {"keep": ["stapler", "shredder", "label"]})
+    updated = clean.update_where(lower, "cost", F.col("cost") > 10, F.col("cost") - 3)
+    kept = clean.drop_where(updated, F.col("item") == "label")
+    assert sorted(map(tuple, kept.collect())) == [("shredder", 87), ("stapler", 9)]
 
 
 def test_sales_documents_by_period(spark):
     utc = timezone.utc
     docs = spark.createDataFrame(
-        [("abc", 10.0, 2, datetime(2014, 3, 1, tzinfo=utc)), ("jkl", 20.0, 1, datetime(2014, 3, 1, 9, tzinfo=utc)),
-         ("xyz", 5.0, 10, datetime(2014, 3, 15, tzinfo=utc)), ("xyz", 5.0, 20, datetime(2014, 4, 4, 11, 21, tzinfo=utc)),
-         ("abc", 10.0, 10, datetime(2014, 4, 4, 21, 23, tzinfo=utc)), ("def", 7.5, 5, datetime(2015, 6, 4, tzinfo=utc)),
-         ("def", 7.5, 10, datetime(2015, 9, 10, tzinfo=utc)), ("abc", 10.0, 5, datetime(2016, 2, 6, tzinfo=utc))],
+        [("pen", 1.5, 4, datetime(2023, 6, 30, 23, 59, tzinfo=utc)), ("pen", 1.5, 6, datetime(2023, 7, 1, tzinfo=utc)),
+         ("desk", 240.0, 1, datetime(2023, 7, 9, 8, tzinfo=utc)), ("pen", 2.0, 3, datetime(2023, 7, 31, 17, tzinfo=utc)),
+         ("lamp", 35.0, 2, datetime(2023, 8, 1, tzinfo=utc))],
         "item string, price double, quantity int, sold_at timestamp")
-    lo, hi = datetime(2014, 4, 4, tzinfo=utc), datetime(2014, 4, 5, tzinfo=utc)
-    assert docs.filter((F.col("sold_at") >= lo) & (F.col("sold_at") < hi)).count() == 2
-    year = docs.filter((F.col("sold_at") >= datetime(2014, 1, 1, tzinfo=utc)) & (F.col("sold_at") < datetime(2015, 1, 1, tzinfo=utc)))
-    got = {r.item: r.revenue for r in revenue_by_item(year).collect()}
-    assert got == {"abc": 120.0, "jkl": 20.0, "xyz": 150.0}
+    july = docs.filter((F.col("sold_at") >= datetime(2023, 7, 1, tzinfo=utc)) & (F.col("sold_at") < datetime(2023, 8, 1, tzinfo=utc)))
+    assert {r.item: r.revenue for r in revenue_by_item(july).collect()} == {"pen": 15.0, "desk": 240.0}
 
 
 def test_vector_search_distances(spark):
-    base = np.array([0.1, 0.2, 0.3, 0.4, 0.5])
-    items = spark.createDataFrame([(i + 1, (base + 0.1 * i).tolist()) for i in range(5)], "id long, v array<double>")
-    q = spark.createDataFrame([(0, base.tolist())], "q long, qv array<double>")
-    got = vectors.nearest_neighbours(q, items, "q", "qv", F.lit(5), "id", "v", 5).orderBy("rank").collect()
-    assert [r.id for r in got] == [1, 2, 3, 4, 5]
-    assert np.allclose([r.distance for r in got], [0, 0.2236, 0.4472, 0.6708, 0.8944], atol=1e-4)
+    items = spark.createDataFrame([(7, [0.0, 3.0]), (8, [4.0, 0.0]), (9, [-6.0, 8.0])], "id long, v array<double>")
+    q = spark.createDataFrame([(0, [0.0, 0.0])], "q long, qv array<double>")
+    got = vectors.nearest_neighbours(q, items, "q", "qv", F.lit(3), "id", "v", 2).orderBy("rank").collect()
+    assert [(r.id, r.distance) for r in got] == [(7, 3.0), (8, 4.0), (9, 10.0)]
 
 
 def test_product_text_vectors(spark):
@@ -66,36 +60,32 @@ def test_product_text_vectors(spark):
 
 
 def test_dot_plot_positions(spark):
-    data = [1, 2, 3, 4, 1, 1, 4, 2, 1, 4, 3, 1, 1, 4, 1, 4, 1, 4, 1, 2, 1]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(data)], "seq int, data int")
+    df = spark.createDataFrame([(i, i % 7 // 3) for i in range(30)], "seq int, data int")
     ranked = order.rank_in_group(df, "data", [F.col("seq")])
     top = {r.data: r.top for r in ranked.groupBy("data").agg(F.max("position").alias("top")).collect()}
-    assert top == {1: 10, 2: 3, 3: 2, 4: 6}
+    assert top == {0: 14, 1: 12, 2: 4}
 
 
 def test_amounts_temperature_numbers_and_range(spark):
-    body = '{"line0": 1000000.01, "line1": 10000000.05, "line2": 11113.10}'
-    df = spark.createDataFrame([(body,)], "body string")
+    df = spark.createDataFrame([('{"freight": 12.5, "paper": 40.25, "ink": 7}',)], "body string")
     row = df.select(number_object_total(F.col("body")).alias("t")).select("t", total_json(F.col("t")).alias("j")).first()
-    assert abs(row.t - 11011113.16) < 1e-6 and row.j == '{"total": 11011113.16}'
-    t = spark.createDataFrame([(37.0,)], "c double").select(celsius_to_fahrenheit(F.col("c"))).first()[0]
-    assert abs(t - 98.6) < 1e-9
-    nums = spark.createDataFrame([(i,) for i in range(1, 6)], "x int")
-    assert aggregate.fold_column(nums, "x").first().total == 15
-    assert aggregate.fold_column(nums, "x", initial=5).first().total == 20
-    assert [r.sq for r in nums.select(square(F.col("x")).alias("sq")).orderBy("sq").collect()] == [1, 4, 9, 16, 25]
-    evens = spark.range(0, 10000).filter(F.col("id").bitwiseAND(1) == 0)
-    assert [r.id for r in order.head_rows(evens, "id", 10).collect()] == list(range(0, 20, 2))
+    assert row.t == 59.75 and row.j == '{"total": 59.75}'
+    assert spark.range(1).select(celsius_to_fahrenheit(F.lit(-40.0))).first()[0] == -40.0
+    nums = spark.createDataFrame([(3,), (None,), (8,)], "x int")
+    assert aggregate.fold_column(nums, "x").first().total == 11
+    assert aggregate.fold_column(nums, "x", initial=100).first().total == 111
+    assert [r.sq for r in nums.select(square(F.col("x")).alias("sq")).where("sq is not null").orderBy("sq").collect()] == [9, 64]
+    odd = spark.range(0, 500).filter(F.col("id").bitwiseAND(1) == 1)
+    assert [r.id for r in order.head_rows(odd, "id", 3).collect()] == [1, 3, 5]
 
 
 def test_matrix_sums_and_row_plus_matrix(spark):
-    m = spark.createDataFrame([(0, [1, 2]), (1, [5, 6])], "r int, v array<long>")
-    assert [r.t for r in m.select(A.array_total(F.col("v")).alias("t")).orderBy("t").collect()] == [3.0, 11.0]
+    m = spark.createDataFrame([(0, [2, -2, 9]), (1, [10, 0, 1])], "r int, v array<long>")
+    assert [r.t for r in m.select(A.array_total(F.col("v")).alias("t")).orderBy("t").collect()] == [9.0, 11.0]
     per_pos = m.select(F.posexplode("v")).groupBy("pos").agg(F.sum("col").alias("s")).orderBy("pos").collect()
-    assert [r.s for r in per_pos] == [6, 8]
-    rows = spark.createDataFrame([(0, [0, 0, 0]), (1, [1, 2, 3]), (2, [4, 5, 6]), (3, [5, 6, 7])], "r int, v array<long>")
-    plus = rows.select("r", A.elementwise(F.col("v"), F.array(*[F.lit(x) for x in (0, 1, 2)]), lambda a, b: a + b).alias("s"))
-    assert [r.s for r in plus.orderBy("r").collect()] == [[0, 1, 2], [1, 3, 5], [4, 6, 8], [5, 7, 9]]
+    assert [r.s for r in per_pos] == [12, -2, 10]
+    plus = m.select("r", A.elementwise(F.col("v"), F.array(*[F.lit(x) for x in (5, 5, -1)]), lambda a, b: a + b).alias("s"))
+    assert [r.s for r in plus.orderBy("r").collect()] == [[7, 3, 8], [15, 5, 0]]
 
 
 def test_sample_text_tokens(spark):
