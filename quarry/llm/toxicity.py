@@ -2,10 +2,11 @@
 
 One Zstandard dictionary is trained on ordinary text and holds its most common
 words.  The other is trained on toxic text: it has the same common words, so that
-these cancel out, and before them the words that mark toxic documents.  Each window of ``WORDS`` words is compressed
-with both; where the toxic dictionary saves bytes, the window resembles toxic
-text.  A logistic curve over a document's most suspicious windows, fitted to
-labelled documents, turns the savings into a score from 0 to 1.
+these cancel out, and before them the words that mark toxic text.  These are found
+by their beginnings, as endings vary in many languages.  Each window of ``WORDS``
+words is compressed with both; where the toxic dictionary saves bytes, the window
+resembles toxic text.  A logistic curve over a document's most suspicious windows,
+fitted to labelled documents, turns the savings into a score from 0 to 1.
 
 Texts are scored whole.  Null and empty texts have no suspicious window.  If the
 labels lack one of the two classes, nothing can be learnt and every score is 0.
@@ -24,16 +25,16 @@ from pyspark.sql import functions as F
 
 from quarry.workspace import read_table, ship_package
 
-WORDS = 8
+WORDS = 6
 
 #: Labelled documents that the dictionaries and the curve are fitted to, at most.
 TRAINING_ROWS = 20_000
 
 #: Words that mark toxic text, and common words, in the dictionaries.
-TYPICAL, SHARED = 60, 300
+TYPICAL, SHARED = 500, 300
 
-#: A typical word occurs in so many of its class's documents at least.
-LEAST_DOCUMENTS = 5
+#: Different contexts in toxic text that a telling word has at least, and how many times more than in ordinary text.
+LEAST_CONTEXTS, SURPLUS = 8, 5
 
 _SCHEMA = "doc_id long, features array<double>"
 
@@ -45,7 +46,7 @@ class Dictionaries:
 
     def lengths(self) -> tuple:
         """Compressed length of a window with each dictionary."""
-        parameters = zstandard.ZstdCompressionParameters.from_level(3, min_match=4)
+        parameters = zstandard.ZstdCompressionParameters.from_level(6, min_match=4)
 
         def measure(words: bytes):
             data = zstandard.ZstdCompressionDict(words, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -55,25 +56,40 @@ class Dictionaries:
         return measure(self.toxic), measure(self.ordinary)
 
 
+def _typical_words(contexts: DataFrame) -> list[str]:
+    """Beginnings of words that mark toxic text, and the words that start with them."""
+    bad, good = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
+    starts = F.transform(F.sequence(F.lit(4), F.least(F.lit(8), F.length("word"))), lambda n: F.left(F.col("word"), n))
+    stems = contexts.where(F.length("word") >= 4).select("toxic", F.explode(F.array_distinct(F.concat(starts, F.array("word")))).alias("stem"))
+    stems = stems.groupBy("stem").agg(bad.alias("bad"), good.alias("good")).where((F.col("bad") >= LEAST_CONTEXTS) & (F.col("bad") >= SURPLUS * (F.col("good") + 1)))
+    chosen: list[str] = []
+    for row in stems.orderBy(F.desc("bad"), F.desc(F.length("stem")), "stem").limit(20 * TYPICAL).collect():
+        if not any(row.stem.startswith(x) or x.startswith(row.stem) for x in chosen):
+            chosen.append(row.stem)
+    if not chosen:
+        return []
+    marked = F.exists(F.array(*map(F.lit, chosen)), lambda x: F.startswith("word", x))
+    forms = contexts.where(marked & (F.col("toxic") == 1)).groupBy("word").count()
+    return chosen + [r.word for r in forms.orderBy(F.desc("count"), "word").limit(TYPICAL).collect()]
+
+
 def train_dictionaries(labelled: DataFrame) -> Dictionaries | None:
-    """Dictionaries from rows of ``text`` and ``toxic``; none unless both classes occur."""
+    """Dictionaries from rows of ``text`` and ``toxic``; none unless both classes occur.
+
+    A word counts once for each different word after it, so copies of a text add nothing.
+    """
     totals = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     if not all(totals):
         return None
-    words = F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D.,!?;:]+"))
-    counts = labelled.select("toxic", F.explode(words).alias("word")).where("word <> ''").groupBy("word")
-    counts = counts.agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
-    n_bad, n_good = map(float, totals)
-    share = (F.col("bad") + F.col("good")) / (n_bad + n_good)
-    # How many standard deviations a word is more frequent in toxic documents than by chance.
-    surplus = (F.col("bad") - n_bad * share) / F.sqrt(share * (1 - share) * n_bad * n_good / (n_bad + n_good) + 1e-9)
-    counts = counts.withColumn("surplus", surplus).persist()
-    top = lambda frame, order, n: [r.word.encode() for r in frame.orderBy(order, "word").limit(n).collect()]
-    bad = top(counts.where((F.col("bad") >= LEAST_DOCUMENTS) & (F.col("surplus") > 5)), F.desc("surplus"), TYPICAL)
-    common = top(counts.where("good > 0"), F.desc("good"), SHARED)
-    counts.unpersist()
+    words = F.split(F.lower("text"), r"[\x20\x09-\x0D.,!?;:]+")
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.struct(a.alias("word"), b.alias("next")))
+    contexts = labelled.select("toxic", F.inline(pairs)).where("word <> ''").distinct().persist()
+    bad = _typical_words(contexts)
+    ordinary = contexts.where("toxic = 0").groupBy("word").count().orderBy(F.desc("count"), "word").limit(SHARED)
+    common = [r.word for r in ordinary.collect()]
+    contexts.unpersist()
     # The most telling words stand last, where references to them are shortest.
-    text = lambda found: b" " + b" ".join(found[::-1]) + b" "
+    text = lambda found: " ".join(["", *found[::-1], ""]).encode()
     return Dictionaries(text(bad) + text(common), text(common))
 
 
@@ -114,7 +130,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     meets words which the dictionaries haven't seen.
     """
     ship_package(docs.sparkSession)
-    sample = labelled.where("toxic in (0, 1) and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS).persist()
+    sample = labelled.where("toxic in (0, 1) and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    # The limit leaves one partition, so the sample is dealt out again.
+    sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id").persist()
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
     dictionaries = train_dictionaries(sample.where(half == 0))
     rest = sample.where(half == 1)
