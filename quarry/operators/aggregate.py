@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quarry.operators.order import ROWS_PER_RANGE, with_position
+from quarry.operators.order import with_position
 from quarry.workspace import cut_lineage, ship_package
 
 
@@ -124,215 +124,35 @@ def to_long(df: DataFrame, columns: Sequence[str], key_cols: Sequence[str] = ())
     ).select(*key_cols, "__cell.column_name", "__cell.value")
 
 
-MAX_BRACKETS = 1_000_000
-
-
-def exact_quantiles(
-    long_df: DataFrame,
-    group: str,
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    num_partitions: int | None = None,
-    grid: int = 1000,
-    final_size: int = 2_000_000,
-    max_rounds: int = 5,
-    sort_below: int = 50_000_000,
-    max_group_size: int | None = None,
-) -> DataFrame:
+def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Linear-interpolation quantiles (position p * (n - 1) from 0) per group, exactly.
 
-    Groups of up to ``sort_below`` values are ranked by a distributed sort
-    (``exact_quantiles_by_sort``).  Beyond that, shuffling every value costs
-    more than a few scans, and the order statistics are found by narrowing.
-    Each round is one scan with partial aggregates: for every group and
-    wanted quantile it counts exactly how many values lie below the current
-    bracket and inside it, and takes an approximate percentile grid of the
-    values inside.  The next bracket is cut from that grid around the
-    wanted rank, so it shrinks about ``grid / 4`` times per round.  Once every
-    bracket holds at most ``final_size`` values, the distinct values inside
-    are counted and the exact ranks read off their running counts.  Hot
-    values collapse into one (value, count) pair, and only bracket
-    statistics cross the shuffles.  If a bracket ever misses its rank (the
-    grid is approximate), the exact sort-based method answers instead.
-    """
-    vals = long_df.select(F.col(group).alias("__g"), F.col(value).cast("double").alias("__v")).filter(
-        F.col("__v").isNotNull()
-    )
-    # A caller that knows an upper bound on group sizes (a table's row count) saves this pass.
-    largest = max_group_size
-    if largest is None:
-        largest = vals.groupBy("__g").agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
-    if largest is None or largest <= sort_below:
-        return exact_quantiles_by_sort(long_df, group, value, probs, names, num_partitions)
-    wanted = vals.groupBy("__g").agg(F.count(F.lit(1)).alias("__n")).select(
-        "__g",
-        "__n",
-        F.inline(F.array(*[
-            F.struct(F.lit(name).alias("__q"), (F.lit(p) * (F.col("__n") - 1)).alias("__pos"))
-            for p, name in zip(probs, names)
-        ])),
-    ).select("__g", "__n", "__q", "__pos", F.floor("__pos").alias("__r0"), F.ceil("__pos").alias("__r1"))
-    # One row per group and quantile, kept so later rounds do not recount.
-    wanted = cut_lineage(wanted)
-    sizes = wanted.agg(F.max("__n"), F.count(F.lit(1))).first()
-    if sizes is not None and sizes[1] > MAX_BRACKETS:
-        # The bracket table is broadcast each round; past this size it has no proven bound.
-        return exact_quantiles_by_sort(long_df, group, value, probs, names, num_partitions)
-    if sizes is None or sizes[0] is None:
-        # No group has a value: no rows, as when there is nothing to rank.
-        return _pivot_quantiles(wanted.select("__g", "__q", F.lit(None).cast("double").alias("__val")), group, names)
-    if sizes[0] <= final_size:
-        return _resolve_whole_groups(vals, wanted, group, names)
-    brackets = wanted.select(
-        "__g", "__q", "__pos", "__r0", "__r1",
-        F.lit(None).cast("double").alias("__lo"), F.lit(None).cast("double").alias("__hi"),
-    )
-    steps = [i / grid for i in range(grid + 1)]
-    for _ in range(max_rounds):
-        inside = (F.col("__lo").isNull() | (F.col("__v") >= F.col("__lo"))) & (
-            F.col("__hi").isNull() | (F.col("__v") <= F.col("__hi"))
-        )
-        # One row per group and quantile, at most MAX_BRACKETS rows.
-        joined = vals.join(F.broadcast(brackets), "__g")
-        stats = joined.groupBy("__g", "__q", "__pos", "__r0", "__r1", "__lo", "__hi").agg(
-            F.count(F.when(F.col("__lo").isNotNull() & (F.col("__v") < F.col("__lo")), F.lit(1))).alias("__below"),
-            F.count(F.when(inside, F.lit(1))).alias("__m"),
-            F.percentile_approx(F.when(inside, F.col("__v")), steps, grid * 10).alias("__grid"),
-        )
-        stats = cut_lineage(stats)
-        check = stats.agg(
-            F.max("__m").alias("m"),
-            F.sum(F.when((F.col("__below") > F.col("__r0")) | (F.col("__below") + F.col("__m") <= F.col("__r1")),
-                         1).otherwise(0)).alias("missed"),
-        ).first()
-        if check is None or check["m"] is None:
-            # No group has a value: no rows, as when there is nothing to rank.
-            return _pivot_quantiles(wanted.select("__g", "__q", F.lit(None).cast("double").alias("__val")), group, names)
-        if check["missed"]:
-            return exact_quantiles_by_sort(long_df, group, value, probs, names, num_partitions)
-        if check["m"] <= final_size:
-            return _resolve_brackets(vals, stats, group, names)
-        # Cut the next bracket from the grid, two grid steps of slack each side.
-        t0 = (F.col("__r0") - F.col("__below")) / F.col("__m")
-        t1 = (F.col("__r1") - F.col("__below")) / F.col("__m")
-        i0 = F.floor(t0 * grid).cast("int") - 2
-        i1 = F.ceil(t1 * grid).cast("int") + 2
-        brackets = stats.select(
-            "__g", "__q", "__pos", "__r0", "__r1",
-            F.when(i0 <= 0, F.col("__lo")).otherwise(F.element_at("__grid", i0 + 1)).alias("__lo"),
-            F.when(i1 >= grid, F.col("__hi")).otherwise(F.element_at("__grid", i1 + 1)).alias("__hi"),
-        )
-    return exact_quantiles_by_sort(long_df, group, value, probs, names, num_partitions)
-
-
-def _resolve_whole_groups(vals: DataFrame, wanted: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
-    """Exact order statistics when every group holds few enough values to count them all.
-
-    Each group's distinct values are counted (hot values collapse to one pair),
-    running counts give the ranks each value covers, and one aggregate per
-    group reads off the wanted ranks, every quantile in its own column.
+    Rows are first counted per distinct value, so a common value costs one
+    row.  The counts are dealt to ranges of values and stored; running totals
+    inside each range, after the totals of the ranges before it, give the
+    ranks that each value covers.  Groups without values give no row.
     """
+    vals = long_df.select(F.col(group).alias("__g"), F.col(value).cast("double").alias("__v")).where("__v is not null")
     counts = vals.groupBy("__g", "__v").agg(F.count(F.lit(1)).alias("__c"))
-    upto = Window.partitionBy("__g").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("__end", F.sum("__c").over(upto)).withColumn("__start", F.col("__end") - F.col("__c"))
-    targets = wanted.groupBy("__g").pivot("__q", list(names)).agg(
-        F.first(F.struct("__pos", "__r0", "__r1"))
-    )
-    joined = ranked.join(F.broadcast(targets), "__g")
-
-    def at(name: str, r: str):
-        rank = F.col(f"`{name}`.{r}")
-        return F.max(F.when((F.col("__start") <= rank) & (rank < F.col("__end")), F.col("__v")))
-
-    picked = joined.groupBy("__g").agg(
-        *[at(n, "__r0").alias(f"__v0_{i}") for i, n in enumerate(names)],
-        *[at(n, "__r1").alias(f"__v1_{i}") for i, n in enumerate(names)],
-        *[F.first(F.col(f"`{n}`.__pos")).alias(f"__pos_{i}") for i, n in enumerate(names)],
-    )
-    out = [F.col("__g").alias(group)]
-    for i, n in enumerate(names):
-        frac = F.col(f"__pos_{i}") - F.floor(F.col(f"__pos_{i}"))
-        out.append((F.col(f"__v0_{i}") + (F.col(f"__v1_{i}") - F.col(f"__v0_{i}")) * frac).alias(n))
-    return picked.select(*out)
-
-
-def _resolve_brackets(vals: DataFrame, stats: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
-    """Exact order statistics from the distinct values inside each (small) bracket."""
-    b = stats.select("__g", "__q", "__pos", "__r0", "__r1", "__lo", "__hi", "__below")
-    inside = (F.col("__lo").isNull() | (F.col("__v") >= F.col("__lo"))) & (
-        F.col("__hi").isNull() | (F.col("__v") <= F.col("__hi"))
-    )
-    counts = vals.join(F.broadcast(b), "__g").filter(inside).groupBy(
-        "__g", "__q", "__pos", "__r0", "__r1", "__below", "__v"
-    ).agg(F.count(F.lit(1)).alias("__c"))
-    upto = Window.partitionBy("__g", "__q").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("__end", F.col("__below") + F.sum("__c").over(upto)).withColumn(
-        "__start", F.col("__end") - F.col("__c")
-    )
-    # A value covers the 0-based ranks [start, end); pick those holding r0 and r1.
-    v0 = F.max(F.when((F.col("__start") <= F.col("__r0")) & (F.col("__r0") < F.col("__end")), F.col("__v")))
-    v1 = F.max(F.when((F.col("__start") <= F.col("__r1")) & (F.col("__r1") < F.col("__end")), F.col("__v")))
-    picked = ranked.groupBy("__g", "__q", "__pos").agg(v0.alias("__v0"), v1.alias("__v1"))
-    frac = F.col("__pos") - F.floor("__pos")
-    return _pivot_quantiles(
-        picked.select("__g", "__q", (F.col("__v0") + (F.col("__v1") - F.col("__v0")) * frac).alias("__val")),
-        group, names,
-    )
-
-
-def _pivot_quantiles(df: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
-    """One row per group with a column per quantile name."""
-    return df.groupBy(F.col("__g").alias(group)).pivot("__q", list(names)).agg(F.first("__val"))
-
-
-def exact_quantiles_by_sort(
-    long_df: DataFrame,
-    group: str,
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Exact quantiles by ranking every value with a distributed sort.
-
-    Every non-null value gets its 1-based rank inside its group
-    (``with_position``); the two order statistics around each wanted position
-    are fetched with an equi-join on (group, rank).  No task holds a whole
-    group, but every value crosses one shuffle.
-    """
-    vals = long_df.select(group, value).filter(F.col(value).isNotNull())
-    ranked = with_position(vals, [F.col(value).asc()], name="__rank", by=[group], num_partitions=num_partitions)
-    totals = vals.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
-    wanted = totals.select(
-        group,
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("__q"), (F.lit(p) * (F.col("__n") - 1)).alias("__pos"))
-                    for p, name in zip(probs, names)
-                ]
-            )
-        ),
-    )
-    wanted = wanted.select(
-        group,
-        "__q",
-        "__pos",
-        (F.floor("__pos") + 1).alias("__r0"),
-        (F.ceil("__pos") + 1).alias("__r1"),
-    )
-    # One equi-join fetches both order statistics of every wanted position.
-    needed = wanted.select(group, "__q", "__pos", "__r0", "__r1", F.explode(F.array("__r0", "__r1")).alias("__rank"))
-    hits = needed.join(ranked.select(group, "__rank", F.col(value).alias("__v")), on=[group, "__rank"])
-    picked = hits.groupBy(group, "__q", "__pos").agg(
-        F.max(F.when(F.col("__rank") == F.col("__r0"), F.col("__v"))).alias("__v0"),
-        F.max(F.when(F.col("__rank") == F.col("__r1"), F.col("__v"))).alias("__v1"),
-    )
-    frac = F.col("__pos") - F.floor("__pos")
-    interp = F.col("__v0") + (F.col("__v1") - F.col("__v0")) * frac
-    both = picked.select(group, "__q", interp.alias("__v"))
-    return both.groupBy(group).pivot("__q", list(names)).agg(F.first("__v"))
+    counts = cut_lineage(counts.repartitionByRange("__g", "__v").withColumn("__part", F.spark_partition_id()))
+    in_order = Window.partitionBy("__g").orderBy("__part")
+    parts = counts.groupBy("__g", "__part").agg(F.sum("__c").alias("__rows")).select(
+        "__g", "__part",
+        (F.sum("__rows").over(in_order) - F.col("__rows")).alias("__before"),
+        F.sum("__rows").over(Window.partitionBy("__g")).alias("__n"),
+    )
+    upto = F.sum("__c").over(Window.partitionBy("__g", "__part").orderBy("__v"))
+    ranked = counts.withColumn("__upto", upto).join(parts, ["__g", "__part"])
+    end = F.col("__before") + F.col("__upto")
+    # A value covers the 0-based ranks from ``end - count`` to before ``end``.
+    at = lambda rank: F.max(F.when((end - F.col("__c") <= rank) & (rank < end), F.col("__v")))
+    found, out = [F.first("__n").alias("__n")], [F.col("__g").alias(group)]
+    for i, (prob, name) in enumerate(zip(probs, names)):
+        place = F.lit(prob) * (F.col("__n") - 1)
+        found += [at(F.floor(place)).alias(f"__lo{i}"), at(F.ceil(place)).alias(f"__hi{i}")]
+        low, high = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        out.append((low + (high - low) * (place - F.floor(place))).alias(name))
+    return ranked.groupBy("__g").agg(*found).select(*out)
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -356,12 +176,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    # The unpivoted rows number at most rows x columns; the source count is a metadata read.
-    rows = df.count()
-    ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                 -(-rows * len(columns) // ROWS_PER_RANGE))
-    qs = exact_quantiles(long_df, "column_name", "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], ranges,
-                         max_group_size=rows)
+    qs = exact_quantiles(long_df, "column_name", "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
     out = stats.join(qs, on="column_name", how="left")
     std = F.when(F.col("count") >= 2, F.col("std"))
     return out.select(

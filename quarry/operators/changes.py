@@ -36,13 +36,13 @@ def product_change_status(
 ) -> DataFrame:
     """``(change_id, op, key, received_at, body, status)`` with status applied / not found / invalid."""
     order = _order("received_at", "change_id")
-    first_delete = (
-        changes.filter((F.col("op") == "delete") & F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(order).alias("__first_delete"))
-    )
-    known = catalog_keys.select(F.col(key), F.lit(True).alias("__known"))
-    assessed = changes.join(first_delete, key, "left").join(known, key, "left")
+    deletes = changes.filter(F.col("op") == "delete").select(key, order.alias("__delete"), F.lit(False).alias("__known"))
+    known = catalog_keys.select(key, F.lit(True).alias("__known"))
+    lookup = deletes.unionByName(known, allowMissingColumns=True).filter(F.col(key).isNotNull()).groupBy(key)
+    lookup = lookup.agg(F.min("__delete").alias("__first_delete"), F.bool_or("__known").alias("__known"))
+    # Inserts and changes without a key need no lookup; in the join they would all meet in one task.
+    keyed = F.col(key).isNotNull() & ~F.col("op").eqNullSafe("insert")
+    assessed = changes.filter(keyed).join(lookup, key, "left").unionByName(changes.filter(~keyed), allowMissingColumns=True)
     exists_now = (
         F.col(key).isNotNull()
         & F.coalesce(F.col("__known"), F.lit(False))

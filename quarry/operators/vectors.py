@@ -5,11 +5,9 @@
   L2-normalises the row.  Term counts are aggregated per (row, term) and per
   term with partial aggregation, and only the ``k``-term vocabulary is
   broadcast, so neither a hot term nor a long text lands in one task.
-* ``nearest_neighbours`` is an exact k-nearest search.  When the searched
-  vectors fit a checked byte budget they are broadcast once and each query
-  batch is compared with them in NumPy (``mapInPandas``); beyond the budget the
-  vectors are cut into blocks and matched with bucketed queries through a
-  cogroup, so no task or driver ever holds the whole table.  Only the ``k``
+* ``nearest_neighbours`` is an exact k-nearest search.  Queries and searched
+  vectors are cut into blocks by their size, and each pair of blocks is compared
+  in NumPy through a cogroup, so no task or driver ever holds a whole table.  Only the ``k``
   best candidates per query and block leave a task.
 """
 
@@ -159,8 +157,7 @@ def nearest_neighbours(
     item_key: str,
     item_vec: str,
     dim: int,
-    max_broadcast_bytes: int = 256 << 20,
-    block_bytes: int = 64 << 20,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """``(query_key, rank, item_key, distance)``: the ``k`` nearest items per query, exactly.
 
@@ -177,15 +174,8 @@ def nearest_neighbours(
     ship_package(spark)
     qtype = dict(queries.dtypes)[query_key]
     cand_schema = f"__q {qtype}, __i long, __d double, __k int"
-    # Fetch at most one row past the byte budget: the same pass proves the
-    # size bound and, when it holds, yields the vectors to broadcast.
-    max_rows = max_broadcast_bytes // (dim * 8 + 16)
-    head = x.limit(max_rows + 1).toArrow()
-    if head.num_rows <= max_rows:
-        cands = _broadcast_search(spark, q, head, cand_schema)
-    else:
-        n_items = x.count()
-        cands = _blocked_search(q, x, cand_schema, n_blocks=math.ceil(n_items * (dim * 8 + 16) / block_bytes))
+    blocks = lambda frame: max(1, math.ceil(frame.count() * (dim * 8 + 16) / block_bytes))
+    cands = _blocked_search(q, x, cand_schema, blocks(q), blocks(x))
     w = Window.partitionBy("__q").orderBy(F.col("__d").asc(), F.col("__i").asc())
     # At most k candidates per query and block reach this window.
     ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("__k"))
@@ -197,32 +187,8 @@ def nearest_neighbours(
     )
 
 
-def _broadcast_search(spark, q: DataFrame, table, schema: str) -> DataFrame:
-    """Compare every query batch with the whole (size-checked) Arrow table of vectors."""
-    import numpy as np
-
-    ids = table.column("__i").to_numpy()
-    vec = table.column("__xv").combine_chunks()
-    dim = len(vec[0]) if len(vec) else 0
-    mat = vec.flatten().to_numpy(zero_copy_only=False).reshape(len(vec), dim) if len(vec) else np.zeros((0, 0))
-    bc = spark.sparkContext.broadcast((ids, mat))
-
-    def search(batches):
-        import pandas as pd
-
-        x_ids, x_mat = bc.value
-        for pdf in batches:
-            qs, its, ds, ks = _top_k_kernel(
-                pdf["__q"].tolist(), [np.asarray(v, dtype="float64") for v in pdf["__qv"]], pdf["__k"].tolist(), x_ids, x_mat
-            )
-            yield pd.DataFrame({"__q": qs, "__i": its, "__d": ds, "__k": ks})
-
-    return q.mapInPandas(search, schema)
-
-
-def _blocked_search(q: DataFrame, x: DataFrame, schema: str, n_blocks: int) -> DataFrame:
+def _blocked_search(q: DataFrame, x: DataFrame, schema: str, n_buckets: int, n_blocks: int) -> DataFrame:
     """Block nested-loop search: item blocks x query buckets, matched by cogroup."""
-    n_buckets = int(q.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     xb = x.withColumn("__b", F.pmod(F.xxhash64("__i"), F.lit(n_blocks))).withColumn(
         "__r", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)))
     )

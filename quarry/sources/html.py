@@ -71,6 +71,12 @@ def _attrs_match(el: Element, attrs: dict[str, str]) -> bool:
     return True
 
 
+#: Open elements of a table that end where another one starts.
+_CELLS = {"td", "th"}
+_ENDED_BY = {"td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
+_ENDED_BY |= dict.fromkeys(["thead", "tbody", "tfoot"], _CELLS | {"tr", "thead", "tbody", "tfoot"})
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -78,6 +84,11 @@ class _TreeBuilder(HTMLParser):
         self.current = self.root
 
     def handle_starttag(self, tag, attrs):
+        node = self.current
+        while tag in _ENDED_BY and node is not None and node.tag != "table":
+            if node.tag in _ENDED_BY[tag]:
+                self.current = node.parent
+            node = node.parent
         el = Element(tag, dict(attrs), self.current)
         self.current.children.append(el)
         if tag not in VOID:
@@ -126,32 +137,20 @@ def cards(html: str) -> list[tuple]:
     return out
 
 
-def _unique_names(names: list[str]) -> list[str]:
-    seen: dict[str, int] = {}
-    out = []
-    for n in names:
-        if n in seen:
-            seen[n] += 1
-            out.append(f"{n}.{seen[n]}")
-        else:
-            seen[n] = 0
-            out.append(n)
-    return out
-
-
 def tables(html: str) -> list[tuple]:
-    """(table_no, row_no, column, value) for every data cell of every table, header from the first row."""
+    """(table_no, row_no, column, value) for every data cell of every table.
+
+    The first row names the columns; cells beyond it have an empty name.
+    """
     root = parse(html)
     out = []
     for t_no, table in enumerate(root.find_all("table")):
         rows = [[c.text().strip() for c in tr.iter() if c is not tr and c.tag in ("td", "th")] for tr in table.find_all("tr")]
         if not rows:
             continue
-        header = _unique_names([h or f"Unnamed: {i}" for i, h in enumerate(rows[0])])
         for r_no, row in enumerate(rows[1:]):
             for i, value in enumerate(row):
-                col = header[i] if i < len(header) else f"Unnamed: {i}"
-                out.append((t_no, r_no, col, value))
+                out.append((t_no, r_no, rows[0][i] if i < len(rows[0]) else "", value))
     return out
 
 

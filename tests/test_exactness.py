@@ -9,7 +9,7 @@ from quarry.functions.strings import plain_decimal
 from quarry.operators import aggregate
 from quarry.operators.order import with_position
 from quarry.plans import responses, sales
-from quarry.sources import api, jdbc
+from quarry.sources import api, html, jdbc
 
 
 def test_positions_with_further_columns(spark):
@@ -59,3 +59,8 @@ def test_publishing_again_replaces_the_tables(spark, odd):
     url, props = jdbc.connection(spark)
     names = jdbc.read_table(spark, url, "(SELECT TABLENAME FROM SYS.SYSTABLES) t", props)
     assert names.where("TABLENAME LIKE 'SALES_DETAIL%'").count() == 1
+
+
+def test_table_cells_without_end_tags():
+    page = "<table><tr><th>A<th><tr><td>1<td>2<tr><td>3<td>4<td>5</table>"
+    assert html.tables(page) == [(0, 0, "A", "1"), (0, 0, "", "2"), (0, 1, "A", "3"), (0, 1, "", "4"), (0, 1, "", "5")]

@@ -95,14 +95,14 @@ def test_vector_load_rejects_and_continues_ids(spark, tmp_path):
     assert [(r.vector_row_id, r.product_id) for r in again] == [(1, 3), (2, 5), (3, 3)]
 
 
-def test_nearest_blocked_path_equals_broadcast_path(spark):
+def test_nearest_search_is_the_same_in_any_blocks(spark):
     rng = np.random.default_rng(3)
     items = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(300)] + [(300, [0.0, 0.0, 0.0, 0.0]),
                                   (301, [0.0, 0.0, 0.0, 0.0])], "id long, v array<double>")
     qs = spark.createDataFrame([(j, rng.normal(size=4).tolist(), j % 7) for j in range(40)] + [(99, [0.0] * 4, 3)],
                                "q long, qv array<double>, k int")
     a = V.nearest_neighbours(qs, items, "q", "qv", F.col("k"), "id", "v", 4)
-    b = V.nearest_neighbours(qs, items, "q", "qv", F.col("k"), "id", "v", 4, max_broadcast_bytes=0, block_bytes=2000)
+    b = V.nearest_neighbours(qs, items, "q", "qv", F.col("k"), "id", "v", 4, block_bytes=2000)
     ra = sorted((r.q, r.rank, r.id, round(r.distance, 12)) for r in a.collect())
     rb = sorted((r.q, r.rank, r.id, round(r.distance, 12)) for r in b.collect())
     assert ra == rb

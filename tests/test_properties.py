@@ -123,15 +123,13 @@ def test_nearest_equals_brute_force(spark, seed, n_items, n_queries, k):
 
 
 @SETTINGS
-@given(xs=st.lists(st.one_of(st.none(), st.integers(-20, 20), st.just(7)), min_size=1, max_size=300),
-       grid=st.sampled_from([4, 8, 16]), final=st.sampled_from([1, 3, 10]))
-def test_narrowing_rounds_stay_exact(spark, xs, grid, final):
+@given(xs=st.lists(st.one_of(st.none(), st.integers(-20, 20), st.just(7)), min_size=1, max_size=300))
+def test_quantiles_with_a_common_value(spark, xs):
     df = spark.createDataFrame([("c", x) for x in xs] + [("d", 1), ("d", 2)], "g string, v int").repartition(3)
     long_df = df.select("g", F.col("v").cast("double").alias("v"))
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
     names = [f"q{i}" for i in range(len(probs))]
-    got = {r.g: r for r in aggregate.exact_quantiles(long_df, "g", "v", probs, names, grid=grid, final_size=final,
-                                                      sort_below=0).collect()}
+    got = {r.g: r for r in aggregate.exact_quantiles(long_df, "g", "v", probs, names).collect()}
     present = [x for x in xs if x is not None]
     if present:
         for name, p in zip(names, probs):
@@ -141,10 +139,10 @@ def test_narrowing_rounds_stay_exact(spark, xs, grid, final):
 
 @SETTINGS
 @given(xs=values)
-def test_sort_based_quantiles(spark, xs):
+def test_quantiles_of_a_single_group(spark, xs):
     df = spark.createDataFrame([("c", x) for x in xs] or [("c", None)], "g string, v int")
     long_df = df.select("g", F.col("v").cast("double").alias("v"))
-    got = aggregate.exact_quantiles_by_sort(long_df, "g", "v", [0.25, 0.5], ["a", "b"]).collect()
+    got = aggregate.exact_quantiles(long_df, "g", "v", [0.25, 0.5], ["a", "b"]).collect()
     present = [x for x in xs if x is not None]
     if not present:
         assert got == []
