@@ -10,8 +10,12 @@ of each document is a query against it:
 * What is retrieved is verified: runs of words of the item's question and answer
   have to occur in the document.
 
+Case and punctuation don't count, in any alphabet: an item printed in capitals or
+with other signs between its words is still the item.
+
 An item's last sentence counts as its answer and the rest as its question; a
-single sentence is all question.  Null or empty texts and items match nothing.
+single sentence is all question.  Null texts and items, and those without words,
+match nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +48,14 @@ INDEX_ITEMS, INDEX_BYTES = 512, 2 << 20
 _K1, _B = 1.2, 0.75
 _LAST_SENTENCE = re.compile(r"(?<=[.!?])\s+(?=\S[^.!?]*[.!?]*\s*$)")
 
+#: Punctuation, and the spaces that aren't ASCII.
+_BETWEEN_WORDS = r"[^\pL\pM\pN\pS\pC ]+"
+
 
-def _hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of each word."""
-    raw, at = string_buffer(pa.array(texts, pa.string()))
+def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of each word, without its case and punctuation."""
+    folded = [(t or b"").decode(errors="replace").casefold() for t in texts.cast(pa.binary()).to_pylist()]
+    raw, at = string_buffer(pc.replace_substring_regex(pa.array(folded, pa.string()), _BETWEEN_WORDS, " "))
     text, starts, ends = find_words(raw, at)
     return text, hash_spans(raw, starts, ends)
 
@@ -71,7 +80,7 @@ class ItemIndex:
 
     @classmethod
     def of(cls, items: list[tuple[int, str]]) -> ItemIndex:
-        item, hashes = _hashes([t for _, t in items])
+        item, hashes = _hashes(pa.array([t for _, t in items], pa.string()))
         terms, term = np.unique(hashes, return_inverse=True)
         pairs, tf = np.unique(term * len(items) + item, return_counts=True)
         term, item_of = pairs // len(items), pairs % len(items)
@@ -84,7 +93,7 @@ class ItemIndex:
         np.maximum.at(bounds, (term, item_of // BLOCK_ITEMS), weight)
         parts = []
         for _, text in items:
-            halves = _LAST_SENTENCE.split(text, maxsplit=1)
+            halves = pa.array(_LAST_SENTENCE.split(text, maxsplit=1), pa.string())
             answer = _hashes(halves[1:])
             width = min(WIDTH, max(1, len(answer[1])))
             parts.append((_runs(*_hashes(halves[:1])), np.unique(windows(*answer, width)[1]), width))
@@ -96,6 +105,8 @@ class ItemIndex:
         Passages are twice as long as the longest item and overlap by half, so
         each occurrence of an item lies within one of them.
         """
+        if not len(self.terms):
+            return
         first = np.searchsorted(text, text)
         part = (np.arange(len(text)) - first) // self.reach
         term = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
@@ -162,12 +173,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                raw, at = string_buffer(batch["text"])
                 rows = []
-                for lo, hi in text_groups(at):
-                    own = raw[at[lo] : at[hi]]
-                    word_text, starts, ends = find_words(own, at[lo : hi + 1] - at[lo])
-                    hashes = hash_spans(own, starts, ends)
+                for lo, hi in text_groups(string_buffer(batch["text"])[1]):
+                    word_text, hashes = _hashes(batch["text"].slice(lo, hi - lo))
                     for t, i, score in shared.value.search(word_text, hashes):
                         a, b = np.searchsorted(word_text, [t, t + 1])
                         asked, answered, both = shared.value.overlaps(i, hashes[a:b])

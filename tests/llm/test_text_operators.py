@@ -161,6 +161,15 @@ def test_leaks_are_found_and_clean_text_is_not(spark, docs, empty):
     assert leaks.find_leaks(every, items.where("false")).count() == 0 and leaks.find_leaks(empty, items).count() == 0
 
 
+def test_leaks_are_found_in_capitals_and_with_other_punctuation(spark):
+    items = {1: "Où dort l'été, près de la forêt gelée? Sous la pierre, là-bas.", 2: "Где зимует старый ёж, когда падает снег? Под корнями дуба.", 3: "Die Straße führt an großen Flüssen vorbei.", 4: "?!"}
+    texts = {i: " ".join(w + "!!" for w in t.upper().split()) for i, t in items.items()} | {5: items[1].replace(" ", "\u00a0"), 6: "...", 7: None}
+    found = leaks.find_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2), (3, 3), (5, 1)}
+    signs = spark.createDataFrame([(4, "?!")], "item_id long, text string")
+    assert leaks.find_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), signs).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>" + "words " * 40
     rows = [(5, "http://a/ b", page), (3, None, page), (9, "http://c", page), (4, "http://d", None), (6, "http://e", "short"), (7, "http://e", "short"), (8, "http://é", "é" * 60)]
