@@ -137,5 +137,6 @@ def shingle_sets(column: pa.Array, width: int = WIDTH) -> Iterator[tuple[int, np
         first, found = windows(text, hash_spans(own, starts, ends), width)
         keys = np.sort(text[first].astype(np.uint64) << _SHINGLE_BITS | found >> np.uint64(12))
         keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
-        bounds = np.searchsorted(keys, np.arange(hi - lo + 1, dtype=np.uint64) << _SHINGLE_BITS)
+        # The last bound isn't searched for, as the number of a full group's texts has one bit too many.
+        bounds = np.append(np.searchsorted(keys, np.arange(hi - lo, dtype=np.uint64) << _SHINGLE_BITS), len(keys))
         yield lo, bounds, (keys & np.uint64((1 << 52) - 1)).astype(np.int64)

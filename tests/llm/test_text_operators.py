@@ -12,13 +12,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quarry.llm import byte_pair, host_quality, leaks, near_copies, personal_data, section_tokens, token_blocks, toxicity, url_rules, web_archive
+from quarry.llm import byte_pair, host_quality, leaks, near_copies, personal_data, section_tokens, token_blocks, toxicity, url_rules, web_archive, words
 
 WORDS = "the river runs past an old mill where grain was ground for bread until the wheel broke and nobody came to mend it".split()
 LONG = " ".join(WORDS[(i * i + i // 7) % len(WORDS)] + str(i % 13) for i in range(400))
@@ -110,6 +111,12 @@ def test_near_copies_equal_brute_force(spark, docs, empty):
     assert by_id(near_copies.near_copies(spark.createDataFrame(list(family.items()), "doc_id long, text string"))) == plain_components(family)
 
 
+def test_every_short_text_has_its_shingles():
+    groups = list(words.shingle_sets(pa.array([f"a short text {i}" for i in range(5000)])))
+    assert np.concatenate([np.diff(bounds) for _, bounds, _ in groups]).tolist() == [1] * 5000
+    assert len(np.unique(np.concatenate([found for _, _, found in groups]))) == 5000
+
+
 def test_quality_counts_equal_plain_python(docs, empty):
     for row in host_quality.judge(docs).collect():
         text, m = row.text or "", row.measures
