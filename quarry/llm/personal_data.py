@@ -17,8 +17,10 @@ secret  20 or more letters and digits, both kinds              context
 ======= =====================================================  =====================
 
 The first four kinds count with or without context.  The others need a score of
-``LEAST_SCORE``, which a confirmed checksum or a telling word in the text just
-before them gives.  Null and empty texts have no spans.
+``LEAST_SCORE``, which a confirmed checksum or a telling word in the text around
+them gives.  Matches of the same kind and what separates them in a list take up
+no room there, so that one label counts for a whole list.  Null and empty texts
+have no spans.
 """
 
 from __future__ import annotations
@@ -33,10 +35,14 @@ from quarry.workspace import read_table
 
 LEAST_SCORE = 0.5
 
-#: Characters before a span that are searched for telling words, and what such a word adds to the score.
+#: Characters on either side of a span that are searched for telling words, and what such a word adds to the score.
 CONTEXT, CONTEXT_SCORE = 40, 0.4
 
+#: What separates the entries of a list.
+LIST_GAP = r"^\P{L}{0,10}\z"
+
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
+_GAP = "array<struct<gap:int,tail:string,after:string>>"
 _BYTE_VALUE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -93,24 +99,37 @@ def _spans(text: Column, kind: Kind, added: bool) -> Column:
     """Spans of one kind, in order; offsets count code points.
 
     Splitting a text by the pattern gives what lies between the matches, so the
-    lengths of both add up to the offsets.
+    lengths of both add up to the offsets.  The context after each match is
+    gathered from the end of the text, the context before it from the start.
     """
     pattern, some = F.lit(kind.pattern), F.contains(text, F.lit("@")) if kind.hint == "@" else text.rlike(kind.hint)
     hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.split(text, kind.pattern, -1)
-    both = F.zip_with(hits, F.slice(gaps, F.lit(1), F.size(hits)), lambda hit, gap: F.struct(hit.alias("hit"), F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT)).alias("before")))
+
+    def trim(gap: Column) -> Column:
+        words = F.when(gap.rlike(LIST_GAP), "").otherwise(gap)
+        return F.struct(F.length(gap).alias("gap"), F.left(words, F.lit(CONTEXT)).alias("head"), F.right(words, F.lit(CONTEXT)).alias("tail"))
+
+    def look_ahead(done: Column, x: Column) -> Column:
+        gap = F.struct(x["gap"].alias("gap"), x["tail"].alias("tail"), done["after"].alias("after"))
+        return F.struct(F.left(F.concat(x["head"], done["after"]), F.lit(CONTEXT)).alias("after"), F.concat(F.array(gap).cast(_GAP), done["gaps"]).alias("gaps"))
+
+    last = F.struct(F.lit("").alias("after"), F.array().cast(_GAP).alias("gaps"))
+    gaps = F.aggregate(F.reverse(F.transform(F.split(text, kind.pattern, -1), trim)), last, look_ahead, lambda done: done["gaps"])
+    both = F.zip_with(hits, gaps, lambda hit, x: F.struct(hit.alias("hit"), x["gap"].alias("gap"), x["tail"].alias("tail"), x["after"].alias("after")))
+    both = F.filter(both, lambda x: x["hit"].isNotNull())  # no match follows the last gap
 
     def add(done: Column, x: Column) -> Column:
         start = done["end"] + x["gap"]
         end = start + F.length(x["hit"])
-        near = F.lower(x["before"]).rlike(kind.words)
+        before = F.right(F.concat(done["before"], x["tail"]), F.lit(CONTEXT))
+        near = F.lower(F.concat_ws(" ", before, x["after"])).rlike(kind.words)
         score = F.lit(kind.score) + F.when(near, F.lit(CONTEXT_SCORE)).otherwise(F.lit(0.0))
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
         good = kind.valid(x["hit"]) & (score >= LEAST_SCORE) if added else kind.valid(x["hit"])
-        return F.struct(end.alias("end"), F.when(good, F.concat(done["spans"], F.array(span).cast(_SPAN))).otherwise(done["spans"]).alias("spans"))
+        return F.struct(end.alias("end"), before.alias("before"), F.when(good, F.concat(done["spans"], F.array(span).cast(_SPAN))).otherwise(done["spans"]).alias("spans"))
 
     nothing = F.array().cast(_SPAN)
-    start = F.struct(F.lit(0).cast("bigint").alias("end"), nothing.alias("spans"))
+    start = F.struct(F.lit(0).cast("bigint").alias("end"), F.lit("").alias("before"), nothing.alias("spans"))
     return F.when(some, F.aggregate(both, start, add, lambda done: done["spans"])).otherwise(nothing)
 
 

@@ -27,6 +27,7 @@ TEXTS = [
     LONG, LONG, LONG.upper(), LONG + " and one more", LONG[:300], "", None, " \n\t ", "one two", "One  TWO", "same line\n" * 30,
     "ünïcödé \U0001f389 text, it's 12.5% of\n\nall   lines ", "x" * 3000, "a b c d e", "### $$$ " * 40,
 ]
+SECRETS = [f"abcdefghij{i:010}" for i in range(50)]
 DOCS = "doc_id long, text string, source string, n_chars long"
 
 
@@ -149,6 +150,11 @@ def test_personal_data_spans_and_masking(spark, empty):
         "DE88 3704 0044 0532 0130 00": ("", "DE88 3704 0044 0532 0130 00"),
         "token: abcdefghij0123456789": ("secret:7:27", "token: [SECRET]"),
         "build abcdefghij0123456789": ("", "build abcdefghij0123456789"),
+        "SSN: 123-45-6789, 987-65-4321": ("ssn:5:16,ssn:18:29", "SSN: [SSN], [SSN]"),
+        "123-45-6789 is my SSN": ("ssn:0:11", "[SSN] is my SSN"),
+        "SSN of the person who lives in the house by the river: 123-45-6789": ("", "SSN of the person who lives in the house by the river: 123-45-6789"),
+        "keys: " + ", ".join(SECRETS): (",".join(f"secret:{6 + 22 * i}:{26 + 22 * i}" for i in range(50)), "keys: " + ", ".join(["[SECRET]"] * 50)),
+        "\n".join(SECRETS) + " are keys": (",".join(f"secret:{21 * i}:{21 * i + 20}" for i in range(50)), "\n".join(["[SECRET]"] * 50) + " are keys"),
         "1" * 50_000: ("", "1" * 50_000), "": ("", ""), None: ("", None),
     }
     df = spark.createDataFrame([(t, "clash") for t in cases], "text string, found string")
