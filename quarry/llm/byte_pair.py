@@ -33,6 +33,9 @@ from quarry.workspace import read_table, ship_package
 #: The split pattern that belongs to the vocabulary: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space for the split pattern that isn't ASCII, as the numbers that its two or three bytes spell.
+_WIDE_SPACES = [int.from_bytes(c.encode(), "big") for c in "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))]
+
 #: Bytes of text encoded together.  More text repeats more of its words.
 BATCH_BYTES = 4 << 20
 
@@ -77,6 +80,12 @@ def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(column.offsets.to_numpy()).astype(np.int64), column.flatten().to_numpy()
 
 
+def _after_wide_space(raw: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the character before each position is white space that isn't ASCII."""
+    a, b, c = (raw[np.maximum(ends - k, 0)].astype(np.int64) for k in (3, 2, 1))
+    return np.isin(b << 8 | c, _WIDE_SPACES) | np.isin(a << 16 | b << 8 | c, _WIDE_SPACES)
+
+
 class BytePairs:
     """Encoder and decoder over one DuckDB connection, for a vocabulary ``token bytes -> rank``."""
 
@@ -125,7 +134,8 @@ class BytePairs:
         """Ids of chunks, each a word with the white space before it.
 
         No match of the split pattern runs from a word into the white space
-        after it, so chunks can be split on their own.
+        after it, so chunks can be split on their own.  Words end in a character
+        that the pattern doesn't take for white space.
         """
         text = raw.tobytes()
         split = [self.pattern.findall(text[a:b].decode()) for a, b in zip(starts.tolist(), ends.tolist())]
@@ -148,7 +158,8 @@ class BytePairs:
         raw, at = string_buffer(column)
         for lo, hi in text_groups(at, BATCH_BYTES):
             own, cuts = raw[at[lo] : at[hi]], at[lo : hi + 1] - at[lo]
-            text, _, ends = find_words(own, cuts)
+            _, _, ends = find_words(own, cuts)
+            ends = ends[~_after_wide_space(own, ends)]
             # A chunk begins where the one before it ended; white space at a text's end is a chunk too.
             ends = np.union1d(ends, cuts[1:][np.diff(cuts) > 0])
             starts = np.concatenate([[0], ends[:-1]])[: len(ends)]

@@ -60,6 +60,14 @@ def test_byte_pairs_equal_tiktoken(docs, empty, ranks):
     assert byte_pair.encode_text(empty, ranks).count() == 0
 
 
+def test_byte_pairs_equal_tiktoken_around_wide_spaces(ranks):
+    plain = tiktoken.Encoding("plain", pat_str=byte_pair.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    signs = "\x1c\x1f\x85\xa0\u1680\u180e\u2000\u2005\u200a\u200b\u2028\u2029\u202f\u205f\u3000\ufeff"
+    texts = [t for c in signs for t in (f"x {c} {c} y", f"x{c} y", f"{c} ", f"{c}", f"x {c}\n{c}{c}  \n", f"é{c}\ty")]
+    found = [ids[a:b].tolist() for _, bounds, ids in byte_pair.BytePairs(ranks).encode(pa.array(texts)) for a, b in zip(bounds, bounds[1:])]
+    assert found == [plain.encode_ordinary(t) for t in texts]
+
+
 def test_token_blocks_round_trip(spark, docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
