@@ -102,7 +102,7 @@ def window_features(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                words = (text.as_py() or "").encode().lower().split()
+                words = (text.as_py() or "").lower().encode().split()
                 windows = [b" " + b" ".join(words[i : i + WORDS]) + b" " for i in range(0, len(words), WORDS)]
                 best = sorted((ordinary(w) - toxic(w) for w in windows), reverse=True)[:3]
                 rows.append([*map(float, best), *[0.0] * (3 - len(best)), float(np.log1p(len(windows)))])

@@ -248,6 +248,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, rows.where("toxic = 0")).collect()} == {0.0}
 
 
+def test_toxicity_ignores_case_in_every_alphabet(spark):
+    dictionaries = toxicity.Dictionaries(" негодяй мерзавец scélérat и в на ".encode(), " и в на ".encode())
+    text = "какой негодяй и мерзавец в городе scélérat"
+    found = by_id(toxicity.window_features(spark.createDataFrame([(1, text), (2, text.upper())], "doc_id long, text string"), dictionaries))
+    assert found[1] == found[2] and found[1][0][0] > 0
+
+
 def test_pipeline_keeps_columns_and_takes_effect(spark, tmp_path):
     texts = {1: LONG, 2: LONG + " end", 3: "too short", 4: LONG[::-1] + " mail me@example.com", 5: "Iron rusts when water and air reach it, and paint keeps both away. " + " ".join(WORDS)}
     spark.createDataFrame([(i, t, "h", len(t)) for i, t in texts.items()], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
