@@ -255,6 +255,19 @@ def test_toxicity_ignores_case_in_every_alphabet(spark):
     assert found[1] == found[2] and found[1][0][0] > 0
 
 
+def test_pipeline_counts_rows_without_or_with_repeated_ids(spark, tmp_path):
+    item = "Iron rusts when water and air reach it, and paint keeps both away."
+    other, third = LONG[::-1], " ".join(sorted(LONG.split()))
+    rows = [(7, LONG), (7, LONG), (None, LONG), (None, other), (None, other), (8, third), (8, item + " " + " ".join(WORDS)), (None, item + " " + " ".join(WORDS[::-1]))]
+    spark.createDataFrame([(i, t, "h", len(t)) for i, t in rows], DOCS).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(7, LONG), (None, other), *rows[5:]])
+    clean = corpus_pipeline.drop_leaked_tests(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in clean.collect()) == Counter(rows[:6])
+
+
 def test_pipeline_keeps_columns_and_takes_effect(spark, tmp_path):
     texts = {1: LONG, 2: LONG + " end", 3: "too short", 4: LONG[::-1] + " mail me@example.com", 5: "Iron rusts when water and air reach it, and paint keeps both away. " + " ".join(WORDS)}
     spark.createDataFrame([(i, t, "h", len(t)) for i, t in texts.items()], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
