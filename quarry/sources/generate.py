@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.order import with_position
+
 # Word lists the generators draw from (invented names and places).
 GIVEN_NAMES = [
     "Ada", "Bram", "Chidi", "Dara", "Elin", "Farid", "Greta", "Hiro", "Ines", "Jonas", "Kaia", "Luca",
@@ -54,11 +56,6 @@ def pick(values: Sequence[str], seed: int, column: str, id_col: Column) -> Colum
     return F.element_at(arr, (F.pmod(hash_int(seed, column, id_col), F.lit(len(values))) + 1).cast("int"))
 
 
-def pick_from(arr: Column, size: Column, seed: int, column: str, id_col: Column) -> Column:
-    """One element of an array column of ``size`` elements, chosen by the hash."""
-    return F.element_at(arr, (F.pmod(hash_int(seed, column, id_col), size) + 1).cast("int"))
-
-
 def generate_people(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
     """People with name, age in [20, 100), company, email, address, phone, city and state."""
     i = F.col("id")
@@ -95,18 +92,18 @@ def generate_suppliers(
 ) -> DataFrame:
     """Supplier rows: contact, company drawn from ``companies`` (column ``company``), email, price, date.
 
-    The company list is aggregated into one array row and attached as a
-    scalar; it holds one entry per distinct company, so its size is bounded by
-    the list, not by ``n``.
+    The distinct companies are numbered in order, and each row is joined to the
+    number that it draws, so no task holds the whole list.
     """
     i = F.col("id")
-    names = companies.select("company").distinct().agg(F.array_sort(F.collect_list("company"))).scalar()
+    names = with_position(companies.select("company").distinct(), ["company"], name="__number", start=0)
+    drawn = F.pmod(hash_int(seed, "company", i), F.lit(names.count()))
     given, family = pick(GIVEN_NAMES, seed, "given", i), pick(SURNAMES, seed, "surname", i)
     cents = F.pmod(hash_int(seed, "price", i), F.lit(999900)) + F.lit(100)
-    return spark.range(n).select(
+    return spark.range(n).withColumn("__number", drawn).join(names, "__number").select(
         i.alias("id"),
         F.concat_ws(" ", given, family).alias("supplier_contact"),
-        pick_from(names, F.size(names), seed, "company", i).alias("company"),
+        "company",
         F.concat(F.lower(given), F.lit("."), F.lower(family), i.cast("string"), F.lit("@supplier.example")).alias(
             "email"
         ),

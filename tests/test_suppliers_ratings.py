@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 
 from quarry.plans import databases as db
 from quarry.plans import ratings as r
 from quarry.plans import suppliers as s
+from quarry.sources import generate
 from tests.sql_check import assert_matches_sql
 
 SQL_CHECKED = [
@@ -35,3 +38,12 @@ def test_generated_suppliers(spark, odd):
     assert len(rows) == 300 and all(x.company in companies for x in rows)
     assert all(1 <= x.share_price <= 10000 and round(x.share_price, 2) == x.share_price for x in rows)
     assert all(x.email.count("@") == 1 and all(x.email.split("@")) and x.supplier_contact for x in rows)
+
+
+def test_generated_suppliers_draw_companies_without_gathering_them(spark):
+    companies = spark.range(3000).selectExpr("concat('company ', id % 1000) AS company")
+    table = generate.generate_suppliers(spark, 200, companies, seed=5)
+    assert "collect_list" not in table._jdf.queryExecution().toString()
+    names = sorted(f"company {i}" for i in range(1000))
+    number = lambda i: int(hashlib.md5(f"5:company:{i}".encode()).hexdigest()[:8], 16) % 1000
+    assert {r.id: r.company for r in table.collect()} == {i: names[number(i)] for i in range(200)}
