@@ -17,7 +17,6 @@ files of lost or repeated tasks do no harm.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -32,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.memo import Memo
+from quarry.llm.memo import Memo, ragged
 from quarry.llm.words import EXACT, FOLDED, find_words, hash_spans, string_buffer, text_groups
 from quarry.workspace import read_table, scratch_dir, ship_package
 
@@ -40,6 +39,9 @@ BLOCK_IDS = 1 << 20
 LANES = 2048
 CHECKPOINT = 128
 
+#: Bytes of blocks that one task reads, about.
+READ_BYTES = 8 << 20
+
 #: The frequencies of the shared table add up to 2 to this power.
 PRECISION = 20
 
@@ -146,8 +148,11 @@ def unsqueeze_ids(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int32)
 
 
-#: Signs after a letter: the tokenizer never joins them with the word before.
-_TAIL = re.compile(rb"(?<=[a-zA-Z])[!-&(-/:-@\[-`{-~]+$")
+#: ASCII letters, and signs that the tokenizer never joins with a letter before them.
+_LETTER, _SIGN = (np.isin(np.arange(256), np.frombuffer(x, np.uint8)) for x in (b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))
+
+#: Parts of words that are encoded as one text.
+_JOINED = 4096
 
 
 class WordTokens:
@@ -156,25 +161,38 @@ class WordTokens:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        (self.mark,) = self.tokenizer.encode("\0", add_special_tokens=False).ids
         self.parts, self.words = Memo(self._encode_parts), Memo(self._encode_words)
 
     def _encode_parts(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        text = raw.tobytes()
-        parts = [text[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        return np.fromiter(map(len, found), np.int64, len(found)), np.fromiter((i for x in found for i in x), np.int32)
+        """Ids of parts, joined to long texts with a zero character after each, which has an id of its own."""
+        n = ends - starts
+        if not raw.all():
+            # The text itself holds that character.
+            found = self._ask([raw[a:b].tobytes().decode() for a, b in zip(starts.tolist(), ends.tolist())])
+            return np.fromiter(map(len, found), np.int64, len(found)), np.concatenate(found)
+        joined = np.full(n.sum() + 3 * len(n), ord(" "), np.uint8)
+        joined[np.arange(n.sum()) + np.repeat(3 * np.arange(len(n)), n)] = ragged(raw, starts, n)
+        stops = np.cumsum(n + 3)
+        joined[stops - 2] = 0
+        cuts = [0, *stops[_JOINED - 1 : -1 : _JOINED].tolist(), len(joined)]
+        ids = np.concatenate(self._ask([joined[a:b].tobytes().decode() for a, b in zip(cuts, cuts[1:])]))
+        marks = np.flatnonzero(ids == self.mark)
+        return np.diff(marks, prepend=-1) - 1, np.delete(ids, marks)
+
+    def _ask(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        text, cuts, word = raw.tobytes(), [], []
-        for i, (a, b) in enumerate(zip(starts.tolist(), ends.tolist())):
-            tail = None if text.find(b"<|", a, b) >= 0 else _TAIL.search(text[a:b])
-            if tail:
-                cuts.append((a, a + tail.start()))
-                word.append(i)
-                a += tail.start()
-            cuts.append((a, b))
-            word.append(i)
-        a, b = np.array(cuts, np.int64).T
+        """Ids of words; signs at a word's end are encoded apart, so that the word is known with other signs too."""
+        last = np.maximum.accumulate(np.where(_SIGN[raw], -1, np.arange(len(raw))))[ends - 1]
+        special = np.flatnonzero((raw[:-1] == ord("<")) & (raw[1:] == ord("|")))
+        whole = np.searchsorted(special, starts) != np.searchsorted(special, ends)
+        tailed = (last >= starts) & (last < ends - 1) & _LETTER[raw[last]] & ~whole
+        word = np.repeat(np.arange(len(starts)), 1 + tailed)
+        a, b = starts[word], ends[word]
+        tail = np.flatnonzero(np.diff(word, prepend=-1) == 0)
+        a[tail] = b[tail - 1] = last[tailed] + 1
         counts, ids = self.parts.lookup(raw, a, b, hash_spans(raw, a, b, EXACT))
         return np.bincount(word, counts, len(starts)).astype(np.int64), ids
 
@@ -300,7 +318,8 @@ def read_blocks(blocks: DataFrame, table: Frequencies, folder: str) -> DataFrame
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).withColumn("before", F.sum("n").over(Window.orderBy("part")) - F.col("n")).drop("n")
     inside = F.sum("n_ids").over(Window.partitionBy("part").orderBy("place")) - F.col("n_ids")
     placed = blocks.withColumn("inside", inside).join(parts, "part").select("file", "place", "size", (F.col("before") + F.col("inside")).alias("start"))
-    return placed.repartition("file", "place").mapInArrow(run, "doc_id long, start long, ids binary")
+    stored = blocks.agg(F.sum("size")).first()[0] or 0
+    return placed.repartition(stored // READ_BYTES + 1, "file", "place").mapInArrow(run, "doc_id long, start long, ids binary")
 
 
 def document_token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
