@@ -59,8 +59,10 @@ class Dictionaries:
 def _typical_words(contexts: DataFrame) -> list[str]:
     """Beginnings of words that mark toxic text, and the words that start with them."""
     bad, good = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
-    starts = F.transform(F.sequence(F.lit(4), F.least(F.lit(8), F.length("word"))), lambda n: F.left(F.col("word"), n))
-    stems = contexts.where(F.length("word") >= 4).select("toxic", F.explode(F.array_distinct(F.concat(starts, F.array("word")))).alias("stem"))
+    # With a space after it, a short word is a beginning of its own and not of longer words.
+    form = F.concat("word", F.lit(" "))
+    starts = F.transform(F.sequence(F.least(F.lit(4), F.length(form)), F.least(F.lit(8), F.length(form))), lambda n: F.left(form, n))
+    stems = contexts.select("toxic", F.explode(F.array_distinct(F.concat(starts, F.array(form)))).alias("stem"))
     stems = stems.groupBy("stem").agg(bad.alias("bad"), good.alias("good")).where((F.col("bad") >= LEAST_CONTEXTS) & (F.col("bad") >= SURPLUS * (F.col("good") + 1)))
     chosen: list[str] = []
     for row in stems.orderBy(F.desc("bad"), F.desc(F.length("stem")), "stem").limit(20 * TYPICAL).collect():
@@ -68,9 +70,9 @@ def _typical_words(contexts: DataFrame) -> list[str]:
             chosen.append(row.stem)
     if not chosen:
         return []
-    marked = F.exists(F.array(*map(F.lit, chosen)), lambda x: F.startswith("word", x))
+    marked = F.exists(F.array(*map(F.lit, chosen)), lambda x: F.startswith(form, x))
     forms = contexts.where(marked & (F.col("toxic") == 1)).groupBy("word").count()
-    return chosen + [r.word for r in forms.orderBy(F.desc("count"), "word").limit(TYPICAL).collect()]
+    return [x.rstrip() for x in chosen] + [r.word for r in forms.orderBy(F.desc("count"), "word").limit(TYPICAL).collect()]
 
 
 def train_dictionaries(labelled: DataFrame) -> Dictionaries | None:
@@ -122,17 +124,26 @@ def fit_curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def training_texts(docs: DataFrame, labels: DataFrame, size: int = TRAINING_ROWS) -> DataFrame:
+    """``doc_id``, ``toxic`` and ``text`` of at most ``size`` labelled documents, the same ones on every run.
+
+    They are drawn by id, so no other text leaves its place.  Rows that repeat an id count as one document.
+    """
+    labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = labels.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("doc_id").agg(F.first("toxic").alias("toxic"), F.min("text").alias("text"))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1).  Half of the rows
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Half of the documents
     used make the dictionaries and the other half the curve, so that the curve
     meets words which the dictionaries haven't seen.
     """
     ship_package(docs.sparkSession)
-    sample = labelled.where("toxic in (0, 1) and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    # The limit leaves one partition, so the sample is dealt out again.
-    sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id").persist()
+    # Dealt to a fixed number of tasks, as few rows would else meet in one.
+    sample = training_texts(docs, labels).repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id").persist()
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
     dictionaries = train_dictionaries(sample.where(half == 0))
     rest = sample.where(half == 1)
@@ -150,5 +161,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    scored = score_toxicity(docs, docs.join(labels, "doc_id"))
+    scored = score_toxicity(docs, labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
