@@ -31,6 +31,9 @@ from quarry.workspace import read_table, scratch_dir, ship_package
 
 FRAME_BYTES = 1 << 20
 
+#: Bytes of records that one task reads, about.
+READ_BYTES = 32 << 20
+
 #: Shorter contents are always stored, as a reference would be as long.
 LEAST_SHARED = 100
 
@@ -167,7 +170,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     # A frame holds about FRAME_BYTES, so its list of records is bounded too.
     frames = index.groupBy("file", "frame", "frame_place", "frame_size").agg(F.collect_list(F.struct("record_place", "record_size")).alias("records"))
     frames = frames.select("file", "frame_place", "frame_size", F.col("records.record_place").alias("places"), F.col("records.record_size").alias("sizes"))
-    return frames.mapInArrow(run, schema)
+    stored = index.agg(F.sum("record_size")).first()[0] or 0
+    return frames.repartition(stored // READ_BYTES + 1, "file", "frame_place").mapInArrow(run, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
