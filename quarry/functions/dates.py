@@ -23,6 +23,11 @@ def time_text(ts: Column) -> Column:
     return F.date_format(ts, "HH:mm:ss")
 
 
+def utc_day(ts: Column) -> Column:
+    """The day of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def in_interval(ts: Column, lo, hi) -> Column:
     """Half-open interval ``lo <= ts < hi`` on the bare column, so the bounds reach the scan."""
     return (ts >= F.lit(lo)) & (ts < F.lit(hi))
