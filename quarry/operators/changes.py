@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.json_text import has_key, is_object, keys_allowed
+from quarry.operators.order import rank_in_group
 
 
 def _order(received: str, change_id: str) -> Column:
@@ -71,12 +72,10 @@ def apply_product_changes(catalog: DataFrame, assessed: DataFrame, key: str = "p
     get a null key and take name, description and price from their body.
     """
     applied = assessed.filter(F.col("status") == "applied")
-    order = _order("received_at", "change_id")
     deleted = applied.filter(F.col("op") == "delete").select(key)
-    fields = F.from_json(F.col("body"), "map<string,string>")
     renames = (
-        applied.filter((F.col("op") == "update") & has_key(F.col("body"), "name"))
-        .select(key, order.alias("__o"), F.try_element_at(fields, F.lit("name")).alias("__name"))
+        _renames(applied, key)
+        .select(key, _order("received_at", "change_id").alias("__o"), F.col("product_name").alias("__name"))
         .groupBy(key)
         .agg(F.max_by("__name", "__o").alias("__name"), F.lit(True).alias("__renamed"))
     )
@@ -87,15 +86,53 @@ def apply_product_changes(catalog: DataFrame, assessed: DataFrame, key: str = "p
         "product_description",
         "product_price",
     )
-    body_ok = is_object(F.col("body"))
+    return kept.unionByName(_inserted(applied, key).select(kept.columns))
+
+
+def _renames(applied: DataFrame, key: str) -> DataFrame:
+    """Updates that set the name, to a text or to null."""
+    name = F.try_element_at(F.from_json(F.col("body"), "map<string,string>"), F.lit("name"))
+    updates = applied.filter((F.col("op") == "update") & has_key(F.col("body"), "name"))
+    return updates.select(key, "change_id", "received_at", name.alias("product_name"))
+
+
+def _inserted(applied: DataFrame, key: str) -> DataFrame:
+    """Inserted products, which have a null key, with the change that made them."""
+    fields, body_ok = F.from_json(F.col("body"), "map<string,string>"), is_object(F.col("body"))
     get = lambda name: F.when(body_ok, F.try_element_at(fields, F.lit(name)))
-    inserts = applied.filter(F.col("op") == "insert").select(
+    return applied.filter(F.col("op") == "insert").select(
         F.lit(None).cast("long").alias(key),
+        "change_id",
+        "received_at",
         get("name").alias("product_name"),
         get("description").alias("product_description"),
         get("price").try_cast("double").try_cast("int").alias("product_price"),
     )
-    return kept.unionByName(inserts)
+
+
+def product_versions(catalog: DataFrame, assessed: DataFrame, key: str = "product_id") -> DataFrame:
+    """Every version that a product has had, with the time from which and until which it was valid.
+
+    A catalogue product begins with a version without ``change_id`` and
+    ``valid_from``.  A rename to the same name starts no version.  Each event of a
+    product is numbered and joined with the one before or after it, so that a
+    product with a large part of all changes is spread over many tasks.
+    """
+    applied = assessed.filter(F.col("status") == "applied")
+    in_order = [F.col("received_at").asc_nulls_first(), F.col("change_id").asc_nulls_first()]
+    first = catalog.select(key, F.lit(None).cast("long").alias("change_id"), F.lit(None).cast("timestamp").alias("received_at"), "product_name")
+    names = rank_in_group(first.unionByName(_renames(applied, key)), key, in_order)
+    before = names.select(key, (F.col("position") + 1).alias("position"), F.col("product_name").alias("__before"))
+    renamed = (F.col("position") == 1) | ~F.col("product_name").eqNullSafe(F.col("__before"))
+    started = names.join(before, [key, "position"], "left").filter(renamed).select(*first.columns, F.lit(False).alias("__ends"))
+
+    deleted = applied.filter(F.col("op") == "delete").select(key, "change_id", "received_at", F.lit(True).alias("__ends"))
+    events = rank_in_group(started.unionByName(deleted, allowMissingColumns=True), key, in_order)
+    after = events.select(key, (F.col("position") - 1).alias("position"), F.col("received_at").alias("valid_to"))
+    versions = events.filter(~F.col("__ends")).join(after, [key, "position"], "left")
+    versions = versions.join(catalog.select(key, "product_description", "product_price"), key)
+    columns = [key, "change_id", "product_name", "product_description", "product_price", F.col("received_at").alias("valid_from")]
+    return versions.select(*columns, "valid_to").unionByName(_inserted(applied, key).select(*columns, F.lit(None).cast("timestamp").alias("valid_to")))
 
 
 def minimal_changes(table: DataFrame, key: str, column: str, rule: Column, new_value: str) -> DataFrame:

@@ -166,3 +166,37 @@ def generate_people(spark: SparkSession, data_dir: str, n: int | None = None, se
     """Invented people, as many as there are customer accounts unless ``n`` is given."""
     count = n if n is not None else customers(spark, data_dir).count()
     return generate.generate_people(spark, count, seed)
+
+
+def customer_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer with an account or an order: the account's values and the totals of its order history.
+
+    Copies of an account or of an order line count once.  Lines are dealt out by
+    customer and order, so that a customer with a large part of all lines is
+    spread over many tasks until only one row is left of each order.
+    """
+    accounts = read_table(spark, data_dir, "customer_accounts").distinct()
+    accounts = accounts.select("customer_id", F.lit(True).alias("has_account"), "age", "is_active_member", "balance", "joined_on")
+    lines = read_table(spark, data_dir, "store_orders").select("customer_id", "order_id", "row_id", "sales", "order_ts")
+    orders = lines.repartition("customer_id", "order_id").distinct().groupBy("customer_id", "order_id")
+    orders = orders.agg(F.sum("sales").alias("sales"), F.min("order_ts").alias("first"), F.max("order_ts").alias("last"))
+    history = orders.groupBy("customer_id").agg(
+        F.count("*").alias("n_orders"), F.sum("sales").alias("total_sales"),
+        F.min("first").alias("first_order_at"), F.max("last").alias("last_order_at"),
+    )
+    zero = {"has_account": False, "n_orders": 0, "total_sales": 0.0}
+    profile = accounts.join(history, "customer_id", "full").fillna(zero, list(zero))
+    return profile.select(
+        "customer_id", "has_account", "age", "is_active_member", "balance", "joined_on", "n_orders", "total_sales", "first_order_at", "last_order_at"
+    )
+
+
+CUSTOMER_ORDER_PROFILE_SQL = """
+WITH a AS (SELECT DISTINCT * FROM customer_accounts),
+h AS (SELECT customer_id, count(DISTINCT order_id) AS n_orders, sum(sales) AS total_sales, min(order_ts) AS first_order_at,
+             max(order_ts) AS last_order_at
+      FROM (SELECT DISTINCT * FROM store_orders) GROUP BY customer_id)
+SELECT coalesce(a.customer_id, h.customer_id) AS customer_id, a.customer_id IS NOT NULL AS has_account, age, is_active_member, balance,
+       joined_on, coalesce(n_orders, 0) AS n_orders, coalesce(total_sales, 0) AS total_sales, first_order_at, last_order_at
+FROM a FULL JOIN h ON a.customer_id = h.customer_id
+"""

@@ -17,6 +17,7 @@ from quarry.functions.numeric import ln_positive, power, round_half_even, safe_r
 from quarry.functions.strings import full_upper
 from quarry.operators import aggregate as agg
 from quarry.operators import clean, order
+from quarry.operators.pairs import pairs_in_groups
 from quarry.workspace import read_table
 
 ORDERS = "store_orders"
@@ -448,3 +449,19 @@ SEGMENT_VARIANT_COUNTS_SQL = """
 SELECT lower(trim(segment)) AS segment_clean, count(*) AS n_lines, count(DISTINCT segment) AS n_spellings
 FROM store_orders GROUP BY lower(trim(segment))
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same order, with their share of each product's orders, for recommendations."""
+    pairs = pairs_in_groups(orders(spark, data_dir), "order_id", "product_id")
+    return pairs.toDF("product_a", "product_b", "n_orders", "share_of_a", "share_of_b")
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT order_id, product_id FROM store_orders),
+n AS (SELECT product_id, count(*) AS n FROM i GROUP BY product_id),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, n_orders, n_orders / x.n AS share_of_a, n_orders / y.n AS share_of_b
+FROM p JOIN n x ON x.product_id = product_a JOIN n y ON y.product_id = product_b
+"""

@@ -129,3 +129,18 @@ def pos_document_append(spark: SparkSession, data_dir: str, folder: str | None =
 POS_DOCUMENT_APPEND_SQL = """
 SELECT doc_id, item, price, quantity, sold_at, store_code, attrs, tags FROM pos_documents
 """
+
+
+def pos_documents_range_read(
+    spark: SparkSession, data_dir: str, lo: datetime = YEAR_2024[0], hi: datetime = YEAR_2024[1], folder: str | None = None
+) -> DataFrame:
+    """Append the documents to a folder laid out by day, and read back those sold in ``[lo, hi)`` without opening the rest."""
+    src = documents(spark, data_dir)
+    target = folder or scratch_dir(spark, "pos-documents-by-day")
+    files.append_documents_by_day(src, target, "sold_at")
+    return files.read_documents_between(spark, target, src.schema, "sold_at", lo, hi)
+
+
+POS_DOCUMENTS_RANGE_READ_SQL = POS_DOCUMENT_APPEND_SQL + """
+WHERE sold_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND sold_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""

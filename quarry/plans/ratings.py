@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import dates
 from quarry.functions.strings import split_pieces
-from quarry.workspace import read_table
+from quarry.workspace import read_table, scratch_dir
 
 LINES = "rating_lines"
 
@@ -46,3 +46,52 @@ WITH t AS (SELECT line_id, CASE WHEN regexp_full_match(split_part(value, ',', 1)
 SELECT line_id, event_time, strftime(event_time, '%d/%m/%Y') AS day_text, strftime(event_time, '%H:%M:%S') AS time_text
 FROM t
 """
+
+
+#: White space of any kind, no-break spaces included.
+_SPACE = r"(?U)\s+"
+
+
+def parse_ratings(log: DataFrame) -> DataFrame:
+    """``log`` with the fields of each line (``value``) as ``rated_at``, ``user_id``, ``title`` and ``rating``, all null if any is bad.
+
+    A line has a real local time, a numeric user id, a title with ``+`` for
+    spaces, and a rating.  Titles are compared in lower case with single spaces.
+    """
+    outer = r"(?U)^\s+|\s+$"
+    fields = F.split(F.regexp_replace("value", outer, ""), ",", -1)
+    title = F.lower(F.regexp_replace(F.regexp_replace(F.translate(fields[2], "+", " "), outer, ""), _SPACE, " "))
+    found = F.struct(
+        dates.parse_local_datetime(fields[0]).alias("rated_at"),
+        F.when(fields[1].rlike(r"\A[0-9]+\z"), fields[1]).alias("user_id"),
+        F.nullif(title, F.lit("")).alias("title"),
+        F.when(fields[3].rlike(r"\A[0-9]+(\.[0-9]+)?\z"), fields[3].cast("double")).alias("rating"),
+    )
+    parsed = log.withColumn("__found", F.when(F.size(fields) == 4, found))
+    names = ["rated_at", "user_id", "title", "rating"]
+    good = F.forall(F.array(*(F.col("__found")[n].isNotNull() for n in names)), lambda x: x)
+    return parsed.select(*log.columns, *(F.when(good, F.col("__found")[n]).alias(n) for n in names))
+
+
+def rating_title_summary(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Ratings, raters and average rating of each film title; unreadable lines go to a side table.
+
+    Ratings are added up by title and user first, so a popular title or a busy user is one row in each task.
+    """
+    parsed = parse_ratings(lines(spark, data_dir).select("line_id", "file_name", "value"))
+    target = rejects_dir or scratch_dir(spark, "rating-rejects") + "/lines"
+    parsed.where("title is null").select("line_id", "file_name", "value").write.parquet(target)
+    users = parsed.where("title is not null").groupBy("title", "user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    n = F.sum("n")
+    return users.groupBy("title").agg(n.alias("n_ratings"), F.count("*").alias("n_users"), (F.sum("total") / n).alias("average_rating"))
+
+
+RATING_TITLE_SUMMARY_SQL = """
+WITH f AS (SELECT string_split(regexp_replace(value, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'), ',') AS f FROM rating_lines),
+p AS (SELECT f[1] AS rated_at, f[2] AS user_id, f[4] AS rating,
+             lower(trim(regexp_replace(replace(f[3], '+', ' '), '[\\s\\pZ]+', ' ', 'g'))) AS title FROM f WHERE len(f) = 4)
+SELECT title, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(CAST(rating AS DOUBLE)) AS average_rating
+FROM p WHERE regexp_full_match(rated_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}') AND TRY_CAST(rated_at AS TIMESTAMP) IS NOT NULL
+  AND regexp_full_match(user_id, '[0-9]+') AND regexp_full_match(rating, '[0-9]+(\\.[0-9]+)?') AND title <> ''
+GROUP BY title
+"""
