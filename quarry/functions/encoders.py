@@ -72,13 +72,8 @@ class SentenceModelEncoder:
 
 
 def make_encoder(model_name: str | None = None, dim: int = 64):
-    """The sentence model when it can be loaded, else the hashing encoder."""
-    if model_name:
-        try:
-            return SentenceModelEncoder(model_name)
-        except ImportError:
-            pass
-    return HashingEncoder(dim)
+    """The named sentence model, or the hashing encoder if none is named.  A model that can't be loaded is an error."""
+    return SentenceModelEncoder(model_name) if model_name else HashingEncoder(dim)
 
 
 def encode_texts(text: Column, model_name: str | None = None, dim: int = 64) -> Column:

@@ -130,7 +130,7 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[
     Rows are first counted per distinct value, so a common value costs one
     row.  The counts are dealt to ranges of values and stored; running totals
     inside each range, after the totals of the ranges before it, give the
-    ranks that each value covers.  Groups without values give no row.
+    ranks that each value covers.  Groups without values give no row; null is a group.
     """
     vals = long_df.select(F.col(group).alias("__g"), F.col(value).cast("double").alias("__v")).where("__v is not null")
     counts = vals.groupBy("__g", "__v").agg(F.count(F.lit(1)).alias("__c"))
@@ -142,7 +142,8 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[
         F.sum("__rows").over(Window.partitionBy("__g")).alias("__n"),
     )
     upto = F.sum("__c").over(Window.partitionBy("__g", "__part").orderBy("__v"))
-    ranked = counts.withColumn("__upto", upto).join(parts, ["__g", "__part"])
+    parts = parts.withColumnsRenamed({"__g": "__pg", "__part": "__pp"})
+    ranked = counts.withColumn("__upto", upto).join(parts, (F.col("__part") == F.col("__pp")) & F.col("__g").eqNullSafe(F.col("__pg")))
     end = F.col("__before") + F.col("__upto")
     # A value covers the 0-based ranks from ``end - count`` to before ``end``.
     at = lambda rank: F.max(F.when((end - F.col("__c") <= rank) & (rank < end), F.col("__v")))
@@ -207,6 +208,10 @@ def approx_distinct(df: DataFrame, group: str, column: str, rsd: float = 0.01) -
     )
 
 
+#: Keys that a task of a keyed reduce holds before it passes them on.
+KEYS_IN_MEMORY = 100_000
+
+
 def keyed_reduce(
     df: DataFrame,
     key: str,
@@ -223,13 +228,18 @@ def keyed_reduce(
     the same fold combines the partials, each key's partials now sitting in
     one partition.  A key holding a third of all rows is therefore reduced in
     every partition before it is shuffled.  Missing values are skipped; a key
-    with only missing values reduces to null.
+    with only missing values reduces to null.  Partials are combined in key
+    order, so a task holds few keys at a time.
     """
     key_type = dict(df.dtypes)[key]
     schema = f"`{key}` {key_type}, `{name}` {result_type}"
 
     arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
 
+    def rows(acc: dict) -> pa.RecordBatch:
+        columns = [pa.array(x, f.type) for x, f in zip((acc.keys(), acc.values()), arrow_schema)]
+        return pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+
     def fold(batches):
         acc: dict = {}
         for batch in batches:
@@ -239,10 +249,14 @@ def keyed_reduce(
                     continue
                 cur = acc.get(k)
                 acc[k] = v if cur is None else func(cur, v)
+            if len(acc) > KEYS_IN_MEMORY:
+                # Only the last key can go on in the next batch when keys are in order.
+                last = {k: acc.pop(k)}
+                yield rows(acc)
+                acc = last
         if acc:
-            columns = [pa.array(x, f.type) for x, f in zip((acc.keys(), acc.values()), arrow_schema)]
-            yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+            yield rows(acc)
 
     ship_package(df.sparkSession)
     partial = df.select(key, F.col(column).alias(name)).mapInArrow(fold, schema)
-    return partial.repartition(key).mapInArrow(fold, schema)
+    return partial.repartition(key).sortWithinPartitions(key).mapInArrow(fold, schema)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -85,13 +87,14 @@ def drop_where(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def fill_missing(df: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
-    """Replace nulls with a default per column; nothing else changes."""
-    return df.na.fill(dict(defaults))
+    """Replace nulls with a default per column; nothing else changes, NaN included."""
+    fill = lambda name, kind: F.coalesce(name, F.lit(defaults[name]).cast(kind)).alias(name) if name in defaults else F.col(name)
+    return df.select(*(fill(name, kind) for name, kind in df.dtypes))
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Remove rows with a null in any (or any listed) column."""
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
+    """Remove rows with a null in any (or any listed) column; NaN is a value."""
+    return df.filter(reduce(and_, (F.col(name).isNotNull() for name in subset or df.columns)))
 
 
 def label_by_threshold(column: str, rules: Sequence[tuple[Column, str]], default: str | None) -> Column:

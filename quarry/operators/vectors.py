@@ -1,10 +1,9 @@
 """Text features and vectors: TF-IDF on a top-k vocabulary, scaling, assembly, loading and search.
 
-* ``tfidf_top_terms`` keeps the ``k`` most frequent terms of a text column and
+* ``with_tfidf`` keeps the ``k`` most frequent terms of a text column and
   weights each row's counts by a smoothed inverse document frequency, then
-  L2-normalises the row.  Term counts are aggregated per (row, term) and per
-  term with partial aggregation, and only the ``k``-term vocabulary is
-  broadcast, so neither a hot term nor a long text lands in one task.
+  L2-normalises the row.  Only counts of terms are shuffled, after partial
+  aggregation, so neither a hot term nor a long text lands in one task.
 * ``nearest_neighbours`` is an exact k-nearest search.  Queries and searched
   vectors are cut into blocks by their size, and each pair of blocks is compared
   in NumPy through a cogroup, so no task or driver ever holds a whole table.  Only the ``k``
@@ -30,37 +29,30 @@ def terms(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0), F.array().cast("array<string>"))
 
 
-def tfidf_top_terms(df: DataFrame, key: str, text: str, k: int) -> DataFrame:
-    """``(key, weights)``: TF-IDF over the ``k`` terms with the highest total count.
+def with_tfidf(df: DataFrame, text: str, k: int, name: str = "weights") -> DataFrame:
+    """``df`` with each row's TF-IDF weights over the ``k`` terms with the highest total count.
 
     Ties at the cut are broken alphabetically and the kept terms are ordered
     alphabetically.  A term's weight is ``count x (ln((1 + N) / (1 + df)) + 1)``
     with ``N`` the number of rows and ``df`` the rows containing it; the row's
     weights are divided by their Euclidean norm and stay 0 when all are 0.
+
+    One aggregate finds the terms.  They are a scalar subquery of at most ``k``
+    entries, so each row's weights need no join.
     """
-    rows = df.select(key, text)
-    n_rows = rows.agg(F.count(F.lit(1)).cast("double")).scalar()
-    tf = (
-        rows.select(key, F.explode(terms(F.col(text))).alias("term"))
-        .groupBy(key, "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
-    stats = tf.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
-    vocab = stats.orderBy(F.col("total").desc(), F.col("term").asc()).limit(k)
-    vocab = vocab.withColumn("idf", F.ln((F.lit(1.0) + n_rows) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))
-    vocab_terms = vocab.agg(F.array_sort(F.collect_list("term"))).scalar()
-    # The vocabulary has at most k rows, so broadcasting it is bounded by k.
-    weighted = tf.join(F.broadcast(vocab.select("term", "idf")), "term").select(
-        key, "term", (F.col("tf") * F.col("idf")).alias("w")
-    )
-    per_row = weighted.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("term", "w"))).alias("__m"))
-    # Subqueries may not sit inside lambdas, so the vocabulary becomes a column first.
-    all_rows = rows.select(key).join(per_row, key, "left").withColumn("__vocab", vocab_terms)
-    raw = F.transform(F.col("__vocab"), lambda t: F.coalesce(F.try_element_at(F.col("__m"), t), F.lit(0.0)))
-    all_rows = all_rows.withColumn("__raw", raw)
-    norm = F.sqrt(F.aggregate(F.col("__raw"), F.lit(0.0), lambda acc, x: acc + x * x))
-    weights = F.when(norm == 0, F.col("__raw")).otherwise(F.transform(F.col("__raw"), lambda x: x / norm))
-    return all_rows.select(key, weights.alias("weights"))
+    found = df.select(F.array_sort(terms(F.col(text))).alias("found"))
+    cells = F.transform("found", lambda t, i: F.struct(t.alias("term"), (~t.eqNullSafe(F.get("found", i - 1))).alias("first")))
+    stats = found.select(F.inline(cells)).groupBy("term").agg(F.count("*").alias("total"), F.count_if("first").alias("df"))
+    n_rows = df.agg(F.count("*").cast("double")).scalar()
+    idf = F.ln((F.lit(1.0) + n_rows) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
+    kept = stats.orderBy(F.col("total").desc(), F.col("term").asc()).limit(k).select("term", idf.alias("idf"))
+    vocabulary = kept.agg(F.array_sort(F.collect_list(F.struct("term", "idf")))).scalar()
+    # Subqueries may not sit inside functions of arrays, so the vocabulary becomes a column first.
+    rows = df.withColumns({"__kept": vocabulary, "__terms": terms(F.col(text))})
+    rows = rows.withColumn("__raw", F.transform("__kept", lambda v: F.size(F.filter("__terms", lambda t: t == v["term"])) * v["idf"]))
+    norm = F.sqrt(F.aggregate("__raw", F.lit(0.0), lambda total, x: total + x * x))
+    weights = F.when(norm == 0, F.col("__raw")).otherwise(F.transform("__raw", lambda x: x / norm))
+    return rows.withColumn(name, weights).drop("__kept", "__terms", "__raw")
 
 
 def min_max_scaled(df: DataFrame, column: str) -> Column:
@@ -148,6 +140,10 @@ def _top_k_kernel(q_ids, q_vecs, q_ks, x_ids, x_mat, budget_bytes: int = 64 << 2
     return out_q, out_i, out_d, out_k
 
 
+#: Blocks whose candidates for one query are compared in one task.
+BLOCKS_AT_ONCE = 256
+
+
 def nearest_neighbours(
     queries: DataFrame,
     items: DataFrame,
@@ -173,12 +169,18 @@ def nearest_neighbours(
     )
     ship_package(spark)
     qtype = dict(queries.dtypes)[query_key]
-    cand_schema = f"__q {qtype}, __i long, __d double, __k int"
+    cand_schema = f"__q {qtype}, __i long, __d double, __k int, __b long"
     blocks = lambda frame: max(1, math.ceil(frame.count() * (dim * 8 + 16) / block_bytes))
-    cands = _blocked_search(q, x, cand_schema, blocks(q), blocks(x))
-    w = Window.partitionBy("__q").orderBy(F.col("__d").asc(), F.col("__i").asc())
-    # At most k candidates per query and block reach this window.
-    ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("__k"))
+    left = blocks(x)
+    ranked = _blocked_search(q, x, cand_schema, blocks(q), left)
+    # Each block gives a query k candidates.  They are cut to k for every BLOCKS_AT_ONCE blocks, until one group is left.
+    while True:
+        left = -(-left // BLOCKS_AT_ONCE)
+        w = Window.partitionBy("__q", "__b").orderBy(F.col("__d").asc(), F.col("__i").asc())
+        ranked = ranked.withColumn("__b", F.floor(F.col("__b") / BLOCKS_AT_ONCE)).withColumn("rank", F.row_number().over(w))
+        ranked = ranked.filter(F.col("rank") <= F.col("__k"))
+        if left == 1:
+            break
     return ranked.select(
         F.col("__q").alias(query_key),
         F.col("rank").cast("int"),
@@ -201,12 +203,12 @@ def _blocked_search(q: DataFrame, x: DataFrame, schema: str, n_buckets: int, n_b
         import pandas as pd
 
         if len(qpdf) == 0 or len(xpdf) == 0:
-            return pd.DataFrame({"__q": [], "__i": [], "__d": [], "__k": []})
+            return pd.DataFrame({"__q": [], "__i": [], "__d": [], "__k": [], "__b": []})
         mat = np.stack([np.asarray(v, dtype="float64") for v in xpdf["__xv"]])
         qs, its, ds, ks = _top_k_kernel(
             qpdf["__q"].tolist(), [np.asarray(v, dtype="float64") for v in qpdf["__qv"]], qpdf["__k"].tolist(),
             xpdf["__i"].to_numpy(), mat,
         )
-        return pd.DataFrame({"__q": qs, "__i": its, "__d": ds, "__k": ks})
+        return pd.DataFrame({"__q": qs, "__i": its, "__d": ds, "__k": ks, "__b": int(xpdf["__b"].iloc[0])})
 
     return qb.groupBy("__b", "__r").cogroup(xb.groupBy("__b", "__r")).applyInPandas(search, schema)

@@ -147,16 +147,11 @@ GROUP BY word
 
 def build_product_vectors(products: DataFrame, terms_per_text: int = 2) -> DataFrame:
     """``(product_id, vector)``: name TF-IDF, description TF-IDF and min-max scaled price."""
-    name_w = V.tfidf_top_terms(products, "product_id", "product_name", terms_per_text)
-    desc_w = V.tfidf_top_terms(products, "product_id", "product_description", terms_per_text)
-    price = products.select("product_id", V.min_max_scaled(products, "product_price").alias("__price"))
-    joined = price.join(name_w.withColumnRenamed("weights", "__n"), "product_id").join(
-        desc_w.withColumnRenamed("weights", "__d"), "product_id"
-    )
+    weighted = V.with_tfidf(products, "product_name", terms_per_text, "__name")
+    weighted = V.with_tfidf(weighted, "product_description", terms_per_text, "__description")
     # A text column with fewer distinct terms than asked for still fills its slots, with zeros.
-    vec = V.assemble(V.pad_to(F.col("__n"), terms_per_text), V.pad_to(F.col("__d"), terms_per_text),
-                     F.array(F.col("__price")))
-    return joined.select("product_id", vec.alias("vector"))
+    texts = [V.pad_to(F.col(c), terms_per_text) for c in ("__name", "__description")]
+    return weighted.select("product_id", V.assemble(*texts, F.array(V.min_max_scaled(products, "product_price"))).alias("vector"))
 
 
 def product_vector_build(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

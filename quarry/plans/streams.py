@@ -135,24 +135,25 @@ def rating_lines_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/records").select("line_id", "value")
 
 
+#: Values in one batch of the counter stream, at most.
+COUNTER_ROWS = 10_000_000
+
 RATE_COUNTER_SQL = "SELECT range AS value, range + 1 AS output FROM range((SELECT count(*) FROM store_orders))"
 
 
 def rate_counter_stream(spark: SparkSession, data_dir: str, n: int | None = None, batches: int = 4,
-                        interval: str = "500 milliseconds", timeout_s: float = 600.0) -> DataFrame:
+                        interval: str = "500 milliseconds") -> DataFrame:
     """A counter stream with ``output = value + 1``, run on a fixed trigger until ``n`` values exist."""
     total = n if n is not None else read_table(spark, data_dir, "store_orders").count()
-    per_batch = max(1, math.ceil(total / batches))
+    per_batch = min(COUNTER_ROWS, max(1, math.ceil(total / batches)))
     counter = Q.with_counter_output(sources.counter_stream(spark, per_batch))
     checkpoint, out = _folders(spark, "rate-counter")
     q = runner.start(counter, checkpoint, sink="parquet", path=out, trigger={"processingTime": interval})
-    deadline = time.monotonic() + timeout_s
     try:
-        while sum(p["numInputRows"] for p in q.recentProgress) < total:
+        # Batches are numbered from 0 and all have the same size.
+        while q.lastProgress is None or (q.lastProgress["batchId"] + (q.lastProgress["numInputRows"] > 0)) * per_batch < total:
             if q.exception() is not None:
                 raise q.exception()
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"counter stream produced fewer than {total} rows in {timeout_s} s")
             time.sleep(0.2)
     finally:
         q.stop()
@@ -160,11 +161,10 @@ def rate_counter_stream(spark: SparkSession, data_dir: str, n: int | None = None
 
 
 def supplier_company_count_stream_from(feed: DataFrame, query_name: str | None = None) -> DataFrame:
-    """Running rows per company, exposed as an in-memory table queryable by name."""
+    """Running rows per company, stored after each batch and queryable by name."""
     spark = feed.sparkSession
     name = query_name or scratch_name("supplier_company_counts")
-    ck = scratch_dir(spark, "company-counts")
-    runner.run_available(Q.running_counts(feed, "company"), ck, sink="memory", output_mode="complete", query_name=name)
+    complete_table(spark, Q.running_counts(feed, "company"), "company-counts").createOrReplaceTempView(name)
     return spark.table(name)
 
 

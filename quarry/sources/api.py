@@ -97,8 +97,9 @@ def employee_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     other response becomes a reject with its url, status and reason.
     """
     parsed = responses.withColumn("__arr", F.from_json(F.col("body"), EMPLOYEE_SCHEMA))
-    # A single object would parse as an array of one record.
-    ok = (F.col("status") == 200) & F.col("__arr").isNotNull() & F.col("body").rlike(r"^\s*\[")
+    # A single object would parse as an array of one record, and text after the array would be ignored.
+    is_list = F.col("body").rlike(r"^\s*\[") & json_text.is_one_value(F.col("body"))
+    ok = (F.col("status") == 200) & F.coalesce(is_list & F.forall("__arr", lambda x: x.isNotNull()), F.lit(False))
     reason = F.when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string"))).otherwise(
         F.lit("body is not a JSON array of objects")
     )

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from quarry.workspace import scratch_dir
 
 _PREFIX = "spark.quarry.jdbc."
+
+#: Rows that one task reads from a database table, on average.
+ROWS_PER_READ = 50_000
+
 _LOCAL_DATABASES: dict[str, str] = {}
 
 
@@ -86,17 +90,18 @@ def read_columns(
     columns: list[str],
     props: Mapping[str, str],
     partition_column: str,
-    num_partitions: int = 8,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Selected columns read in parallel ranges of a numeric key.
 
-    The key's bounds come from one MIN / MAX query pushed to the database;
-    each of the ``num_partitions`` tasks then reads its own key range, and
-    only the selected columns are fetched (Spark prunes the column list).
+    The table's size and the key's bounds come from one query pushed to the
+    database.  Each task then reads its own key range, ``ROWS_PER_READ`` rows on
+    average unless ``num_partitions`` is given, and only the selected columns are
+    fetched (Spark prunes the column list).
     """
     pushed = {**props, "pushDownAggregate": "true"}
     bounds = spark.read.jdbc(url, table, properties=pushed).agg(
-        F.min(partition_column).alias("lo"), F.max(partition_column).alias("hi")
+        F.min(partition_column).alias("lo"), F.max(partition_column).alias("hi"), F.count("*").alias("n")
     ).first()
     if bounds is None or bounds["lo"] is None:
         return spark.read.jdbc(url, table, properties=dict(props)).select(*columns)
@@ -106,7 +111,7 @@ def read_columns(
         column=partition_column,
         lowerBound=int(bounds["lo"]),
         upperBound=int(bounds["hi"]) + 1,
-        numPartitions=num_partitions,
+        numPartitions=num_partitions or bounds["n"] // ROWS_PER_READ + 1,
         properties=dict(props),
     ).select(*columns)
 

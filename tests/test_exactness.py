@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions import json_text
 from quarry.functions.strings import plain_decimal
-from quarry.operators import aggregate
+from quarry.operators import aggregate, clean
 from quarry.operators.order import with_position
+from quarry.operators.vectors import nearest_neighbours
 from quarry.plans import responses, sales
 from quarry.sources import api, html, jdbc
 
@@ -64,3 +65,39 @@ def test_publishing_again_replaces_the_tables(spark, odd):
 def test_table_cells_without_end_tags():
     page = "<table><tr><th>A<th><tr><td>1<td>2<tr><td>3<td>4<td>5</table>"
     assert html.tables(page) == [(0, 0, "A", "1"), (0, 0, "", "2"), (0, 1, "A", "3"), (0, 1, "", "4"), (0, 1, "", "5")]
+
+
+def test_only_nulls_count_as_missing(spark):
+    df = spark.createDataFrame([(1, float("nan"), "a"), (2, None, "b"), (3, 1.0, None)], "id int, x double, s string")
+    filled = {r.id: (r.x, r.s) for r in clean.fill_missing(df, {"x": 0.0, "s": "none"}).collect()}
+    assert filled[1][0] != filled[1][0] and filled[2] == (0.0, "b") and filled[3] == (1.0, "none")
+    assert [r.id for r in clean.drop_incomplete(df).collect()] == [1]
+
+
+def test_quantiles_of_the_group_without_a_name(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, v double")
+    assert {r.g: r.m for r in aggregate.exact_quantiles(df, "g", "v", [0.5], ["m"]).collect()} == {None: 2.0, "a": 5.0}
+
+
+def test_keyed_reduce_with_more_keys_than_fit_in_memory(spark, monkeypatch):
+    monkeypatch.setattr("quarry.operators.aggregate.KEYS_IN_MEMORY", 7)
+    df = spark.range(3000).select((F.col("id") % 500).alias("k"), F.col("id").alias("v"))
+    found = {r.k: r.reduced for r in aggregate.keyed_reduce(df, "k", "v", max, "long").collect()}
+    assert found == {k: 2500 + k for k in range(500)}
+
+
+def test_employee_lists_hold_objects_and_nothing_else(spark):
+    bodies = ['[{"id":1}]', ' [ ] ', '[{"id":1}] x', '[{"id":1}]]', '[null]', '[{"id":1},null]', '{"id":1}', '[{"id":1}],[{"id":2}]', '[{"id":1}', "5", ""]
+    df = spark.createDataFrame([(i, f"u{i}", 200, b) for i, b in enumerate(bodies)], "response_id long, url string, status int, body string")
+    records, rejects = api.employee_records(df)
+    assert [(r.response_id, r.id) for r in records.collect()] == [(0, 1)]
+    assert {r.url for r in rejects.collect()} == {f"u{i}" for i in range(2, len(bodies))}
+
+
+def test_candidates_are_cut_in_steps(spark, monkeypatch):
+    items = spark.range(300).select("id", F.array((F.col("id") * 7 % 300).cast("double"), F.lit(0.0)).alias("v"))
+    queries = spark.createDataFrame([(0, [10.2, 0.0]), (1, [299.0, 0.0])], "q long, v array<double>")
+    search = lambda size: {(r.q, r["rank"]): r.id for r in nearest_neighbours(queries, items, "q", "v", F.lit(4), "id", "v", 2, block_bytes=size).collect()}
+    whole = search(1 << 20)
+    monkeypatch.setattr("quarry.operators.vectors.BLOCKS_AT_ONCE", 3)
+    assert search(32 * 10) == whole and len(whole) == 8

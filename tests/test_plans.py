@@ -55,4 +55,9 @@ def test_native_jobs_run_no_python(spark, odd, job):
 
 def test_python_only_where_intended(spark, odd):
     assert "ArrowEvalPython" in plan(products.product_price_udf_map(spark, odd))
-    assert "MapInPandas" in plan(products.product_nearest_search(spark, odd))
+    assert "FlatMapCoGroups" in plan(products.product_nearest_search(spark, odd))
+
+
+def test_product_vectors_need_no_shuffle_by_product(spark, odd):
+    text = plan(products.build_product_vectors(products.catalog(spark, odd)))
+    assert "Join" not in text and not re.search(r"hashpartitioning\(product_id", text)

@@ -55,7 +55,7 @@ def test_rows_to_json_round_trip(spark, odd):
 def test_tfidf_by_hand(spark):
     rows = [(1, "apple apple pear"), (2, "pear plum"), (3, None), (4, "a b")]
     df = spark.createDataFrame(rows, "id long, t string")
-    got = {r.id: r.weights for r in V.tfidf_top_terms(df, "id", "t", 2).collect()}
+    got = {r.id: r.weights for r in V.with_tfidf(df, "t", 2).collect()}
     n = 4
     idf = lambda dfreq: math.log((1 + n) / (1 + dfreq)) + 1
     # top-2 by total count: apple (2), pear (2); plum (1) is cut.  Order: apple, pear.
