@@ -97,8 +97,9 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", columns: li
     measured = docs.sparkSession.read.parquet(folder)
     limit = F.when(F.col("host_rate") > HOST_RATE, BROKEN_ON_BAD_HOST).otherwise(BROKEN)
     kept = ~base_failed(F.col("measures")) & (broken_rules(F.col("measures")) < limit)
-    joined = measured.join(host_rates(measured, "__host"), F.coalesce("__host", F.lit("")) == F.col("host"), "left")
-    return joined.withColumn("kept", kept).drop("host", "__host")
+    rates = host_rates(measured, "__host").withColumnRenamed("host", "__rated")
+    joined = measured.join(rates, F.coalesce("__host", F.lit("")) == F.col("__rated"), "left")
+    return joined.withColumn("kept", kept).drop("__rated", "__host")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,11 +133,11 @@ def _spans(text: Column, kind: Kind, added: bool) -> Column:
     return F.when(some, F.aggregate(both, start, add, lambda done: done["spans"])).otherwise(nothing)
 
 
-def find_spans(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``found``: the spans of each kind.  An input column ``found`` is replaced."""
+def find_spans(docs: DataFrame, text: str = "text", output: str = "found") -> DataFrame:
+    """``docs`` with a struct column ``output``: the spans of each kind.  An input column of that name is replaced."""
     body = F.coalesce(docs[text], F.lit(""))
     kinds = [(k, False) for k in BASE_KINDS] + [(k, True) for k in ADDED_KINDS]
-    return docs.withColumn("found", F.struct(*(_spans(body, k, added).alias(k.name) for k, added in kinds)))
+    return docs.withColumn(output, F.struct(*(_spans(body, k, added).alias(k.name) for k, added in kinds)))
 
 
 def listed(spans: Column) -> Column:
@@ -148,8 +148,8 @@ def listed(spans: Column) -> Column:
 def mask(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets; spans that overlap become one, named for the first."""
     names = [k.name for k in BASE_KINDS + ADDED_KINDS]
-    spans = F.array_sort(F.transform(F.concat(*(F.col("found")[n] for n in names)), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    frame = find_spans(docs, text).withColumn("__spans", spans)
+    spans = F.array_sort(F.transform(F.concat(*(F.col("__found")[n] for n in names)), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    frame = find_spans(docs, text, "__found").withColumn("__spans", spans)
     piece = "struct<start:bigint,end:bigint,kind:string>"
 
     def join(done: Column, s: Column) -> Column:

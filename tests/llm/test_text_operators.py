@@ -173,6 +173,12 @@ def test_personal_data_spans_and_masking(spark, empty):
     assert personal_data.mask(empty).count() == 0
 
 
+def test_clashing_columns_keep_their_values(spark):
+    docs = spark.createDataFrame([(1, "write to a@b.c", "x", "mine", "own")], "doc_id int, text string, source string, host string, found string")
+    assert tuple(personal_data.mask(docs).first()) == (1, "write to [EMAIL]", "x", "mine", "own")
+    assert host_quality.judge(docs).select("host", "found", "kept").first() == ("mine", "own", False)
+
+
 def test_leaks_are_found_and_clean_text_is_not(spark, docs, empty):
     items = [(1, "Which bird sings before the first light of day? The small brown wren does so."), (2, None), (3, ""), (4, "Iron rusts when water and air reach it.")]
     items = spark.createDataFrame(items, "item_id long, text string")
