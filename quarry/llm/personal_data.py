@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.running import running
 from quarry.workspace import read_table
 
 LEAST_SCORE = 0.5
@@ -41,8 +42,11 @@ CONTEXT, CONTEXT_SCORE = 40, 0.4
 #: What separates the entries of a list.
 LIST_GAP = r"^\P{L}{0,10}\z"
 
-_SPAN = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
-_GAP = "array<struct<gap:int,tail:string,after:string>>"
+_SPANS = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
+
+#: Characters of the pieces that a text is cut into before masking, as a power of two.
+_PIECE_BITS = 10
+
 _BYTE_VALUE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -95,49 +99,63 @@ ADDED_KINDS = [
 ]
 
 
-def _spans(text: Column, kind: Kind, added: bool) -> Column:
-    """Spans of one kind, in order; offsets count code points.
+def _context(gap: Column) -> Column:
+    """Both ends of what lies between two matches; nothing of what separates them in a list."""
+    words = F.when(gap.rlike(LIST_GAP), "").otherwise(gap)
+    return F.struct(F.left(words, F.lit(CONTEXT)).alias("head"), F.right(words, F.lit(CONTEXT)).alias("tail"))
+
 
-    Splitting a text by the pattern gives what lies between the matches, so the
-    lengths of both add up to the offsets.  The context after each match is
-    gathered from the end of the text, the context before it from the start.
+def _spans(kind: Kind, added: bool, hits: Column, gaps: Column, ends: Column, words: Column, told: Column) -> Column:
+    """The confirmed matches of one kind (``hits``), in order; null if there are none.
+
+    ``ends`` are the ends of the matches before each gap, ``words`` the contexts
+    with text in them, and ``told`` how many of those lie before each gap.
     """
-    pattern, some = F.lit(kind.pattern), F.contains(text, F.lit("@")) if kind.hint == "@" else text.rlike(kind.hint)
-    hits = F.regexp_extract_all(text, pattern, F.lit(0))
-
-    def trim(gap: Column) -> Column:
-        words = F.when(gap.rlike(LIST_GAP), "").otherwise(gap)
-        return F.struct(F.length(gap).alias("gap"), F.left(words, F.lit(CONTEXT)).alias("head"), F.right(words, F.lit(CONTEXT)).alias("tail"))
-
-    def look_ahead(done: Column, x: Column) -> Column:
-        gap = F.struct(x["gap"].alias("gap"), x["tail"].alias("tail"), done["after"].alias("after"))
-        return F.struct(F.left(F.concat(x["head"], done["after"]), F.lit(CONTEXT)).alias("after"), F.concat(F.array(gap).cast(_GAP), done["gaps"]).alias("gaps"))
-
-    last = F.struct(F.lit("").alias("after"), F.array().cast(_GAP).alias("gaps"))
-    gaps = F.aggregate(F.reverse(F.transform(F.split(text, kind.pattern, -1), trim)), last, look_ahead, lambda done: done["gaps"])
-    both = F.zip_with(hits, gaps, lambda hit, x: F.struct(hit.alias("hit"), x["gap"].alias("gap"), x["tail"].alias("tail"), x["after"].alias("after")))
-    both = F.filter(both, lambda x: x["hit"].isNotNull())  # no match follows the last gap
-
-    def add(done: Column, x: Column) -> Column:
-        start = done["end"] + x["gap"]
-        end = start + F.length(x["hit"])
-        before = F.right(F.concat(done["before"], x["tail"]), F.lit(CONTEXT))
-        near = F.lower(F.concat_ws(" ", before, x["after"])).rlike(kind.words)
+
+    def span(hit: Column, i: Column) -> Column:
+        # Every entry of ``words`` has a character, so ``CONTEXT`` of them always fill the context.
+        seen = F.get(told, i + 1).cast("int")
+        places = F.sequence(F.lit(0), F.lit(CONTEXT - 1))
+        before = F.right(F.array_join(F.transform(places, lambda k: F.get(words, seen - CONTEXT + k)["tail"]), ""), F.lit(CONTEXT))
+        after = F.left(F.array_join(F.transform(places, lambda k: F.get(words, seen + k)["head"]), ""), F.lit(CONTEXT))
+        near = F.lower(F.concat_ws(" ", before, after)).rlike(kind.words)
         score = F.lit(kind.score) + F.when(near, F.lit(CONTEXT_SCORE)).otherwise(F.lit(0.0))
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        good = kind.valid(x["hit"]) & (score >= LEAST_SCORE) if added else kind.valid(x["hit"])
-        return F.struct(end.alias("end"), before.alias("before"), F.when(good, F.concat(done["spans"], F.array(span).cast(_SPAN))).otherwise(done["spans"]).alias("spans"))
+        start = F.get(ends, i) + F.length(F.get(gaps, i))
+        return F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(hit)).alias("end"), score.alias("score"), hit.alias("hit"))
 
-    nothing = F.array().cast(_SPAN)
-    start = F.struct(F.lit(0).cast("bigint").alias("end"), F.lit("").alias("before"), nothing.alias("spans"))
-    return F.when(some, F.aggregate(both, start, add, lambda done: done["spans"])).otherwise(nothing)
+    good = lambda s: kind.valid(s["hit"]) & (s["score"] >= LEAST_SCORE) if added else kind.valid(s["hit"])
+    return F.transform(F.filter(F.transform(hits, span), good), lambda s: F.struct(*(s[n].alias(n) for n in ("kind", "start", "end", "score"))))
 
 
 def find_spans(docs: DataFrame, text: str = "text", output: str = "found") -> DataFrame:
-    """``docs`` with a struct column ``output``: the spans of each kind.  An input column of that name is replaced."""
+    """``docs`` with a struct column ``output``: the spans of each kind.  An input column of that name is replaced.
+
+    Offsets count code points.  Splitting a text by a pattern gives what lies
+    between its matches, so the lengths of both add up to the offsets.
+    """
     body = F.coalesce(docs[text], F.lit(""))
     kinds = [(k, False) for k in BASE_KINDS] + [(k, True) for k in ADDED_KINDS]
-    return docs.withColumn(output, F.struct(*(_spans(body, k, added).alias(k.name) for k, added in kinds)))
+    part = lambda kind, name: f"__{kind.name}_{name}"
+
+    def hits(kind: Kind) -> Column:
+        some = F.contains(body, F.lit("@")) if kind.hint == "@" else body.rlike(kind.hint)
+        return F.when(some, F.regexp_extract_all(body, F.lit(kind.pattern), F.lit(0)))
+
+    steps = [
+        ("hits", hits),
+        ("gaps", lambda k: F.when(F.size(part(k, "hits")) > 0, F.split(body, k.pattern, -1))),
+        ("context", lambda k: F.transform(part(k, "gaps"), _context)),
+        ("ends", lambda k: running(F.zip_with(part(k, "gaps"), part(k, "hits"), lambda gap, hit: F.length(gap) + F.coalesce(F.length(hit), F.lit(0))))),
+        ("words", lambda k: F.filter(part(k, "context"), lambda w: w["head"] != "")),
+        ("told", lambda k: running(F.transform(part(k, "context"), lambda w: (w["head"] != "").cast("int")))),
+    ]
+    frame = docs
+    for name, step in steps:
+        frame = frame.withColumns({part(k, name): step(k) for k, _ in kinds})
+    parts = ("hits", "gaps", "ends", "words", "told")
+    spans = {k.name: F.when(F.col(part(k, "gaps")).isNotNull(), _spans(k, added, *(F.col(part(k, p)) for p in parts))) for k, added in kinds}
+    found = F.struct(*(F.coalesce(s, F.array().cast(_SPANS)).alias(n) for n, s in spans.items()))
+    return frame.withColumn(output, found).drop(*(part(k, name) for k, _ in kinds for name, _ in steps))
 
 
 def listed(spans: Column) -> Column:
@@ -149,24 +167,25 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets; spans that overlap become one, named for the first."""
     names = [k.name for k in BASE_KINDS + ADDED_KINDS]
     spans = F.array_sort(F.transform(F.concat(*(F.col("__found")[n] for n in names)), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    frame = find_spans(docs, text, "__found").withColumn("__spans", spans)
-    piece = "struct<start:bigint,end:bigint,kind:string>"
-
-    def join(done: Column, s: Column) -> Column:
-        last = F.element_at(done, -1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["kind"].alias("kind"))
-        apart = (F.size(done) == 0) | (F.get(done, F.size(done) - 1)["end"] <= s["start"])
-        return F.when(apart, F.concat(done, F.array(s))).otherwise(F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer)).cast(f"array<{piece}>"))
-
-    frame = frame.withColumn("__merged", F.when(F.size("__spans") > 0, F.aggregate("__spans", F.array().cast(f"array<{piece}>"), join)))
+    some = F.size("__spans") > 0
+    frame = find_spans(docs, text, "__found").withColumn("__spans", spans).withColumns({
+        "__ends": F.when(some, running(F.transform("__spans", lambda s: s["end"]), F.greatest)),
+        "__pieces": F.when(some, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << _PIECE_BITS}}}"), F.lit(0))),
+    })
+
+    def cut(start: Column, end: Column) -> Column:
+        # Finding a character counts from the start of a string, so only the pieces around it are searched.
+        first, last = (F.shiftright(x, _PIECE_BITS).cast("int") for x in (start, end))
+        inside = start.bitwiseAND((1 << _PIECE_BITS) - 1).cast("int")
+        return F.substr(F.array_join(F.slice("__pieces", first + 1, last - first + 1), ""), inside + 1, (end - start).cast("int"))
 
     def written(s: Column, i: Column) -> Column:
-        before = F.coalesce(F.get("__merged", i - 1)["end"], F.lit(0))
-        return F.concat(F.substr(text, (before + 1).cast("int"), (s["start"] - before).cast("int")), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+        done = F.get("__ends", i)
+        return F.when(s["start"] >= done, F.concat(cut(done, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
 
-    rest = F.substr(text, (F.get("__merged", F.size("__merged") - 1)["end"] + 1).cast("int"))
-    masked = F.concat(F.array_join(F.transform("__merged", written), ""), rest)
-    return frame.withColumn(text, F.when(F.size("__spans") > 0, masked).otherwise(F.col(text))).select(docs.columns)
+    rest = cut(F.get("__ends", F.size("__spans")), F.length(text).cast("bigint"))
+    masked = F.concat(F.array_join(F.transform("__spans", written), ""), rest)
+    return frame.withColumn(text, F.when(some, masked).otherwise(F.col(text))).select(docs.columns)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

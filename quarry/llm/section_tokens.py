@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.byte_pair import PATTERN, read_ranks
+from quarry.llm.running import let, running
 from quarry.workspace import read_table, ship_package
 
 RULES = ("first", "most")
@@ -102,16 +103,15 @@ def section_tokens(docs: DataFrame, ranks: dict[bytes, int], rule: str = "first"
 
 def paragraphs(text: str) -> Column:
     """Spans of a text's lines, each with its line break."""
-    kind = "array<struct<start:bigint,end:bigint>>"
-    size = F.char_length(text)
+    lines = F.split(F.col(text), "\n")
 
-    def add(done: Column, line: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0))
-        span = F.struct(start.alias("start"), F.least(size, start + F.char_length(line) + 1).alias("end"))
-        return F.concat(done, F.array(span).cast(kind))
+    def spans(starts: Column) -> Column:
+        size = F.element_at(starts, -1) - 1  # no line break follows the last line
+        ends = F.slice(starts, F.lit(2), F.size(starts))
+        return F.zip_with(F.slice(starts, F.lit(1), F.size(starts) - 1), ends, lambda start, end: F.struct(start.alias("start"), F.least(size, end).alias("end")))
 
-    lines = F.aggregate(F.split(F.col(text), "\n"), F.array().cast(kind), add)
-    return F.filter(lines, lambda s: s["start"] < s["end"])
+    found = let(running(F.transform(lines, lambda line: F.char_length(line) + 1)), spans)
+    return F.filter(found, lambda s: s["start"] < s["end"])
 
 
 def paragraph_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

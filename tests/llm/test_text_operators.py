@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -173,6 +174,27 @@ def test_personal_data_spans_and_masking(spark, empty):
     assert personal_data.mask(empty).count() == 0
 
 
+def test_personal_data_in_long_lists(spark):
+    """Addresses made up for the test; a megabyte of them is found and masked within seconds."""
+    n = 40_000
+    text = "".join(f"user{i:06} <u{i:06}@mail.example>\n" for i in range(n))
+    df = spark.createDataFrame([(text,)], "text string")
+    began = time.monotonic()
+    spans = personal_data.find_spans(df).select(F.col("found.email").alias("e")).first().e
+    assert [(s.start, s.end) for s in spans] == [m.span() for m in re.finditer(r"[a-z0-9]+@mail\.example", text)]
+    assert personal_data.mask(df).first().text == "".join(f"user{i:06} <[EMAIL]>\n" for i in range(n))
+    assert time.monotonic() - began < 60
+
+
+def test_lines_of_long_texts(spark):
+    texts = ["ü\n" * 300_000, "\n\na\n", "one", "", None]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").select("doc_id", section_tokens.paragraphs("text").alias("s"))
+    began = time.monotonic()
+    found = {r.doc_id: r.s and [tuple(s) for s in r.s] for r in found.collect()}
+    assert time.monotonic() - began < 60
+    assert found == {0: [(2 * i, 2 * i + 2) for i in range(300_000)], 1: [(0, 1), (1, 2), (2, 4)], 2: [(0, 3)], 3: [], 4: None}
+
+
 def test_clashing_columns_keep_their_values(spark):
     docs = spark.createDataFrame([(1, "write to a@b.c", "x", "mine", "own")], "doc_id int, text string, source string, host string, found string")
     assert tuple(personal_data.mask(docs).first()) == (1, "write to [EMAIL]", "x", "mine", "own")
