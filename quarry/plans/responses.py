@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import maps as M
 from quarry.functions.json_text import number_object_total, total_json
+from quarry.operators.hierarchy import measure_hierarchy
 from quarry.sources import api
 from quarry.workspace import output_mode, read_table, scratch_dir
 
@@ -38,6 +39,21 @@ FROM e
 """
 
 
+def employee_org_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee's level, top manager and number of people below, from the latest record of each."""
+    fetched = responses(spark, data_dir).select("response_id", "fetched_at")
+    records = api_employee_records_ingest(spark, data_dir).where("id is not null").join(fetched, "response_id")
+    latest = records.groupBy("id").agg(F.max(F.struct("fetched_at", "response_id", "position", "name", "manager_id")).alias("r"))
+    stage = scratch_dir(spark, "employees") + "/latest"
+    latest.select(F.col("id").alias("employee_id"), "r.name", "r.manager_id").write.parquet(stage)
+    employees = spark.read.parquet(stage)
+    direct = employees.where("manager_id <> employee_id").groupBy(F.col("manager_id").alias("employee_id")).agg(F.count("*").alias("n_direct"))
+    chart = employees.join(measure_hierarchy(employees, "employee_id", "manager_id"), "employee_id").join(direct, "employee_id", "left")
+    return chart.select(
+        "employee_id", "name", "manager_id", "level", F.col("top").alias("top_id"), F.coalesce("n_direct", F.lit(0)).alias("n_direct"), F.col("n_below").alias("n_reports")
+    )
+
+
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful price-quote responses."""
     src = responses(spark, data_dir)
