@@ -42,9 +42,12 @@ OVERLAP = 0.5
 
 BLOCK_ITEMS = 8
 
-#: Items and bytes in one index.  A larger benchmark is searched as several, with a pass over the documents for each.
+#: Items and bytes in one index, at most.
 INDEX_ITEMS, INDEX_BYTES = 512, 2 << 20
 
+#: Bytes of items that a task holds, about, as several indexes.  Only a larger benchmark takes another pass over the documents.
+PASS_BYTES = 32 << 20
+
 _K1, _B = 1.2, 0.75
 _LAST_SENTENCE = re.compile(r"(?<=[.!?])\s+(?=\S[^.!?]*[.!?]*\s*$)")
 
@@ -148,16 +151,22 @@ class ItemIndex:
         return asked / max(1, len(question)), answered / max(1, len(answer)), (asked + answered) / max(1, len(question) + len(answer))
 
 
-def _indexes(items: DataFrame, id_column: str, text: str) -> Iterator[ItemIndex]:
-    held, size = [], 0
+def _indexes(items: DataFrame, id_column: str, text: str) -> Iterator[list[ItemIndex]]:
+    """Indexes of all items, in lists of those that are searched together."""
+    found, held, size, total = [], [], 0, 0
     for row in items.select(id_column, text).where(F.col(text).rlike(r"[^\x20\x09-\x0D]")).toLocalIterator():
         held.append((row[0], row[1]))
-        size += len(row[1])
+        size += len(row[1].encode())
         if len(held) >= INDEX_ITEMS or size >= INDEX_BYTES:
-            yield ItemIndex.of(held)
-            held, size = [], 0
+            found.append(ItemIndex.of(held))
+            held, size, total = [], 0, total + size
+        if total >= PASS_BYTES:
+            yield found
+            found, total = [], 0
     if held:
-        yield ItemIndex.of(held)
+        found.append(ItemIndex.of(held))
+    if found:
+        yield found
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -168,26 +177,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text].alias("text"))
     found = spark.createDataFrame([], schema)
 
-    def searching(index: ItemIndex) -> DataFrame:
-        shared = spark.sparkContext.broadcast(index)
+    def searching(indexes: list[ItemIndex]) -> DataFrame:
+        shared = spark.sparkContext.broadcast(indexes)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = []
                 for lo, hi in text_groups(string_buffer(batch["text"])[1]):
                     word_text, hashes = _hashes(batch["text"].slice(lo, hi - lo))
-                    for t, i, score in shared.value.search(word_text, hashes):
-                        a, b = np.searchsorted(word_text, [t, t + 1])
-                        asked, answered, both = shared.value.overlaps(i, hashes[a:b])
-                        if both >= OVERLAP:
-                            rows.append((batch["doc_id"][lo + t].as_py(), shared.value.items[i], score, asked, answered))
+                    for index in shared.value:
+                        for t, i, score in index.search(word_text, hashes):
+                            a, b = np.searchsorted(word_text, [t, t + 1])
+                            asked, answered, both = index.overlaps(i, hashes[a:b])
+                            if both >= OVERLAP:
+                                rows.append((batch["doc_id"][lo + t].as_py(), index.items[i], score, asked, answered))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
         return texts.mapInArrow(run, schema)
 
-    for index in _indexes(items, item_id, item_text):
-        found = found.union(searching(index))
+    for indexes in _indexes(items, item_id, item_text):
+        found = found.union(searching(indexes))
     return found
 
 

@@ -3,14 +3,21 @@
 Curated rules name a host and the start of a path.  They hold for the host and
 its subdomains, and the longest fitting rule wins.
 
-For other addresses, rules are mined from labelled ones.  An address becomes a
-set of at most ``KINDS`` tokens, such as its domain, first folder and query key.
-FP-growth finds combinations that are frequent among bad addresses; those whose
-confidence over all labelled addresses is high enough stay.  To match them, each
-rule is posted under one of its tokens, so an address meets only rules that
-share that token with it.
-
-A null address, or one without ``://``, has an empty host and path.
+For other addresses, rules are mined from labelled ones:
+
+1. An address becomes a set of tokens: every label of its host, every folder,
+   every query key and its value, the file ending and the fragment.
+2. Tokens that the same labelled addresses have are one item, as no label could
+   tell them apart.  So a long beginning that many addresses share is one item too,
+   and doesn't multiply the combinations.
+3. FP-growth finds combinations of items that are frequent among bad addresses.
+   Those whose confidence over all labelled addresses is high enough are rules.
+4. Each rule is posted under its rarest item, so an address meets only the rules
+   that share that item with it.
+
+Addresses are judged by their text alone: page ids may repeat or be null, and an
+address that is labelled more than once is bad if one of its labels says so.  A null
+address, or one without ``://``, has an empty host and path.
 """
 
 from __future__ import annotations
@@ -18,14 +25,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.workspace import read_table
-
-#: Kinds of token in an address.  With at most one token of each, the number of
-#: frequent combinations is at most ``2**KINDS / SUPPORT``, so rules always fit in memory.
-KINDS = 7
+from quarry.workspace import read_table, scratch_dir
 
 #: Least share of the bad addresses that have a combination, and least share of bad ones among those that have it.
 SUPPORT, CONFIDENCE = 0.01, 0.7
@@ -64,57 +67,87 @@ def curated_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def address_tokens(url: Column) -> Column:
-    """The distinct tokens of an address: top domain, domain, subdomain, first folder, file ending, first query key, fragment."""
+    """The distinct tokens of an address, such as ``host=example``, ``folder=en``, ``key=page`` and ``query=page=2``."""
     host, path = split_address(url)
-    part = lambda name, text, pattern: F.concat(F.lit(name + "="), F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")))
-    return F.array_compact(F.array(
-        part("top", host, r"([^.]+)$"),
-        part("domain", host, r"([^.]+\.[^.]+)$"),
-        part("sub", host, r"([^.]+)\.[^.]+\.[^.]+$"),
-        part("folder", path, r"^/([^/]+)/"),
-        part("ending", path, r"\.([A-Za-z0-9]+)$"),
-        part("key", url, r"\?([^=&#]+)"),
-        part("fragment", url, r"#(.+)$"),
-    ))
+    query = F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&")
+    kinds = {
+        "host": F.split(host, r"\."),
+        "folder": F.split(F.regexp_extract(path, r"(?s)^(.*)/", 1), "/"),
+        "ending": F.array(F.regexp_extract(path, r"\.([A-Za-z0-9]+)$", 1)),
+        "key": F.transform(query, lambda x: F.substring_index(x, "=", 1)),
+        "query": F.filter(query, lambda x: F.contains(x, F.lit("="))),
+        "fragment": F.array(F.regexp_extract(url, r"(?s)^[^#]*#(.*)$", 1)),
+    }
+    named = lambda name, parts: F.transform(F.filter(parts, lambda x: x != ""), lambda x: F.concat(F.lit(name + "="), x))
+    return F.coalesce(F.array_distinct(F.concat(*(named(n, p) for n, p in kinds.items()))), F.array().cast("array<string>"))
 
 
-def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """``id`` and ``rule`` of every mined rule whose tokens (``items``) an address has (``tokens``)."""
-    tokens = addresses.select("id", "tokens", F.explode("tokens").alias("token"))
-    held = F.size(F.array_except("items", "tokens")) == 0
-    return tokens.join(rules, tokens.token == rules.posted).where(held).select("id", "rule")
+def _with_tokens(addresses: DataFrame) -> DataFrame:
+    return addresses.select("*", F.explode(address_tokens(F.col("url"))).alias("token"))
 
 
-def mine_rules(labelled: DataFrame) -> DataFrame:
-    """Rules (``rule``, ``items``, ``posted``) from rows of ``id``, ``tokens`` and ``bad``.
+def frequent_items(labelled: DataFrame) -> DataFrame:
+    """``token``, ``item`` and ``n`` of tokens that enough bad addresses (``url``, ``bad``) have; ``n`` counts all addresses.
 
-    A rule is posted under its rarest token.
+    An address has at most as many tokens as characters, and a frequent token is in a
+    share of ``SUPPORT`` of the bad ones.  So there are at most ``1 / SUPPORT`` times
+    as many as the average length of an address, however many addresses there are.
     """
-    labelled = labelled.persist()
-    bad = labelled.where("bad").select(F.col("tokens").alias("items"))
-    sets = FPGrowth(minSupport=SUPPORT, itemsCol="items").fit(bad).freqItemsets.select(F.array_sort("items").alias("items"))
-    common = labelled.select(F.explode("tokens").alias("posted")).groupBy("posted").agg(F.count("*").alias("n"))
-    places = sets.select("items", F.explode("items").alias("posted")).join(common, "posted").groupBy("items").agg(F.min_by("posted", F.struct("n", "posted")).alias("posted"))
-    rules = places.withColumn("rule", F.array_join("items", " "))
-    hits = match_rules(labelled, rules).join(labelled.select("id", "bad"), "id").groupBy("rule").agg(F.count_if("bad").alias("n_bad"), F.count("*").alias("n"))
+    least = F.greatest(F.lit(LEAST_ADDRESSES), F.lit(SUPPORT * labelled.where("bad").count()))
+    # Two sums of hashes tell which addresses have a token.
+    owners = [F.sum(F.xxhash64(F.lit(seed), "url").cast("decimal(38,0)")).alias(f"owners{seed}") for seed in (1, 2)]
+    tokens = _with_tokens(labelled).groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), *owners)
+    same = Window.partitionBy("n", "owners1", "owners2")
+    return tokens.where(F.col("n_bad") >= least).select("token", F.min("token").over(same).alias("item"), "n")
+
+
+def with_items(addresses: DataFrame, items: DataFrame) -> DataFrame:
+    """Distinct addresses that have an item, with all of theirs as ``items``."""
+    found = _with_tokens(addresses).join(F.broadcast(items), "token")
+    return found.groupBy(addresses.columns).agg(F.array_sort(F.collect_set("item")).alias("items"))
+
+
+def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """``addresses`` with each ``rule`` whose items they all have (``items``)."""
+    posted = addresses.select("*", F.explode("items").alias("posted")).join(rules.withColumnRenamed("items", "needed"), "posted")
+    return posted.where(F.size(F.array_except("needed", "items")) == 0).drop("posted", "needed")
+
+
+def mine_rules(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The frequent items, and the rules (``rule``, ``items``, ``posted``) found in rows of ``url`` and ``bad``."""
+    spark = labelled.sparkSession
+    folder = scratch_dir(spark, "address-rules")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    labelled = stored(labelled.where("url is not null and bad is not null").groupBy("url").agg(F.max("bad").alias("bad")), "labelled")
+    items = stored(frequent_items(labelled), "items")
+    known = stored(with_items(labelled, items), "known")
+    sets = FPGrowth(minSupport=SUPPORT, itemsCol="items").fit(known.where("bad").select("items")).freqItemsets.select(F.array_sort("items").alias("items"))
+    common = items.select(F.col("item").alias("posted"), "n").distinct()
+    places = sets.select("items", F.explode("items").alias("posted")).join(F.broadcast(common), "posted").groupBy("items").agg(F.min_by("posted", F.struct("n", "posted")).alias("posted"))
+    rules = stored(places.withColumn("rule", F.array_join("items", " ")), "combinations")
+    hits = match_rules(known, rules).groupBy("rule").agg(F.count_if("bad").alias("n_bad"), F.count("*").alias("n"))
     good_enough = (F.col("n_bad") >= LEAST_ADDRESSES) & (F.col("n_bad") >= CONFIDENCE * F.col("n"))
-    return rules.join(hits.where(good_enough), "rule")
+    return items, stored(rules.join(hits.where(good_enough), "rule", "left_semi"), "rules")
 
 
 def judge_addresses(pages: DataFrame, labelled: DataFrame, rules: list[Rule]) -> DataFrame:
     """``id``, ``host``, ``path``, ``rule`` and ``verdict`` for every row of ``pages`` (``id``, ``url``).
 
-    ``labelled`` has ``id``, ``url`` and ``bad``.  ``rule`` is the curated rule that
+    ``labelled`` has ``url`` and ``bad``.  ``rule`` is the curated rule that
     decided; addresses without one are blocked if a mined rule fits.
     """
-    mined = mine_rules(labelled.select("id", address_tokens(F.col("url")).alias("tokens"), "bad").where("bad is not null"))
+    items, mined = mine_rules(labelled.select("url", "bad"))
     host, path = split_address(F.col("url"))
     parts = pages.select("id", "url", host.alias("host"), path.alias("path"))
     parts = parts.withColumn("curated", curated_rule(F.col("host"), F.col("path"), rules))
-    open_cases = parts.where("curated is null").select("id", address_tokens(F.col("url")).alias("tokens"))
-    blocked = match_rules(open_cases, mined).groupBy("id").agg(F.min("rule").alias("mined_rule"))
+    open_cases = parts.where("curated is null").select("url").distinct()
+    blocked = match_rules(with_items(open_cases, items), mined).groupBy("url").agg(F.min("rule").alias("mined_rule"))
     verdict = F.coalesce("curated.verdict", F.when(F.col("mined_rule").isNotNull(), "block").otherwise("allow"))
-    return parts.join(blocked, "id", "left").select("id", "host", "path", F.col("curated.rule").alias("rule"), verdict.alias("verdict"), "mined_rule")
+    return parts.join(blocked, "url", "left").select("id", "host", "path", F.col("curated.rule").alias("rule"), verdict.alias("verdict"), "mined_rule")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,5 +159,5 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select(F.col("page_id").alias("id"), "url")
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     document = F.regexp_extract(split_address(F.col("url"))[1], r"/([0-9]{1,18})(?:\.[a-z]+|/)?$", 1).try_cast("long")
-    labelled = pages.withColumn("doc_id", document).join(labels, "doc_id").select("id", "url", "bad")
+    labelled = pages.withColumn("doc_id", document).join(labels, "doc_id").select("url", "bad")
     return judge_addresses(pages, labelled, CURATED).withColumnRenamed("id", "page_id")

@@ -219,6 +219,18 @@ def test_leaks_are_found_in_capitals_and_with_other_punctuation(spark):
     assert leaks.find_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), signs).count() == 0
 
 
+def test_leaks_of_many_items_in_few_passes(spark, monkeypatch):
+    items = {i: " ".join(f"{w}{i}" for w in WORDS[:12]) + "." for i in range(1300)}
+    texts = {i: LONG + " " + items[i] if i % 100 == 0 else LONG for i in range(1300)}
+    tables = [spark.createDataFrame(list(x.items()), s) for x, s in ((texts, "doc_id long, text string"), (items, "item_id long, text string"))]
+    assert [len(x) for x in leaks._indexes(tables[1], "item_id", "text")] == [3]
+    want = [(i, i) for i in range(0, 1300, 100)]
+    assert sorted((r.doc_id, r.item_id) for r in leaks.find_leaks(*tables).collect()) == want
+    monkeypatch.setattr(leaks, "PASS_BYTES", 50_000)
+    assert len(list(leaks._indexes(tables[1], "item_id", "text"))) > 1
+    assert sorted((r.doc_id, r.item_id) for r in leaks.find_leaks(*tables).collect()) == want
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>" + "words " * 40
     rows = [(5, "http://a/ b", page), (3, None, page), (9, "http://c", page), (4, "http://d", None), (6, "http://e", "short"), (7, "http://e", "short"), (8, "http://é", "é" * 60)]
@@ -265,6 +277,21 @@ def test_address_rules(spark):
     }
 
 
+def test_address_rules_use_every_part(spark):
+    """Bad addresses share a second folder, a later query key or a value, and a long beginning that good ones have too."""
+    start = "http://" + ".".join(f"part{i}" for i in range(15)) + ".com/" + "".join(f"f{i}/" for i in range(15))
+    bad = [f"{start}en/pills/{i}" for i in range(50)] + [f"{start}en/{i}?page={i}&buy={i}" for i in range(50)] + [f"{start}{i}?kind=win" for i in range(50)]
+    good = [f"{start}en/news/{i}?page={i}&kind=talk" for i in range(300)]
+    labelled = spark.createDataFrame([(u, True) for u in bad] + [(u, False) for u in good], "url string, bad boolean")
+    urls = ["http://new.com/en/pills/77", "http://new.com/?x=1&buy=2", "http://new.com/a?kind=win#top", "http://new.com/en/news/1?page=2&kind=talk", None]
+    # Ids that repeat or are null, and a repeated row.
+    pages = spark.createDataFrame([(7, urls[0]), (7, urls[3]), (None, urls[1]), (None, urls[3]), (1, urls[2]), (1, urls[2]), (2, None)], "id long, url string")
+    found = url_rules.judge_addresses(pages, labelled, url_rules.CURATED).collect()
+    assert Counter((r.id, r.verdict) for r in found) == {(7, "block"): 1, (7, "allow"): 1, (None, "block"): 1, (None, "allow"): 1, (1, "block"): 2, (2, "allow"): 1}
+    assert url_rules.judge_addresses(pages.where("false"), labelled, url_rules.CURATED).count() == 0
+    assert {r.verdict for r in url_rules.judge_addresses(pages, labelled.where("false"), url_rules.CURATED).collect()} == {"allow"}
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = lambda i, k: WORDS[zlib.crc32(f"{i} {k}".encode()) % len(WORDS)]
     text = lambda i: " ".join(("horrible scoundrel" if i % 2 and k % 20 == 9 else pick(i, k)) for k in range(60))
