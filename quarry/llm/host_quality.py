@@ -64,6 +64,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     return frame.withColumn("measures", measures).drop("__words", "__lines", "__hashes", "__repeats", "__ordered")
 
 
+#: Size up to which the rates of all hosts are sent to every task.
+BROADCAST_BYTES = 64 << 20
+
+
 def base_failed(m: Column) -> Column:
     """Fewer than 20 words, or over 30 percent of the words in repeated windows."""
     return (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
@@ -92,12 +96,16 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", columns: li
 
     Measures are stored once and read twice, for the hosts and for the verdicts.
     """
-    folder = scratch_dir(docs.sparkSession, "quality") + "/measured"
-    measure(docs, text).select(*(columns or [c for c in docs.columns if c not in ("measures", "host_rate", "kept")]), F.col(host).alias("__host"), "measures").write.parquet(folder)
-    measured = docs.sparkSession.read.parquet(folder)
+    folder = scratch_dir(docs.sparkSession, "quality")
+    measure(docs, text).select(*(columns or [c for c in docs.columns if c not in ("measures", "host_rate", "kept")]), F.col(host).alias("__host"), "measures").write.parquet(f"{folder}/measured")
+    measured = docs.sparkSession.read.parquet(f"{folder}/measured")
     limit = F.when(F.col("host_rate") > HOST_RATE, BROKEN_ON_BAD_HOST).otherwise(BROKEN)
     kept = ~base_failed(F.col("measures")) & (broken_rules(F.col("measures")) < limit)
-    rates = host_rates(measured, "__host").withColumnRenamed("host", "__rated")
+    host_rates(measured, "__host").withColumnRenamed("host", "__rated").write.parquet(f"{folder}/rates")
+    rates = docs.sparkSession.read.parquet(f"{folder}/rates")
+    # Sent to all tasks, the rates spare a shuffle in which a large host's documents would meet in one task.
+    if (rates.agg(F.sum(F.octet_length("__rated") + 16)).first()[0] or 0) <= BROADCAST_BYTES:
+        rates = F.broadcast(rates)
     joined = measured.join(rates, F.coalesce("__host", F.lit("")) == F.col("__rated"), "left")
     return joined.withColumn("kept", kept).drop("__rated", "__host")
 
