@@ -191,24 +191,25 @@ def nearest_neighbours(
 
 def _blocked_search(q: DataFrame, x: DataFrame, schema: str, n_buckets: int, n_blocks: int) -> DataFrame:
     """Block nested-loop search: item blocks x query buckets, matched by cogroup."""
-    xb = x.withColumn("__b", F.pmod(F.xxhash64("__i"), F.lit(n_blocks))).withColumn(
-        "__r", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)))
-    )
-    qb = q.withColumn("__r", F.pmod(F.xxhash64("__q"), F.lit(n_buckets))).withColumn(
-        "__b", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    )
+    # Both sides need keys of one type: an int and a long of the same value are dealt to different partitions.
+    part = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("long")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    xb = x.withColumn("__b", part("__i", n_blocks)).withColumn("__r", every(n_buckets))
+    qb = q.withColumn("__r", part("__q", n_buckets)).withColumn("__b", every(n_blocks))
 
     def search(qpdf, xpdf):
         import numpy as np
         import pandas as pd
 
-        if len(qpdf) == 0 or len(xpdf) == 0:
-            return pd.DataFrame({"__q": [], "__i": [], "__d": [], "__k": [], "__b": []})
-        mat = np.stack([np.asarray(v, dtype="float64") for v in xpdf["__xv"]])
-        qs, its, ds, ks = _top_k_kernel(
-            qpdf["__q"].tolist(), [np.asarray(v, dtype="float64") for v in qpdf["__qv"]], qpdf["__k"].tolist(),
-            xpdf["__i"].to_numpy(), mat,
-        )
-        return pd.DataFrame({"__q": qs, "__i": its, "__d": ds, "__k": ks, "__b": int(xpdf["__b"].iloc[0])})
+        qs, its, ds, ks, block = [], [], [], [], 0
+        if len(qpdf) and len(xpdf):
+            mat = np.stack([np.asarray(v, dtype="float64") for v in xpdf["__xv"]])
+            qs, its, ds, ks = _top_k_kernel(
+                qpdf["__q"].tolist(), [np.asarray(v, dtype="float64") for v in qpdf["__qv"]], qpdf["__k"].tolist(),
+                xpdf["__i"].to_numpy(), mat,
+            )
+            block = int(xpdf["__b"].iloc[0])
+        # Without a type, an empty list becomes a column of doubles, which can't be returned for text keys.
+        return pd.DataFrame({"__q": pd.Series(qs, dtype=object), "__i": its, "__d": ds, "__k": ks, "__b": block})
 
     return qb.groupBy("__b", "__r").cogroup(xb.groupBy("__b", "__r")).applyInPandas(search, schema)

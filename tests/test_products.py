@@ -110,6 +110,21 @@ def test_nearest_search_is_the_same_in_any_blocks(spark):
     assert len(ra) == sum(j % 7 for j in range(40)) + 3
 
 
+def test_nearest_search_meets_over_many_partitions(spark):
+    """Text keys, and number keys, when small partitions aren't joined into one."""
+    items = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(40)], "id long, v array<double>")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        for kind, size in [("string", 4 << 20), ("long", 4 << 20), ("string", 100), ("long", 100)]:
+            qs = spark.createDataFrame([(i, [i + 0.1, 0.0]) for i in range(30)], "q long, qv array<double>").withColumn("q", F.col("q").cast(kind))
+            rows = V.nearest_neighbours(qs, items, "q", "qv", F.lit(1), "id", "v", 2, block_bytes=size).collect()
+            assert sorted((int(r.q), r.id) for r in rows) == [(i, i) for i in range(30)]
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_elementwise_by_hand(spark, odd):
     rows = {r.product_id: r for r in p.embedding_elementwise(spark, odd).collect()}
     src = duckdb_result("SELECT product_id, vector FROM product_embeddings WHERE len(vector) = 16 ORDER BY product_id", odd)
