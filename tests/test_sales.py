@@ -68,3 +68,11 @@ def test_publish_from_csv(spark, tmp_path):
     assert rows[("all", None)]["n_lines"] == 3 and rows[("all", None)]["total_sales"] == 15.0
     assert rows[("segment", None)]["n_sales"] == 0 and rows[("segment", None)]["total_sales"] is None
     assert rows[("category", "Furniture")]["average_sales"] == 10.5
+
+
+def test_a_cluster_without_a_database_publishes_to_the_catalog(spark, odd, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[3,2,3000]")
+    first = sales.sales_summary_publish(spark, odd, "catalog_check")
+    assert_matches_sql(sales.sales_summary_publish(spark, odd, "catalog_check"), sales.SALES_SUMMARY_SQL, odd)
+    members = [spark.table(f"catalog_check_{dim}").count() for dim in ("all", *sales.SUMMARY_DIMENSIONS)]
+    assert members[0] == 1 and sum(members) == first.count()
