@@ -76,3 +76,11 @@ def test_a_cluster_without_a_database_publishes_to_the_catalog(spark, odd, monke
     assert_matches_sql(sales.sales_summary_publish(spark, odd, "catalog_check"), sales.SALES_SUMMARY_SQL, odd)
     members = [spark.table(f"catalog_check_{dim}").count() for dim in ("all", *sales.SUMMARY_DIMENSIONS)]
     assert members[0] == 1 and sum(members) == first.count()
+
+
+def test_a_local_database_opens_below_a_file_url(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jdbc, "_LOCAL_DATABASES", {})
+    monkeypatch.setattr(jdbc, "scratch_dir", lambda spark, purpose: f"file://{tmp_path}")
+    url, props = jdbc.connection(spark)
+    jdbc.create_table(spark.range(3), url, "NUMBERS", props)
+    assert jdbc.read_table(spark, url, "NUMBERS", props).count() == 3
