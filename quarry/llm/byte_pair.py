@@ -12,9 +12,12 @@ Null text counts as empty, and empty text has no ids.
 from __future__ import annotations
 
 import base64
+import gc
 import os
+import threading
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -189,15 +192,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+#: Seconds for which a Python worker keeps an encoder that no task uses.  It takes hundreds of MB, which other jobs need.
+IDLE_SECONDS = 5.0
+
 _WORKER: dict[str, BytePairs] = {}
+_RELEASES: list[threading.Timer] = []
+
+
+def _release() -> None:
+    _WORKER.clear()
+    gc.collect()  # an encoder and its memories refer to each other
 
 
-def _in_worker(name: str, ranks: Broadcast) -> BytePairs:
-    """This Python worker's encoder; it stays for the worker's later tasks."""
-    if name not in _WORKER:
+@contextmanager
+def _in_worker(name: str, ranks: Broadcast) -> Iterator[BytePairs]:
+    """This Python worker's encoder; it stays for the tasks that follow soon."""
+    while _RELEASES:
+        _RELEASES.pop().cancel()
+    pairs = _WORKER.get(name)
+    if pairs is None:
         _WORKER.clear()
-        _WORKER[name] = BytePairs(ranks.value)
-    return _WORKER[name]
+        pairs = _WORKER[name] = BytePairs(ranks.value)
+    try:
+        yield pairs
+    finally:
+        del pairs
+        timer = threading.Timer(IDLE_SECONDS, _release)
+        timer.daemon = True
+        timer.start()
+        _RELEASES.append(timer)
 
 
 def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -221,15 +244,15 @@ def encode_text(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ou
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _in_worker(name, shared)
-        for batch in batches:
-            for lo, bounds, ids in pairs.encode(batch["__text"]):
-                rows = batch.slice(lo, len(bounds) - 1).drop_columns("__text")
-                new = [_lists(bounds, ids)]
-                if decoded:
-                    at, data = pairs.decode(bounds, ids)
-                    new.append(pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)]))
-                yield pa.RecordBatch.from_arrays([*rows.columns, *new], names)
+        with _in_worker(name, shared) as pairs:
+            for batch in batches:
+                for lo, bounds, ids in pairs.encode(batch["__text"]):
+                    rows = batch.slice(lo, len(bounds) - 1).drop_columns("__text")
+                    new = [_lists(bounds, ids)]
+                    if decoded:
+                        at, data = pairs.decode(bounds, ids)
+                        new.append(pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)]))
+                    yield pa.RecordBatch.from_arrays([*rows.columns, *new], names)
 
     return kept.withColumn("__text", docs[text]).mapInArrow(run, schema)
 
@@ -244,13 +267,13 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_id
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _in_worker(name, shared)
-        for batch in batches:
-            column = batch[ids].fill_null([])
-            offsets = column.offsets.to_numpy().astype(np.int64)
-            at, data = pairs.decode(offsets - offsets[0], column.flatten().to_numpy())
-            new = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, new], names)
+        with _in_worker(name, shared) as pairs:
+            for batch in batches:
+                column = batch[ids].fill_null([])
+                offsets = column.offsets.to_numpy().astype(np.int64)
+                at, data = pairs.decode(offsets - offsets[0], column.flatten().to_numpy())
+                new = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*batch.columns, new], names)
 
     return kept.mapInArrow(run, schema)
 

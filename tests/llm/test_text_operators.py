@@ -9,8 +9,10 @@ import hashlib
 import os
 import re
 import time
+import weakref
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -330,3 +332,16 @@ def test_pipeline_keeps_columns_and_takes_effect(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert found.columns == [*DOCS.replace(" long", "").replace(" string", "").split(", "), "token_ids"]
     assert {r.doc_id: r.text.endswith("[EMAIL]") for r in found.collect()} == {1: False, 4: True}
+
+
+def test_an_idle_encoder_is_released(monkeypatch):
+    """Python workers go on to other jobs, which need the memory."""
+    monkeypatch.setattr(byte_pair, "IDLE_SECONDS", 0.2)
+    ranks = SimpleNamespace(value={bytes([b]): b for b in range(256)})
+    with byte_pair._in_worker("one", ranks) as pairs:
+        kept = weakref.ref(pairs)
+    with byte_pair._in_worker("one", ranks) as pairs:
+        assert pairs is kept()
+    del pairs
+    time.sleep(1)
+    assert kept() is None
