order_stream_warehouse_load drops copies while it lays out its files

Symptom: Each batch of order lines was shuffled whole twice after the product join, once to drop copies and once more to bring each day's rows together for writing.
Evidence: On 2.02 million order lines the load shuffled 420 MB and used 0.52 GB of temporary disk for 0.07 GB of input. It took 641 JVM CPU seconds and 777 task seconds a GB.
Fix: Copies share their day and so their file, so they are now dropped after the shuffle that lays out the files. The separate shuffle and its two sorts are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 631 s, shuffle 3.25 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.39 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 403 -> 75 MB; at 6 GB of input CPU 3432 -> 2630 s, shuffle 20.08 -> 8.78 GB, spill 6.13 -> 0.00 GB, read 26.24 -> 25.87 GB, longest task 23 -> 35 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 805 -> 669 s, shuffle 3.16 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.32 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 403 -> 75 MB.

@@ -37,15 +37,24 @@ def with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
 def file_of_day(rows: dict[date, int], day: str, key: str) -> Column:
     """Number of the file that a row goes to: 0, unless its day has more than ``FILE_ROWS`` rows."""
     large = [F.lit(x) for d, n in rows.items() if n > FILE_ROWS for x in (d, -(-n // FILE_ROWS))]
-    if not large:
-        return F.lit(0)
-    return F.pmod(F.xxhash64(key), F.coalesce(F.try_element_at(F.create_map(*large), F.col(day)), F.lit(1)))
+    files = F.coalesce(F.try_element_at(F.create_map(*large), F.col(day)), F.lit(1)) if large else F.lit(1)
+    return F.pmod(F.xxhash64(key), files)
 
 
 def _tasks(spark: SparkSession, rows: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // FILE_ROWS))
 
 
+def distinct_by_file(lines: DataFrame, rows: dict[date, int], key: str, day: str) -> DataFrame:
+    """One row of ``lines`` for each ``key``, with the rows of one file in one task; ``rows`` counts the rows of each day.
+
+    Copies share their key and day and so their file: the shuffle that lays out the files also brings them together.
+    """
+    tasks = _tasks(lines.sparkSession, sum(rows.values()))
+    by_file = lines.withColumn("__file", file_of_day(rows, day, key)).repartition(tasks, day, "__file")
+    return by_file.dropDuplicates([day, "__file", key]).drop("__file")
+
+
 def append_new_rows(folder: str, key: str, day: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that adds the rows whose ``key`` the table in ``folder`` lacks.
 
@@ -61,9 +70,8 @@ def append_new_rows(folder: str, key: str, day: str) -> Callable[[DataFrame, int
             # One entry for each day of the calendar at most.
             days = {r[0]: r[1] for r in rows.groupBy(day).count().collect()}
             known = table().where(F.col(day).isin(list(days))).select(key)
-            new = rows.dropDuplicates([key]).join(known, key, "left_anti").select(*batch.columns)
-            by_file = new.repartition(_tasks(spark, sum(days.values())), day, file_of_day(days, day, key))
-            by_file.write.mode("append").partitionBy(day).parquet(folder)
+            new = rows.join(known, key, "left_anti").select(*batch.columns)
+            distinct_by_file(new, days, key, day).write.mode("append").partitionBy(day).parquet(folder)
         finally:
             rows.unpersist()
 

@@ -106,3 +106,17 @@ def test_busy_days_are_written_as_several_files(spark, monkeypatch):
     days = {r[0]: r[1] for r in rows.groupBy("day").count().collect()}
     spread = rows.groupBy("day").agg(F.countDistinct(warehouse.file_of_day(days, "day", "id")).alias("n")).orderBy("day").collect()
     assert [r.n for r in spread] == [10, 1]
+
+
+@pytest.mark.parametrize("file_rows", [5, 1000])
+def test_copies_are_dropped_in_the_shuffle_that_lays_out_the_files(spark, monkeypatch, file_rows):
+    monkeypatch.setattr(warehouse, "FILE_ROWS", file_rows)
+    first, second = START.date(), START.date() + timedelta(days=1)
+    lines = [(i, first if i % 3 else second, None if i % 4 else f"line {i}") for i in range(40)] + [(None, first, None)]
+    rows = spark.createDataFrame([*lines, *lines[::2], *[lines[7]] * 30], "id long, day date, text string")
+    days = {r[0]: r[1] for r in rows.groupBy("day").count().collect()}
+    found = warehouse.distinct_by_file(rows, days, "id", "day")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(lines, key=str)
+    none = warehouse.distinct_by_file(rows.limit(0), {}, "id", "day")
+    assert none.columns == rows.columns and none.count() == 0
