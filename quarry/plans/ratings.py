@@ -48,8 +48,9 @@ FROM t
 """
 
 
-#: White space of any kind, no-break spaces included.
+#: White space of any kind, no-break spaces included: a run of it, and its characters.
 _SPACE = r"(?U)\s+"
+_SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def parse_ratings(log: DataFrame) -> DataFrame:
@@ -58,19 +59,19 @@ def parse_ratings(log: DataFrame) -> DataFrame:
     A line has a real local time, a numeric user id, a title with ``+`` for
     spaces, and a rating.  Titles are compared in lower case with single spaces.
     """
-    outer = r"(?U)^\s+|\s+$"
-    fields = F.split(F.regexp_replace("value", outer, ""), ",", -1)
-    title = F.lower(F.regexp_replace(F.regexp_replace(F.translate(fields[2], "+", " "), outer, ""), _SPACE, " "))
-    found = F.struct(
-        dates.parse_local_datetime(fields[0]).alias("rated_at"),
-        F.when(fields[1].rlike(r"\A[0-9]+\z"), fields[1]).alias("user_id"),
-        F.nullif(title, F.lit("")).alias("title"),
-        F.when(fields[3].rlike(r"\A[0-9]+(\.[0-9]+)?\z"), fields[3].cast("double")).alias("rating"),
+    time, user, title, rating = (F.get("__fields", F.lit(i)) for i in range(4))
+    spaces = F.lit(_SPACES)
+    rated_at = dates.parse_local_datetime(F.ltrim(time, spaces))
+    title = F.trim(F.replace(title, F.lit("+"), F.lit(" ")), spaces)
+    rating = F.rtrim(rating, spaces)
+    good = (
+        (F.size("__fields") == 4) & rated_at.isNotNull() & user.rlike(r"\A[0-9]+\z") & (title != "")
+        & rating.rlike(r"\A[0-9]+(\.[0-9]+)?\z")
     )
-    parsed = log.withColumn("__found", F.when(F.size(fields) == 4, found))
-    names = ["rated_at", "user_id", "title", "rating"]
-    good = F.forall(F.array(*(F.col("__found")[n].isNotNull() for n in names)), lambda x: x)
-    return parsed.select(*log.columns, *(F.when(good, F.col("__found")[n]).alias(n) for n in names))
+    found = {"rated_at": rated_at, "user_id": user, "title": F.lower(F.regexp_replace(title, _SPACE, " ")), "rating": rating.cast("double")}
+    # In steps, so that a line is split and judged once and not once for every use of its fields.
+    judged = log.withColumn("__fields", split_pieces(F.col("value"), ",")).withColumn("__good", good)
+    return judged.select(*log.columns, *(F.when(F.col("__good"), x).alias(n) for n, x in found.items()))
 
 
 def rating_title_summary(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
@@ -80,8 +81,9 @@ def rating_title_summary(spark: SparkSession, data_dir: str, rejects_dir: str |
     """
     parsed = parse_ratings(lines(spark, data_dir).select("line_id", "file_name", "value"))
     target = rejects_dir or scratch_dir(spark, "rating-rejects") + "/lines"
-    parsed.where("title is null").select("line_id", "file_name", "value").write.parquet(target)
-    users = parsed.where("title is not null").groupBy("title", "user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    parsed.where("user_id is null").select("line_id", "file_name", "value").write.parquet(target)
+    # Unreadable lines make one group without ratings; left out before the grouping, every line would be parsed twice.
+    users = parsed.groupBy("title", "user_id").agg(F.count("title").alias("n"), F.sum("rating").alias("total")).where("n > 0")
     n = F.sum("n")
     return users.groupBy("title").agg(n.alias("n_ratings"), F.count("*").alias("n_users"), (F.sum("total") / n).alias("average_rating"))
 

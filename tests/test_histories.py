@@ -123,3 +123,27 @@ def test_rating_fields(spark):
     bad = ["...", "", "2024-01-01T24:30:00,7,x,4", "2024-02-30T10:00:00,7,x,4", "2024-01-01T10:00:00,7a,x,4", "2024-01-01T10:00:00,7,+ +,4", "2024-01-01T10:00:00,7,x,4.", "2024-01-01T10:00:00,7,x,4,5"]
     rows = ratings.parse_ratings(spark.createDataFrame([(x,) for x in [*good, *bad]], "value string")).collect()
     assert {r.value: r.title for r in rows} == good | dict.fromkeys(bad)
+
+
+def test_odd_rating_lines(spark):
+    start = "2024-01-01T10:00:00"
+    good = {
+        f"\xa0\u3000{start},7,\xa0ÉTÉ\u2003+\t1999\u2028,4\x85\n": ("7", "été 1999", 4.0),
+        f"{start}\n,0,+x+,10.50": ("0", "x", 10.5),
+        f"{start},{'9' * 30},a\x1fb,{'1' * 400}": ("9" * 30, "a\x1fb", float("inf")),
+    }
+    bad = [None, "\xa0", ",,,", f"{start} ,7,x,4", f"{start}, 7,x,4", f"{start},7,x, 4", f"{start},٣,x,4", f"{start},7,\xa0+\u3000,4", f"{start},7,x", f"\x1f{start},7,x,4", f"{start}\u2028,7,x,4", f"{start},7,x,4,"]
+    lines = [*good, *bad, *bad]
+    rows = ratings.parse_ratings(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
+    assert [(r.user_id, r.title, r.rating) for r in rows] == [good.get(x, (None,) * 3) for x in lines]
+    assert all((r.rated_at == datetime(2024, 1, 1, 10)) if r.value in good else r.rated_at is None for r in rows)
+
+
+def test_each_rating_line_is_split_once_for_the_summary(spark, tmp_path):
+    # Made-up ratings for the test: a repeated line and one that can't be read.
+    lines = [(1, "a", "2024-01-01T10:00:00,7,x+y,4"), (2, "a", "2024-01-01T10:00:00,7,x+y,4"), (3, "a", "2024-01-01T10:00:00,8,X+Y,1"), (4, "b", "x")]
+    spark.createDataFrame(lines, "line_id long, file_name string, value string").write.parquet(f"{tmp_path}/rating_lines.parquet")
+    found = ratings.rating_title_summary(spark, str(tmp_path), rejects_dir=f"{tmp_path}/rejects")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [tuple(r) for r in found.collect()] == [("x y", 3, 2, 3.0)]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/rejects").collect()] == [lines[3]]
