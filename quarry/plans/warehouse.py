order_stream_warehouse_load numbers copies instead of aggregating columns

Symptom: On 20 million order lines, dropping copies after the shuffle saved shuffled data but no CPU time.
Evidence: dropDuplicates aggregates every column twice. On 2.02 million lines the stage that drops copies and writes took 17 JVM CPU seconds, and the load 567 JVM CPU and 721 task seconds a GB.
Fix: The copies of a line are numbered and the first is kept, so whole rows pass through after the one sort that writing needs anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 631 s, shuffle 3.25 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.39 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 403 -> 75 MB; at 6 GB of input CPU 3432 -> 2630 s, shuffle 20.08 -> 8.78 GB, spill 6.13 -> 0.00 GB, read 26.24 -> 25.87 GB, longest task 23 -> 35 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 805 -> 669 s, shuffle 3.16 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.32 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 403 -> 75 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import utc_day
@@ -52,7 +52,9 @@ def distinct_by_file(lines: DataFrame, rows: dict[date, int], key: str, day: str
     """
     tasks = _tasks(lines.sparkSession, sum(rows.values()))
     by_file = lines.withColumn("__file", file_of_day(rows, day, key)).repartition(tasks, day, "__file")
-    return by_file.dropDuplicates([day, "__file", key]).drop("__file")
+    # Numbering the copies passes whole rows on; dropDuplicates would aggregate every column, which takes more time.
+    copies = Window.partitionBy(day, "__file", key).orderBy(key)
+    return by_file.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1").select(*lines.columns)
 
 
 def append_new_rows(folder: str, key: str, day: str) -> Callable[[DataFrame, int], None]:
